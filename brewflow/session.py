@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -31,9 +33,45 @@ def build_session(app_name: str = "brewflow", master: str | None = None,
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     use_utc(spark)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Only the data sources and per-batch Python steps run package code on
+    executors.  Deployments usually pass the package with ``--py-files``;
+    otherwise it is zipped once per application and added with
+    ``addPyFile``, which Spark copies to every executor.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    # Data source objects are planned by Python processes that may start
+    # without the package on their path; pickling the package's classes and
+    # functions by value makes them self-contained.
+    import brewflow
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(brewflow)
+    here = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(here)
+    fd, path = tempfile.mkstemp(prefix="brewflow-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, files in os.walk(here):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)
+
+
 def use_utc(spark: SparkSession) -> None:
     """Read and write zoneless times as UTC wall time."""
     if spark.conf.get("spark.sql.session.timeZone", None) != UTC:

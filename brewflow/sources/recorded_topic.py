@@ -1,0 +1,153 @@
+"""Replay a recorded Kafka topic as a stream, with Kafka's offset semantics.
+
+A recorded topic is a Parquet dataset with the columns Spark's Kafka source
+produces.  This Python data source (format ``recorded_kafka``) serves it as a
+stream so the order jobs can be run, restarted and replayed without a
+broker: offsets are ``{partition: next_offset}``, the start can be
+``earliest``, ``latest`` or a JSON position, and a per-trigger record limit
+spreads a backlog over several micro-batches as a recovering job would.
+
+Records are read on the executors, one input partition per Kafka partition
+and offset range (long ranges are split), with the partition and offset
+filters pushed into the Parquet scan.  The end offsets of the recording are
+computed by Spark (one small row per partition) and passed in as an option,
+so the driver never reads the recording itself.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+from brewflow.schemas import KAFKA_RECORD_SCHEMA
+from brewflow.session import ship_package
+
+FORMAT = "recorded_kafka"
+_COLUMNS = KAFKA_RECORD_SCHEMA.fieldNames()
+
+
+class OffsetRange(InputPartition):
+    def __init__(self, partition: int, start: int, end: int):
+        self.partition, self.start, self.end = partition, start, end
+
+
+def _read_range(path: str, topic: str | None, rng: OffsetRange):
+    import pyarrow.dataset as pads
+
+    cond = ((pads.field("partition") == rng.partition) & (pads.field("offset") >= rng.start)
+            & (pads.field("offset") < rng.end))
+    if topic:
+        cond = cond & (pads.field("topic") == topic)
+    table = pads.dataset(path, format="parquet").to_table(columns=_COLUMNS, filter=cond)
+    table = table.sort_by([("offset", "ascending")])
+    yield from table.to_batches()
+
+
+class RecordedTopicStreamReader(DataSourceStreamReader):
+    def __init__(self, options):
+        self.path = options["path"]
+        self.topic = options.get("topic")
+        self.ends = {str(k): int(v) for k, v in json.loads(options["endOffsets"]).items()}
+        self.starting = options.get("startingOffsets", "earliest")
+        self.limit = int(options["maxRecordsPerTrigger"]) if options.get(
+            "maxRecordsPerTrigger") else None
+        self.split = int(options.get("maxRecordsPerPartition", "1000000"))
+        self.cursor: dict | None = None
+
+    def initialOffset(self) -> dict:
+        if self.starting == "earliest":
+            start = {p: 0 for p in self.ends}
+        elif self.starting == "latest":
+            start = dict(self.ends)
+        else:
+            given = {str(k): int(v) for k, v in json.loads(self.starting).items()}
+            start = {p: given.get(p, 0) for p in self.ends}
+        self.cursor = dict(start)
+        return start
+
+    def latestOffset(self) -> dict:
+        if self.limit is None or self.cursor is None:
+            return dict(self.ends)
+        # Spread the record limit over partitions in proportion to their backlog,
+        # like Kafka's maxOffsetsPerTrigger.
+        backlog = {p: max(self.ends[p] - self.cursor.get(p, 0), 0) for p in self.ends}
+        total = sum(backlog.values())
+        if total <= self.limit:
+            return dict(self.ends)
+        end = {}
+        for p, b in backlog.items():
+            end[p] = self.cursor.get(p, 0) + (b * self.limit) // total
+        if end == {p: self.cursor.get(p, 0) for p in self.ends}:
+            first = max(backlog, key=backlog.get)
+            end[first] += 1
+        return end
+
+    def partitions(self, start: dict, end: dict):
+        self.cursor = dict(end)
+        out = []
+        for p, e in end.items():
+            s = int(start.get(p, 0))
+            e = int(e)
+            while s < e:
+                out.append(OffsetRange(int(p), s, min(e, s + self.split)))
+                s += self.split
+        return out
+
+    def read(self, partition: OffsetRange):
+        return _read_range(self.path, self.topic, partition)
+
+    def commit(self, end: dict) -> None:
+        self.cursor = dict(end) if self.cursor is None else self.cursor
+
+
+class RecordedTopicSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT
+
+    def schema(self):
+        return KAFKA_RECORD_SCHEMA
+
+    def streamReader(self, schema):
+        return RecordedTopicStreamReader(self.options)
+
+
+def register(spark: SparkSession) -> None:
+    ship_package(spark)
+    spark.dataSource.register(RecordedTopicSource)
+
+
+def end_offsets(records: DataFrame, until=None) -> dict:
+    """Per partition, one past the last offset recorded (before ``until``).
+
+    A distributed aggregate; only one row per partition reaches the driver.
+    """
+    if until is not None:
+        records = records.filter(F.col("timestamp") < F.lit(str(until)).cast("timestamp_ntz"))
+    rows = records.groupBy("partition").agg((F.max("offset") + 1).alias("end")).collect()
+    return {str(r["partition"]): int(r["end"]) for r in rows}
+
+
+def read_recorded_topic(spark: SparkSession, path: str, topic: str | None = None,
+                        starting_offsets: str = "earliest", until=None,
+                        max_records_per_trigger: int | None = None) -> DataFrame:
+    """The recorded topic as a streaming DataFrame of Kafka records.
+
+    ``until`` replays only what had arrived (by broker time) before it, to
+    stop a job part-way and restart it on the rest.
+    """
+    register(spark)
+    records = spark.read.parquet(path)
+    if topic:
+        records = records.filter(F.col("topic") == topic)
+    reader = (spark.readStream.format(FORMAT).option("path", path)
+              .option("endOffsets", json.dumps(end_offsets(records, until)))
+              .option("startingOffsets", starting_offsets))
+    if topic:
+        reader = reader.option("topic", topic)
+    if max_records_per_trigger:
+        reader = reader.option("maxRecordsPerTrigger", str(max_records_per_trigger))
+    return reader.load()
