@@ -146,3 +146,8 @@ COMMIT_PARTITIONS_SQL = """WITH f AS (
 SELECT dataset, partition, first_write, root || '/' || partition || '/_SUCCESS' AS marker_path
 FROM per
 WHERE NOT marked AND first_write <= TIMESTAMP '2024-03-10 00:00:00' - INTERVAL 1 HOUR"""
+
+KINESIS_SOURCE_SQL = f"""SELECT stream_name, shard_id, sequence_number, partition_key, data,
+       arrival_time
+FROM coffee_shards
+WHERE stream_name = '{PRICED_STREAM}' AND arrival_time >= TIMESTAMP '{DEFAULT_T0}'"""
