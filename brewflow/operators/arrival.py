@@ -28,15 +28,19 @@ _PART = "_range_part"
 def prior_max(records: DataFrame, order: list[Column], value: str, out: str,
               partitions: int | None = None) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over rows strictly earlier in
-    ``order`` (NULL for the first).  ``order`` must be unique up to copies."""
+    ``order`` (NULL for the first); rows with equal keys do not see each other."""
     spark = records.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (records.repartitionByRange(n, *order)
               .withColumn(_PART, F.spark_partition_id())
               .checkpoint(eager=True))
-    within = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local_prior", F.max(value).over(within))
+    # Rows with equal keys (copies) are not earlier than each other: rank the
+    # keys densely and take the maximum over strictly smaller ranks.
+    ordered = Window.partitionBy(_PART).orderBy(*order)
+    ranked = ranged.withColumn("_rank", F.dense_rank().over(ordered))
+    within = Window.partitionBy(_PART).orderBy("_rank").rangeBetween(Window.unboundedPreceding, -1)
+    local = ranked.withColumn("_local_prior", F.max(value).over(within)).drop("_rank")
     parts = ranged.groupBy(_PART).agg(F.max(value).alias("_part_max"))
     earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select(_PART, F.max("_part_max").over(earlier).alias("_parts_prior"))
