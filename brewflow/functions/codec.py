@@ -63,9 +63,7 @@ def field_value(variant: Column, field: Field) -> Column:
 
 def _truncate_to_int(amount: Column) -> Column:
     """Truncate toward zero; amounts beyond the int range become NULL."""
-    truncated = F.when(amount >= 0, F.floor(amount)).otherwise(F.ceil(amount))
-    in_range = truncated.between(-2147483648, 2147483647)
-    return F.when(in_range, truncated.cast("int"))
+    return amount.try_cast("int")
 
 
 def decoded_fields(variant: Column, fields, only=None) -> list[Column]:

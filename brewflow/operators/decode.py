@@ -40,7 +40,18 @@ def decode(records: DataFrame, fields, payload: str = "value", keep=(),
     """
     keep = list(keep)
     msg = _with_message(records, payload, keep)
-    return msg.select(*keep, *decoded_fields(F.col(_MSG), fields, only))
+    decoded = msg.select(*keep, *decoded_fields(F.col(_MSG), fields, only))
+    return _fence(decoded)
+
+
+def _fence(df: DataFrame) -> DataFrame:
+    """Pass rows through a one-row generator.
+
+    Filters on decoded fields (such as the NULL-time filter a window adds)
+    cannot be pushed below a generator, so they stay above the decoding
+    projection instead of being rewritten into a second JSON parse.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def decode_priced(records: DataFrame, payload: str = "value", keep=(), only=None) -> DataFrame:

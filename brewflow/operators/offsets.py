@@ -13,6 +13,18 @@ from pyspark.sql import functions as F
 
 OFFSETS_TYPE = "map<string, map<string, bigint>>"
 
+# Resume positions and end offsets have one row per (instance,) topic and
+# partition; beyond this many rows they are joined without a broadcast.
+BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``small`` if it has at most ``max_rows`` rows, else leave it
+    to the planner.  The count runs over the small side only."""
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small
+
 
 def instance_progress(log: DataFrame) -> DataFrame:
     """One row per query instance: last planned and committed batch, whether
@@ -60,11 +72,12 @@ def consumer_lag(log: DataFrame, records: DataFrame) -> DataFrame:
     """Records each stopped instance has left unread, per partition.
 
     Both sides are small aggregates whose size is set by the partition count
-    (and the number of instances), so the join is broadcast.
+    (and the number of instances), so the end offsets are broadcast after a
+    size check.
     """
     pos = committed_positions(log)
     ends = topic_end_offsets(records)
-    joined = pos.join(F.broadcast(ends), ["topic", "partition"], "left")
+    joined = pos.join(bounded_broadcast(ends), ["topic", "partition"], "left")
     end = F.coalesce(F.col("end_offset"), F.lit(0).cast("bigint"))
     return joined.select(
         "query_id", "query_name", "partition", "committed_offset",
@@ -76,13 +89,13 @@ def records_to_resume(log: DataFrame, records: DataFrame, query_name: str) -> Da
     """The topic records a restarted instance must process: those of its
     partitions from its committed position on, each once.
 
-    The resume table has one row per (instance, partition), so it is
-    broadcast and the big side is filtered in place; a shuffle on the few
-    partition ids would put each partition's records in one task.
+    The resume table has one row per (instance, partition), so after a size
+    check it is broadcast and the big side is filtered in place; a shuffle on
+    the few partition ids would put each partition's records in one task.
     """
-    pos = committed_positions(log, query_name)
+    pos = bounded_broadcast(committed_positions(log, query_name))
     joined = records.join(
-        F.broadcast(pos),
+        pos,
         (records["topic"] == pos["topic"]) & (records["partition"] == pos["partition"])
         & (records["offset"] >= pos["committed_offset"]))
     return joined.select(pos["query_id"], records["partition"], records["offset"])

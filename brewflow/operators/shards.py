@@ -50,7 +50,7 @@ def shard_read_order(shard_map: DataFrame, records: DataFrame) -> DataFrame:
     """Shards with generation, open flag and recorded record count.
 
     The per-shard counts are a partial aggregate over the records; the
-    lineage table is tiny, so it is broadcast to that result.
+    lineage table is tiny, so joining it to that result is cheap.
     """
     gens = shard_generations(shard_map)
     counts = records.groupBy(*KEY).agg(F.count("*").alias("records"))

@@ -169,18 +169,18 @@ FROM unpriced GROUP BY ALL""")
 ARCHIVE_PRICED_ORDERS_SQL = ("WITH " + sqlparts.priced_topic_ctes()
                              + "\nSELECT " + ", ".join(PRICED_COLUMNS) + " FROM orders")
 
-ARCHIVE_ENRICHED_ORDERS_SQL = ("WITH " + sqlparts.unpriced_ctes() + "\nSELECT "
-                               + ", ".join(
-                                   f"CAST({sqlparts.unit_price_sql('coffee')} AS DOUBLE) AS unit_price"
-                                   if c == "unit_price" else
-                                   f"CAST({sqlparts.line_total_sql('coffee', 'num_ordered')} "
-                                   "AS DOUBLE) AS total_amount" if c == "total_amount" else
-                                   f"CAST(year(event_time) AS VARCHAR) AS {c}" if c == "r_year" else
-                                   f"CAST(month(event_time) AS VARCHAR) AS {c}" if c == "r_month" else
-                                   f"CAST(day(event_time) AS VARCHAR) AS {c}" if c == "r_day" else
-                                   f"CAST(hour(event_time) AS VARCHAR) AS {c}" if c == "r_hour" else c
-                                   for c in ENRICHED_COLUMNS)
-                               + " FROM orders")
+_ENRICHED_SQL_COLUMNS = {
+    "unit_price": f"CAST({sqlparts.unit_price_sql('coffee')} AS DOUBLE) AS unit_price",
+    "total_amount": f"CAST({sqlparts.line_total_sql('coffee', 'num_ordered')} AS DOUBLE) "
+                    "AS total_amount",
+    "r_year": "CAST(year(event_time) AS VARCHAR) AS r_year",
+    "r_month": "CAST(month(event_time) AS VARCHAR) AS r_month",
+    "r_day": "CAST(day(event_time) AS VARCHAR) AS r_day",
+    "r_hour": "CAST(hour(event_time) AS VARCHAR) AS r_hour",
+}
+ARCHIVE_ENRICHED_ORDERS_SQL = (
+    "WITH " + sqlparts.unpriced_ctes() + "\nSELECT "
+    + ", ".join(_ENRICHED_SQL_COLUMNS.get(c, c) for c in ENRICHED_COLUMNS) + " FROM orders")
 
 KAFKA_PRICED_BACKFILL_SQL = WINDOW_STATS_PRICED_SQL
 KINESIS_PRICED_BACKFILL_SQL = KINESIS_PRICED_WINDOW_STATS_SQL

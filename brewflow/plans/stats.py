@@ -56,6 +56,7 @@ def daily_product_stats(spark: SparkSession, tables_dir: str, size: str = "1 day
 
 
 def kinesis_priced_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch one-minute per-product statistics of every priced Kinesis record."""
     use_utc(spark)
     return priced_stats(stream_records(spark, tables_dir, PRICED_STREAM), "data")
 

@@ -144,6 +144,36 @@ class AwsClient:
                 return
             iterator = out.get("NextShardIterator")
 
+    def list_shards(self) -> list[dict]:
+        shards, token = [], None
+        while True:
+            out = (self.api.list_shards(NextToken=token) if token
+                   else self.api.list_shards(StreamName=self.stream))
+            for s in out["Shards"]:
+                shards.append({
+                    "shard_id": s["ShardId"],
+                    "parents": [p for p in (s.get("ParentShardId"),
+                                            s.get("AdjacentParentShardId")) if p],
+                    "starting_hash_key": s["HashKeyRange"]["StartingHashKey"],
+                    "ending_hash_key": s["HashKeyRange"]["EndingHashKey"],
+                    "ending_sequence_number": s["SequenceNumberRange"].get(
+                        "EndingSequenceNumber")})
+            token = out.get("NextToken")
+            if not token:
+                return shards
+
+    def latest_positions(self, shards: list[dict], after: dict) -> dict:
+        """The newest sequence number per shard, read forward to the tip."""
+        latest = {}
+        for s in shards:
+            rng = ShardRange(s["shard_id"], after.get(s["shard_id"]), str(10 ** 60), 0)
+            last = after.get(s["shard_id"])
+            for row in self.read(rng):
+                last = row[2]
+            if last is not None:
+                latest[s["shard_id"]] = last
+        return latest
+
     def put_records(self, records: list[dict], folder: str, shards: list[dict]) -> None:
         entries = [{"Data": r["data"], "PartitionKey": r["partition_key"]} for r in records]
         while entries:
@@ -195,17 +225,23 @@ def _generations(shards: list[dict]) -> dict:
 class KinesisStreamReader(DataSourceStreamReader):
     def __init__(self, options):
         self.options = options
-        self.shards = _lineage(options)
+        self.live = options.get("latestPositions") is None
+        self.shards = _lineage(options) if options.get("shards") else \
+            make_client(options).list_shards()
         self.gen = _generations(self.shards)
         self.latest = json.loads(options.get("latestPositions", "{}"))
+        self.position: dict = {}
 
     def initialOffset(self) -> dict:
         return {"shards": {s["shard_id"]: None for s in self.shards}}
 
     def latestOffset(self) -> dict:
-        return {"shards": advance(self.shards, self.gen, self.latest, None)}
+        if self.live:
+            self.latest = make_client(self.options).latest_positions(self.shards, self.position)
+        return {"shards": advance(self.shards, self.gen, self.latest, self.position)}
 
     def partitions(self, start: dict, end: dict):
+        self.position = dict(end.get("shards", {}))
         return plan_ranges(self.gen, start.get("shards", {}), end.get("shards", {}))
 
     def read(self, partition: ShardRange):
@@ -217,13 +253,15 @@ class KinesisStreamReader(DataSourceStreamReader):
 
 def advance(shards: list[dict], gen: dict, latest: dict, start: dict | None) -> dict:
     """End positions: each shard to its latest record, but a child only when
-    every parent reaches its last record in the same end position."""
+    every parent is closed and read to its last record in the same end
+    position (a closed shard takes no more writes)."""
     end: dict = {}
+    closed = {s["shard_id"] for s in shards if s.get("ending_sequence_number") is not None}
     for s in sorted(shards, key=lambda s: gen.get(s["shard_id"], 0)):
         sid = s["shard_id"]
         current = (start or {}).get(sid)
         parents_done = all(
-            end.get(p) == latest.get(p) for p in s.get("parents", []) if p in gen)
+            p in closed and end.get(p) == latest.get(p) for p in s.get("parents", []) if p in gen)
         end[sid] = latest.get(sid, current) if parents_done else current
     return end
 

@@ -26,12 +26,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Use every core for CPU-heavy decoding of a scan with few splits.
+
+    Decoding JSON costs far more than reading it, so when a recording has
+    fewer input splits than the cluster has cores (a small file with one row
+    group), the rows are dealt round-robin over the cores first.  A large
+    scan already has more splits than cores and is left as it is.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        return records.repartition(cores)
+    return records
+
+
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every recorded record of the order topic."""
-    return read_table(spark, tables_dir, TOPIC_TABLE)
+    return spread(read_table(spark, tables_dir, TOPIC_TABLE))
 
 
 def stream_records(spark: SparkSession, tables_dir: str, stream_name: str) -> DataFrame:
     """Every recorded record of one Kinesis stream (the filter reaches the scan)."""
-    return (read_table(spark, tables_dir, SHARDS_TABLE)
-            .filter(F.col("stream_name") == F.lit(stream_name)))
+    return spread(read_table(spark, tables_dir, SHARDS_TABLE)
+                  .filter(F.col("stream_name") == F.lit(stream_name)))

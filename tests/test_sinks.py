@@ -28,10 +28,13 @@ def test_priced_archive_layout_and_types(spark, tmp_path):
     good = [r for r in rows if r["r_month"] == "2"][0]
     assert good["event_time"] == dt.datetime(2024, 2, 29, 10, 0, 0, 250000)
     assert good["total_amount"] == 7
+    # A corrupt file in another partition is never opened by a pruned read.
+    other = os.path.join(root, "r_year=2024", "r_month=3", "r_day=1")
+    os.makedirs(other)
+    with open(os.path.join(other, "part-corrupt.parquet"), "wb") as f:
+        f.write(b"not parquet")
     day = read_archive_day(spark, root, "2024", "2", "27")
-    assert day.count() == 1
-    files = day.inputFiles()
-    assert files and all("r_day=27" in f for f in files)
+    assert [r["uuid"] for r in day.collect()] == ["u"]
 
 
 def test_stats_keys_round_trip(spark, tmp_path):
