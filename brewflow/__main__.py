@@ -75,7 +75,7 @@ def main(argv=None) -> int:
                     .option("region", args.region).option("startTimestamp", start.isoformat())
                     .load())
         feed = Feed(UNPRICED if args.unpriced else PRICED, "data")
-    pipeline = start_pipeline(messages, feed, args.output, args.checkpoint)
+    pipeline = start_pipeline(messages, feed, args.output, args.checkpoint, quarantine=True)
     print(pipeline.status())
     pipeline.wait()
     return 0

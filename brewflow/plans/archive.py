@@ -23,7 +23,7 @@ from brewflow.plans.stats import (KINESIS_PRICED_WINDOW_STATS_SQL, WINDOW_STATS_
 from brewflow.schemas import ENRICHED_COLUMNS, PRICED_COLUMNS, PRICED_STREAM, UNPRICED_STREAM
 from brewflow.session import scratch_path, use_utc
 from brewflow.sinks import datasets as ds
-from brewflow.sources.tables import stream_records, topic_records
+from brewflow.sources.tables import stream_messages, topic_messages
 
 
 def _root(spark: SparkSession, output_root: str | None, name: str) -> str:
@@ -65,7 +65,7 @@ def write_priced_window_stats(spark: SparkSession, tables_dir: str,
     """Write all priced windows by product and read them back."""
     use_utc(spark)
     root = _root(spark, output_root, "priced-window-stats")
-    return write_and_read_stats(spark, priced_stats(topic_records(spark, tables_dir)),
+    return write_and_read_stats(spark, priced_stats(topic_messages(spark, tables_dir)),
                                 "product", root)
 
 
@@ -74,16 +74,16 @@ def write_unpriced_window_stats(spark: SparkSession, tables_dir: str,
     """Write all unpriced windows by coffee and read them back."""
     use_utc(spark)
     root = _root(spark, output_root, "unpriced-window-stats")
-    stats = unpriced_stats(stream_records(spark, tables_dir, UNPRICED_STREAM))
+    stats = unpriced_stats(stream_messages(spark, tables_dir, UNPRICED_STREAM))
     return write_and_read_stats(spark, stats, "coffee", root)
 
 
 def archive_partition_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders per archive day partition, for both archives."""
     use_utc(spark)
-    priced = dec.decode_priced(topic_records(spark, tables_dir), "value",
+    priced = dec.decode_priced(topic_messages(spark, tables_dir), "value",
                                only=["r_year", "r_month", "r_day"])
-    unpriced = dec.decode_unpriced(stream_records(spark, tables_dir, UNPRICED_STREAM), "data",
+    unpriced = dec.decode_unpriced(stream_messages(spark, tables_dir, UNPRICED_STREAM), "data",
                                    only=["event_time"])
     enriched = unpriced.select(*date_parts(F.col("event_time"), with_hour=False))
     return partition_sizes(priced, "priced").unionByName(partition_sizes(enriched, "enriched"))
@@ -106,21 +106,21 @@ def _backfill(spark, records, payload, feed, output_root, name) -> DataFrame:
 def kafka_priced_backfill(spark: SparkSession, tables_dir: str,
                           output_root: str | None = None) -> DataFrame:
     """Rebuild the priced archive and statistics from the whole topic."""
-    return _backfill(spark, topic_records(spark, tables_dir), "value", "priced",
+    return _backfill(spark, topic_messages(spark, tables_dir), "value", "priced",
                      output_root, "kafka-priced-backfill")
 
 
 def kinesis_priced_backfill(spark: SparkSession, tables_dir: str,
                             output_root: str | None = None) -> DataFrame:
     """Rebuild the priced archive and statistics from the priced stream."""
-    return _backfill(spark, stream_records(spark, tables_dir, PRICED_STREAM), "data", "priced",
+    return _backfill(spark, stream_messages(spark, tables_dir, PRICED_STREAM), "data", "priced",
                      output_root, "kinesis-priced-backfill")
 
 
 def kinesis_unpriced_backfill(spark: SparkSession, tables_dir: str,
                               output_root: str | None = None) -> DataFrame:
     """Rebuild the enriched archive and per-coffee statistics."""
-    return _backfill(spark, stream_records(spark, tables_dir, UNPRICED_STREAM), "data",
+    return _backfill(spark, stream_messages(spark, tables_dir, UNPRICED_STREAM), "data",
                      "unpriced", output_root, "kinesis-unpriced-backfill")
 
 

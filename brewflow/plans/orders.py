@@ -18,19 +18,19 @@ from brewflow.schemas import (PRICED_COLUMNS, PRICED_FIELDS, PRICED_STREAM, UNPR
                               UNPRICED_STREAM)
 from brewflow.sinks.publish import kafka_records, kinesis_records
 from brewflow.session import use_utc
-from brewflow.sources.tables import stream_records, topic_records
+from brewflow.sources.tables import stream_messages, topic_messages
 
 
 def priced_orders(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
     """Tolerant decode of every record of the order topic."""
     use_utc(spark)
-    return dec.decode_priced(topic_records(spark, tables_dir), "value", keep)
+    return dec.decode_priced(topic_messages(spark, tables_dir), "value", keep)
 
 
 def unpriced_orders(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
     """Tolerant decode of every record of the unpriced stream."""
     use_utc(spark)
-    return dec.decode_unpriced(stream_records(spark, tables_dir, UNPRICED_STREAM), "data", keep)
+    return dec.decode_unpriced(stream_messages(spark, tables_dir, UNPRICED_STREAM), "data", keep)
 
 
 def decode_priced_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,14 +46,14 @@ def decode_unpriced_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_priced_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic records that cannot become an order, with the reason."""
     use_utc(spark)
-    return dec.quarantine(topic_records(spark, tables_dir), PRICED_FIELDS, "value",
+    return dec.quarantine(topic_messages(spark, tables_dir), PRICED_FIELDS, "value",
                           ["partition", "offset"])
 
 
 def quarantine_unpriced_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpriced stream records that cannot become an order, with the reason."""
     use_utc(spark)
-    return dec.quarantine(stream_records(spark, tables_dir, UNPRICED_STREAM), UNPRICED_FIELDS,
+    return dec.quarantine(stream_messages(spark, tables_dir, UNPRICED_STREAM), UNPRICED_FIELDS,
                           "data", ["shard_id", "sequence_number"])
 
 
@@ -65,7 +65,7 @@ def strict_decode_priced(spark: SparkSession, tables_dir: str) -> DataFrame:
     a bad message appearing later fails it rather than passing as NULLs.
     """
     use_utc(spark)
-    records = topic_records(spark, tables_dir)
+    records = topic_messages(spark, tables_dir)
     if dec.has_bad_message(records, PRICED_FIELDS, "value"):
         raise ValueError("the topic holds bad order messages; strict decoding stops here")
     return dec.strict_decode(records, PRICED_FIELDS, "value")
@@ -89,7 +89,7 @@ def repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     Distinct payloads are counted by their SHA-256 digest, so the shuffle
     carries 32 bytes per record rather than the whole message.
     """
-    records = topic_records(spark, tables_dir)
+    records = topic_messages(spark, tables_dir)
     with_id = dec.decode_priced(records, "value", keep=["value", "timestamp"], only=["uuid"])
     return (with_id.filter(F.col("uuid").isNotNull())
             .groupBy("uuid")
@@ -129,7 +129,7 @@ def verify_supplied_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     wrong amounts.
     """
     use_utc(spark)
-    records = topic_records(spark, tables_dir)
+    records = topic_messages(spark, tables_dir)
     msg = (records.select("partition", "offset",
                           F.make_valid_utf8(F.col("value").cast("string")).alias("_t"))
            .select("partition", "offset", "_t", F.try_parse_json("_t").alias("_m")))
@@ -171,7 +171,7 @@ def publish_orders_kafka(spark: SparkSession, tables_dir: str,
     """Kafka records (key, value, topic) re-publishing the Kinesis priced
     stream's orders, keyed by order id."""
     use_utc(spark)
-    orders = dec.decode_priced(stream_records(spark, tables_dir, PRICED_STREAM), "data")
+    orders = dec.decode_priced(stream_messages(spark, tables_dir, PRICED_STREAM), "data")
     return kafka_records(orders, topic)
 
 

@@ -12,7 +12,7 @@ from brewflow.operators.arrival import late_arrivals, sequence_order
 from brewflow.operators.windows import WINDOW_SIZE, window_stats
 from brewflow.schemas import PRICED_STREAM, UNPRICED_STREAM
 from brewflow.session import use_utc
-from brewflow.sources.tables import stream_records, topic_records
+from brewflow.sources.tables import stream_messages, topic_messages
 
 
 def priced_stats(records: DataFrame, payload: str = "value", size: str = WINDOW_SIZE,
@@ -40,31 +40,31 @@ def unpriced_stats(records: DataFrame, payload: str = "data", size: str = WINDOW
 def window_stats_priced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch one-minute statistics of supplied amounts per product."""
     use_utc(spark)
-    return priced_stats(topic_records(spark, tables_dir))
+    return priced_stats(topic_messages(spark, tables_dir))
 
 
 def window_stats_unpriced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch one-minute statistics of line totals per coffee."""
     use_utc(spark)
-    return unpriced_stats(stream_records(spark, tables_dir, UNPRICED_STREAM))
+    return unpriced_stats(stream_messages(spark, tables_dir, UNPRICED_STREAM))
 
 
 def daily_product_stats(spark: SparkSession, tables_dir: str, size: str = "1 day") -> DataFrame:
     """The per-coffee statistics over one-day windows: daily revenue."""
     use_utc(spark)
-    return unpriced_stats(stream_records(spark, tables_dir, UNPRICED_STREAM), size=size)
+    return unpriced_stats(stream_messages(spark, tables_dir, UNPRICED_STREAM), size=size)
 
 
 def kinesis_priced_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch one-minute per-product statistics of every priced Kinesis record."""
     use_utc(spark)
-    return priced_stats(stream_records(spark, tables_dir, PRICED_STREAM), "data")
+    return priced_stats(stream_messages(spark, tables_dir, PRICED_STREAM), "data")
 
 
 def late_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic records that arrived after the watermark closed their window."""
     use_utc(spark)
-    records = topic_records(spark, tables_dir)
+    records = topic_messages(spark, tables_dir)
     orders = dec.decode_priced(records, "value", keep=["partition", "offset", "timestamp"],
                                only=["event_time"])
     late = late_arrivals(orders, [F.col("timestamp"), F.col("partition"), F.col("offset")])
@@ -74,7 +74,7 @@ def late_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unpriced_late_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpriced stream records that arrived after their window closed."""
     use_utc(spark)
-    records = stream_records(spark, tables_dir, UNPRICED_STREAM)
+    records = stream_messages(spark, tables_dir, UNPRICED_STREAM)
     orders = dec.decode_unpriced(records, "data",
                                  keep=["shard_id", "sequence_number", "arrival_time"],
                                  only=["event_time"])

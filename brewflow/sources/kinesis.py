@@ -393,11 +393,16 @@ def latest_positions(records: DataFrame, stream: str, start=None, until=None) ->
 def recorded_options(spark: SparkSession, tables_dir: str, stream: str, start=None,
                      until=None) -> dict:
     records = read_table(spark, tables_dir, SHARDS_TABLE)
+    lineage = shard_lineage(read_table(spark, tables_dir, SHARD_MAP_TABLE), stream)
+    latest = latest_positions(records, stream, start, until)
+    # A shard with records but no lineage row is read as a root shard.
+    known = {s["shard_id"] for s in lineage}
+    lineage += [{"shard_id": sid, "parents": [], "starting_hash_key": "0",
+                 "ending_hash_key": "0", "ending_sequence_number": None}
+                for sid in sorted(set(latest) - known)]
     opts = {"client": "recorded", "streamName": stream,
             "recordsPath": table_path(tables_dir, SHARDS_TABLE),
-            "shards": json.dumps(shard_lineage(read_table(spark, tables_dir, SHARD_MAP_TABLE),
-                                               stream)),
-            "latestPositions": json.dumps(latest_positions(records, stream, start, until))}
+            "shards": json.dumps(lineage), "latestPositions": json.dumps(latest)}
     if start is not None:
         opts["startTimestamp"] = dt.datetime.fromisoformat(str(start)).isoformat()
     return opts

@@ -42,10 +42,20 @@ def spread(records: DataFrame) -> DataFrame:
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every recorded record of the order topic."""
-    return spread(read_table(spark, tables_dir, TOPIC_TABLE))
+    return read_table(spark, tables_dir, TOPIC_TABLE)
+
+
+def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic's records laid out for decoding (see ``spread``)."""
+    return spread(topic_records(spark, tables_dir))
 
 
 def stream_records(spark: SparkSession, tables_dir: str, stream_name: str) -> DataFrame:
     """Every recorded record of one Kinesis stream (the filter reaches the scan)."""
-    return spread(read_table(spark, tables_dir, SHARDS_TABLE)
-                  .filter(F.col("stream_name") == F.lit(stream_name)))
+    return (read_table(spark, tables_dir, SHARDS_TABLE)
+            .filter(F.col("stream_name") == F.lit(stream_name)))
+
+
+def stream_messages(spark: SparkSession, tables_dir: str, stream_name: str) -> DataFrame:
+    """One stream's records laid out for decoding (see ``spread``)."""
+    return spread(stream_records(spark, tables_dir, stream_name))
