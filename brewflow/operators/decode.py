@@ -41,10 +41,10 @@ def decode(records: DataFrame, fields, payload: str = "value", keep=(),
     keep = list(keep)
     msg = _with_message(records, payload, keep)
     decoded = msg.select(*keep, *decoded_fields(F.col(_MSG), fields, only))
-    return _fence(decoded)
+    return fence(decoded)
 
 
-def _fence(df: DataFrame) -> DataFrame:
+def fence(df: DataFrame) -> DataFrame:
     """Pass rows through a one-row generator.
 
     Filters on decoded fields (such as the NULL-time filter a window adds)
@@ -101,4 +101,4 @@ def has_bad_message(records: DataFrame, fields, payload: str) -> bool:
 
 
 __all__ = ["decode", "decode_priced", "decode_unpriced", "quarantine", "strict_decode",
-           "has_bad_message", "bad_reason", "PRICED_FIELDS", "UNPRICED_FIELDS"]
+           "has_bad_message", "bad_reason", "fence", "PRICED_FIELDS", "UNPRICED_FIELDS"]

@@ -148,8 +148,8 @@ def verify_supplied_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         field_value(F.col("_m"), fields["product"]).alias("product"),
         field_value(F.col("_m"), fields["number"]).alias("number"),
         supplied.alias("supplied"))
-    rows = rows.withColumn("expected",
-                           line_total(F.col("product"), F.col("number")).cast("double"))
+    rows = dec.fence(rows).withColumn(
+        "expected", line_total(F.col("product"), F.col("number")).cast("double"))
     return mismatched_totals(rows, "supplied", "expected")
 
 

@@ -47,23 +47,25 @@ def stats_rows(stats: DataFrame, key: str) -> DataFrame:
     return rows.withColumn(key + KEY_TEXT_SUFFIX, F.col(key))
 
 
-def _clustered(df: DataFrame, by, files_per_partition: int | None) -> DataFrame:
-    # Optionally gather each output partition into a few tasks so a day or a
-    # product gets a few large files instead of one small file per task.
-    if files_per_partition is None:
-        return df
-    salt = (F.abs(F.xxhash64(*df.columns)) % files_per_partition)
-    return df.repartition(*[F.col(c) for c in by], salt)
+def _rebalanced(df: DataFrame, by) -> DataFrame:
+    # Gather each output partition into few tasks so a day or a product gets
+    # a few large files instead of one small file per input task.  The
+    # rebalance is adaptive: a day holding a third of all orders is split
+    # over several tasks and small days are packed together.
+    return df.hint("rebalance", *by)
 
 
-def write_archive(rows: DataFrame, path: str, files_per_partition: int | None = None) -> None:
+def write_archive(rows: DataFrame, path: str, rebalance: bool = True) -> None:
     """Append archive rows below ``path`` by received or event day."""
-    (_clustered(rows, ARCHIVE_PARTITIONS, files_per_partition)
-     .write.mode("append").partitionBy(*ARCHIVE_PARTITIONS).parquet(path))
+    if rebalance:
+        rows = _rebalanced(rows, ARCHIVE_PARTITIONS)
+    rows.write.mode("append").partitionBy(*ARCHIVE_PARTITIONS).parquet(path)
 
 
-def write_stats(rows: DataFrame, key: str, path: str) -> None:
+def write_stats(rows: DataFrame, key: str, path: str, rebalance: bool = True) -> None:
     """Append statistics rows below ``path`` by product."""
+    if rebalance:
+        rows = _rebalanced(rows, [key])
     rows.write.mode("append").partitionBy(key).parquet(path)
 
 
