@@ -69,8 +69,13 @@ class RecordedTopicStreamReader(DataSourceStreamReader):
         return start
 
     def latestOffset(self) -> dict:
-        if self.limit is None or self.cursor is None:
+        if self.limit is None:
             return dict(self.ends)
+        if self.cursor is None:
+            # A fresh query asks for the latest offset before the initial one;
+            # a restarted one re-plans its last batch first, which sets the
+            # cursor to the checkpointed position.
+            self.initialOffset()
         # Spread the record limit over partitions in proportion to their backlog,
         # like Kafka's maxOffsetsPerTrigger.
         backlog = {p: max(self.ends[p] - self.cursor.get(p, 0), 0) for p in self.ends}
@@ -100,7 +105,7 @@ class RecordedTopicStreamReader(DataSourceStreamReader):
         return _read_range(self.path, self.topic, partition)
 
     def commit(self, end: dict) -> None:
-        self.cursor = dict(end) if self.cursor is None else self.cursor
+        pass
 
 
 class RecordedTopicSource(DataSource):
