@@ -71,6 +71,23 @@ def late_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late.select("partition", "offset", "event_time", "window_end", "watermark")
 
 
+def late_order_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per window and product: the late orders the streaming statistics
+    leave out, and their total amount (what a backfill would add back)."""
+    use_utc(spark)
+    records = topic_messages(spark, tables_dir)
+    orders = dec.decode_priced(records, "value", keep=["partition", "offset", "timestamp"],
+                               only=["event_time", "product", "total_amount"])
+    late = late_arrivals(orders, [F.col("timestamp"), F.col("partition"), F.col("offset")])
+    return (late.groupBy("window_end", "product")
+            .agg(F.count("*").alias("late_orders"),
+                 F.sum("total_amount").cast("double").alias("late_amount"))
+            .select((F.col("window_end") - F.expr("INTERVAL 1 MINUTE"))
+                    .cast("timestamp_ntz").alias("window_start"),
+                    F.col("window_end").cast("timestamp_ntz").alias("window_end"),
+                    "product", "late_orders", "late_amount"))
+
+
 def unpriced_late_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpriced stream records that arrived after their window closed."""
     use_utc(spark)
@@ -133,3 +150,18 @@ SELECT shard_id, sequence_number, event_time,
 FROM seen
 WHERE event_time IS NOT NULL
   AND date_trunc('minute', event_time) + INTERVAL 1 MINUTE <= watermark"""
+
+LATE_ORDER_MINUTES_SQL = "WITH " + sqlparts.priced_topic_ctes() + """, seen AS (
+  SELECT event_time, product, total_amount,
+         max(event_time) OVER (ORDER BY "timestamp", partition, "offset"
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - INTERVAL 5 SECOND AS watermark
+  FROM orders
+)
+SELECT date_trunc('minute', event_time) AS window_start,
+       date_trunc('minute', event_time) + INTERVAL 1 MINUTE AS window_end,
+       product, count(*) AS late_orders, CAST(sum(total_amount) AS DOUBLE) AS late_amount
+FROM seen
+WHERE event_time IS NOT NULL
+  AND date_trunc('minute', event_time) + INTERVAL 1 MINUTE <= watermark
+GROUP BY ALL"""

@@ -56,6 +56,12 @@ class RecordedTopicStreamReader(DataSourceStreamReader):
             "maxRecordsPerTrigger") else None
         self.split = int(options.get("maxRecordsPerPartition", "1000000"))
         self.cursor: dict | None = None
+        self.given = None
+        if self.starting not in ("earliest", "latest"):
+            # A JSON position assigns the partitions it names, as a restarted
+            # consumer that owns those partitions would.
+            self.given = {str(k): int(v) for k, v in json.loads(self.starting).items()}
+            self.ends = {p: e for p, e in self.ends.items() if p in self.given}
 
     def initialOffset(self) -> dict:
         if self.starting == "earliest":
@@ -63,8 +69,7 @@ class RecordedTopicStreamReader(DataSourceStreamReader):
         elif self.starting == "latest":
             start = dict(self.ends)
         else:
-            given = {str(k): int(v) for k, v in json.loads(self.starting).items()}
-            start = {p: given.get(p, 0) for p in self.ends}
+            start = {p: self.given[p] for p in self.ends}
         self.cursor = dict(start)
         return start
 

@@ -96,5 +96,4 @@ def test_recorded_topic_resumes_from_positions(spark, tmp_path, sf001):
                     "GROUP BY partition").collect()
     by_part = {r["partition"]: (r["lo"], r["n"]) for r in got}
     total = spark.read.parquet(path).filter("partition = 0").count()
-    assert by_part[0] == (280, total - 280)
-    assert by_part[1][0] == 0
+    assert by_part == {0: (280, total - 280)}        # only the assigned partition

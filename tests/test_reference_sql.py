@@ -13,7 +13,8 @@ CASES = [
     (orders, "verify_supplied_totals"), (orders, "event_date_parts"),
     (orders, "window_assignment"), (stats, "window_stats_priced"),
     (stats, "window_stats_unpriced"), (stats, "daily_product_stats"),
-    (stats, "late_order_audit"), (stats, "unpriced_late_order_audit"),
+    (stats, "late_order_audit"), (stats, "late_order_minutes"),
+    (stats, "unpriced_late_order_audit"),
     (stats, "kinesis_priced_window_stats"),
     (archive, "archive_priced_orders"), (archive, "archive_enriched_orders"),
     (archive, "write_priced_window_stats"), (archive, "write_unpriced_window_stats"),
