@@ -102,3 +102,12 @@ def test_markers_on_a_real_dataset(spark, tmp_path):
     spark.createDataFrame([("pour", 3.0)], "product string, x double") \
         .write.mode("append").partitionBy("product").parquet(root)
     assert spark.read.parquet(root).count() == 3
+
+
+def test_command_line_requires_its_arguments(capsys):
+    from brewflow.__main__ import main
+
+    assert main(["kafka", "--output", "/nowhere"]) == 1
+    assert "--broker" in capsys.readouterr().err
+    assert main(["kinesis"]) == 1
+    assert main([]) == 1
