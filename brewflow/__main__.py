@@ -75,7 +75,9 @@ def main(argv=None) -> int:
                     .option("region", args.region).option("startTimestamp", start.isoformat())
                     .load())
         feed = Feed(UNPRICED if args.unpriced else PRICED, "data")
-    pipeline = start_pipeline(messages, feed, args.output, args.checkpoint, quarantine=True)
+    spread = spark.sparkContext.defaultParallelism if args.job == "kinesis" else None
+    pipeline = start_pipeline(messages, feed, args.output, args.checkpoint, quarantine=True,
+                              spread_input=spread)
     print(pipeline.status())
     pipeline.wait()
     return 0
