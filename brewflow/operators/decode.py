@@ -74,9 +74,9 @@ def quarantine(records: DataFrame, fields, payload: str, keep) -> DataFrame:
     """One row per bad message: the ``keep`` columns, reason and raw text."""
     keep = list(keep)
     msg = _with_message(records, payload, keep)
-    return (msg.select(*keep, bad_reason(F.col(_TEXT), F.col(_MSG), fields).alias("reason"),
-                       F.col(_TEXT).alias("raw"))
-            .filter(F.col("reason").isNotNull()))
+    rows = msg.select(*keep, bad_reason(F.col(_TEXT), F.col(_MSG), fields).alias("reason"),
+                      F.col(_TEXT).alias("raw"))
+    return fence(rows).filter(F.col("reason").isNotNull())
 
 
 def strict_decode(records: DataFrame, fields, payload: str = "value", keep=()) -> DataFrame:

@@ -133,7 +133,6 @@ def verify_supplied_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     msg = (records.select("partition", "offset",
                           F.make_valid_utf8(F.col("value").cast("string")).alias("_t"))
            .select("partition", "offset", "_t", F.try_parse_json("_t").alias("_m")))
-    objects = msg.filter(is_object(F.col("_t"), F.col("_m")))
     fields = {f.name: f for f in PRICED_FIELDS}
     kind = json_kind(F.col("_m"), "total_amount")
     numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL") \
@@ -142,14 +141,16 @@ def verify_supplied_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .when(kind == "STRING",
                       F.expr("try_cast(try_variant_get(_m, '$.total_amount', 'string') "
                              "AS DOUBLE)")))
-    rows = objects.select(
+    rows = msg.select(
         "partition", "offset",
+        is_object(F.col("_t"), F.col("_m")).alias("_object"),
         field_value(F.col("_m"), fields["uuid"]).alias("uuid"),
         field_value(F.col("_m"), fields["product"]).alias("product"),
         field_value(F.col("_m"), fields["number"]).alias("number"),
         supplied.alias("supplied"))
-    rows = dec.fence(rows).withColumn(
-        "expected", line_total(F.col("product"), F.col("number")).cast("double"))
+    rows = (dec.fence(rows).filter(F.col("_object")).drop("_object")
+            .withColumn("expected",
+                        line_total(F.col("product"), F.col("number")).cast("double")))
     return mismatched_totals(rows, "supplied", "expected")
 
 
