@@ -55,6 +55,23 @@ def daily_product_stats(spark: SparkSession, tables_dir: str, size: str = "1 day
     return unpriced_stats(stream_messages(spark, tables_dir, UNPRICED_STREAM), size=size)
 
 
+def daily_revenue_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event day and currency: orders and line-total revenue.
+
+    The window statistics add amounts up whatever their currency; this
+    splits the same line totals by the currency each order names (NULL its
+    own group), so revenue in different currencies is not mixed up.
+    """
+    use_utc(spark)
+    orders = dec.decode_unpriced(stream_messages(spark, tables_dir, UNPRICED_STREAM), "data",
+                                 only=["event_time", "coffee", "currency", "num_ordered"])
+    return (orders.filter(F.col("event_time").isNotNull())
+            .groupBy(F.to_date("event_time").alias("day"), "currency")
+            .agg(F.count("*").alias("orders"),
+                 F.sum(line_total(F.col("coffee"), F.col("num_ordered")))
+                 .cast("double").alias("revenue")))
+
+
 def kinesis_priced_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch one-minute per-product statistics of every priced Kinesis record."""
     use_utc(spark)
@@ -165,3 +182,9 @@ FROM seen
 WHERE event_time IS NOT NULL
   AND date_trunc('minute', event_time) + INTERVAL 1 MINUTE <= watermark
 GROUP BY ALL"""
+
+DAILY_REVENUE_BY_CURRENCY_SQL = "WITH " + sqlparts.unpriced_ctes() + f"""
+SELECT CAST(event_time AS DATE) AS day, currency, count(*) AS orders,
+       CAST(sum({sqlparts.line_total_sql('coffee', 'num_ordered')}) AS DOUBLE) AS revenue
+FROM orders WHERE event_time IS NOT NULL
+GROUP BY ALL"""

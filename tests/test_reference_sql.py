@@ -15,7 +15,7 @@ CASES = [
     (stats, "window_stats_unpriced"), (stats, "daily_product_stats"),
     (stats, "late_order_audit"), (stats, "late_order_minutes"),
     (stats, "unpriced_late_order_audit"),
-    (stats, "kinesis_priced_window_stats"),
+    (stats, "kinesis_priced_window_stats"), (stats, "daily_revenue_by_currency"),
     (archive, "archive_priced_orders"), (archive, "archive_enriched_orders"),
     (archive, "write_priced_window_stats"), (archive, "write_unpriced_window_stats"),
     (archive, "archive_partition_sizes"), (archive, "kafka_priced_backfill"),
