@@ -141,14 +141,52 @@ def end_offsets(records: DataFrame, until=None) -> dict:
     return {str(r["partition"]): int(r["end"]) for r in rows}
 
 
+def _single_file_glob(path: str) -> str:
+    """A glob matching exactly ``path``; a glob source path lets a single
+    Parquet file be read as a stream with its folder as base path."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def _whole_recording(spark: SparkSession, path: str) -> DataFrame:
+    reader = spark.readStream.schema(KAFKA_RECORD_SCHEMA)
+    if path.endswith(".parquet") and "/" in path:
+        reader = reader.option("basePath", path.rsplit("/", 1)[0])
+        return reader.parquet(_single_file_glob(path))
+    return reader.parquet(path)
+
+
+def _from_positions(records: DataFrame, starting_offsets: str) -> DataFrame:
+    """Records at or after the given positions, of the named partitions only."""
+    if starting_offsets == "earliest":
+        return records
+    given = {int(k): int(v) for k, v in json.loads(starting_offsets).items()}
+    cond = None
+    for part, offset in sorted(given.items()):
+        term = (F.col("partition") == part) & (F.col("offset") >= offset)
+        cond = term if cond is None else cond | term
+    return records.filter(cond) if cond is not None else records.limit(0)
+
+
 def read_recorded_topic(spark: SparkSession, path: str, topic: str | None = None,
                         starting_offsets: str = "earliest", until=None,
                         max_records_per_trigger: int | None = None) -> DataFrame:
     """The recorded topic as a streaming DataFrame of Kafka records.
 
+    ``starting_offsets`` is ``earliest``, ``latest`` or a JSON object
+    ``{partition: offset}`` that also assigns the partitions it names.
     ``until`` replays only what had arrived (by broker time) before it, to
     stop a job part-way and restart it on the rest.
+
+    A replay of the whole recording from given positions, without a stop
+    time or a record limit, is one micro-batch: Spark's own Parquet stream
+    source reads it in the JVM, with the positions as a filter.  Otherwise
+    the offset-aware Python source above plans each batch.
     """
+    if until is None and not max_records_per_trigger and starting_offsets != "latest":
+        records = _whole_recording(spark, path)
+        if topic:
+            records = records.filter(F.col("topic") == topic)
+        return _from_positions(records, starting_offsets)
     register(spark)
     records = spark.read.parquet(path)
     if topic:
