@@ -413,7 +413,7 @@ def read_recorded_stream(spark: SparkSession, tables_dir: str, stream: str,
     """Batch read of a recorded stream from ``start`` (LATEST at that time)."""
     register(spark)
     opts = recorded_options(spark, tables_dir, stream, start)
-    return spark.read.format(FORMAT).options(**opts).load()
+    return spark.read.format(FORMAT).schema(KINESIS_RECORD_SCHEMA).options(**opts).load()
 
 
 def read_recorded_stream_stream(spark: SparkSession, tables_dir: str, stream: str,
@@ -422,7 +422,8 @@ def read_recorded_stream_stream(spark: SparkSession, tables_dir: str, stream: st
     only the records that had arrived before it."""
     register(spark)
     opts = recorded_options(spark, tables_dir, stream, start, until)
-    return spark.readStream.format(FORMAT).options(**opts).load()
+    return (spark.readStream.format(FORMAT).schema(KINESIS_RECORD_SCHEMA)
+            .options(**opts).load())
 
 
 def write_kinesis(records: DataFrame, stream: str, client: str = "aws",

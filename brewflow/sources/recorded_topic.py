@@ -191,7 +191,7 @@ def read_recorded_topic(spark: SparkSession, path: str, topic: str | None = None
     records = spark.read.parquet(path)
     if topic:
         records = records.filter(F.col("topic") == topic)
-    reader = (spark.readStream.format(FORMAT).option("path", path)
+    reader = (spark.readStream.format(FORMAT).schema(KAFKA_RECORD_SCHEMA).option("path", path)
               .option("endOffsets", json.dumps(end_offsets(records, until)))
               .option("startingOffsets", starting_offsets))
     if topic:
