@@ -50,6 +50,16 @@ def quarantine_priced_messages(spark: SparkSession, tables_dir: str) -> DataFram
                           ["partition", "offset"])
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bad topic messages per partition, broker day and reason, to find the
+    producer or partition that emits them."""
+    use_utc(spark)
+    bad = dec.quarantine(topic_messages(spark, tables_dir), PRICED_FIELDS, "value",
+                         ["partition", "timestamp"])
+    return (bad.groupBy("partition", F.to_date("timestamp").alias("day"), "reason")
+            .agg(F.count("*").alias("messages")))
+
+
 def quarantine_unpriced_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpriced stream records that cannot become an order, with the reason."""
     use_utc(spark)
@@ -259,3 +269,9 @@ VERIFY_SUPPLIED_TOTALS_SQL = "WITH " + sqlparts.priced_topic_ctes() + f""", chec
 )
 SELECT * FROM checked
 WHERE (supplied IS NULL) <> (expected IS NULL) OR supplied <> expected"""
+
+QUARANTINE_SUMMARY_SQL = "WITH " + sqlparts.priced_topic_ctes() + f"""
+SELECT partition, CAST("timestamp" AS DATE) AS day, {_BAD_REASON} AS reason,
+       count(*) AS messages
+FROM orders WHERE {_BAD_REASON} IS NOT NULL
+GROUP BY ALL"""

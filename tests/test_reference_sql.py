@@ -8,7 +8,8 @@ from brewflow.plans import archive, jobs, operations, orders, stats
 CASES = [
     (operations, "kafka_source"), (orders, "decode_priced_orders"),
     (orders, "decode_unpriced_orders"), (orders, "quarantine_priced_messages"),
-    (orders, "quarantine_unpriced_records"), (orders, "repeated_deliveries"),
+    (orders, "quarantine_unpriced_records"), (orders, "quarantine_summary"),
+    (orders, "repeated_deliveries"),
     (orders, "enrich_orders"), (orders, "line_totals"), (orders, "price_orders"),
     (orders, "verify_supplied_totals"), (orders, "event_date_parts"),
     (orders, "window_assignment"), (stats, "window_stats_priced"),
