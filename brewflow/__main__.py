@@ -67,10 +67,14 @@ def main(argv=None) -> int:
         messages = read_kafka(spark, args.topic, args.broker)
         feed = Feed(PRICED, "value")
     else:
-        from brewflow.sources.kinesis import register
-        register(spark)
+        from brewflow.schemas import KINESIS_RECORD_SCHEMA
+        from brewflow.sources.kinesis import private_format
+        # LATEST is resolved once, so both queries start from the same records.
         start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        messages = (spark.readStream.format("kinesis")
+
+        def messages(role):
+            return (spark.readStream.format(private_format(spark, role))
+                    .schema(KINESIS_RECORD_SCHEMA)
                     .option("client", "aws").option("streamName", args.streamName)
                     .option("region", args.region).option("startTimestamp", start.isoformat())
                     .load())

@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import itertools
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -357,9 +358,27 @@ class KinesisDataSource(DataSource):
         return KinesisStreamWriter(self.options)
 
 
-def register(spark: SparkSession) -> None:
+_REGISTRATIONS = itertools.count()
+
+
+def register(spark: SparkSession, name: str = FORMAT) -> str:
+    """Register the data source under ``name`` (default ``kinesis``).
+
+    Streaming queries that run at the same time should each read through a
+    registration of their own: queries sharing one registered Python data
+    source intermittently failed task deserialization.
+    """
     ship_package(spark)
-    spark.dataSource.register(KinesisDataSource)
+    cls = KinesisDataSource if name == FORMAT else \
+        type(f"KinesisDataSource_{name}", (KinesisDataSource,),
+             {"name": classmethod(lambda c, _n=name: _n)})
+    spark.dataSource.register(cls)
+    return name
+
+
+def private_format(spark: SparkSession, role: str) -> str:
+    """A fresh registration for one query (``kinesis_<role>_<n>``)."""
+    return register(spark, f"{FORMAT}_{role}_{next(_REGISTRATIONS)}")
 
 
 # ----------------------------------------------------------------- helpers
@@ -417,13 +436,26 @@ def read_recorded_stream(spark: SparkSession, tables_dir: str, stream: str,
 
 
 def read_recorded_stream_stream(spark: SparkSession, tables_dir: str, stream: str,
-                                start=None, until=None) -> DataFrame:
+                                start=None, until=None, format_name: str = FORMAT) -> DataFrame:
     """Streaming read of a recorded stream from ``start``; ``until`` replays
     only the records that had arrived before it."""
-    register(spark)
+    return recorded_stream_readers(spark, tables_dir, stream, start, until)(None, format_name)
+
+
+def recorded_stream_readers(spark: SparkSession, tables_dir: str, stream: str, start=None,
+                            until=None):
+    """A factory of streaming reads of one recorded stream, one per query.
+
+    The positions and lineage are resolved once, so every query of a
+    pipeline reads the same records; each call registers its own format.
+    """
     opts = recorded_options(spark, tables_dir, stream, start, until)
-    return (spark.readStream.format(FORMAT).schema(KINESIS_RECORD_SCHEMA)
-            .options(**opts).load())
+
+    def read(role: str | None, format_name: str | None = None) -> DataFrame:
+        fmt = register(spark, format_name) if format_name else private_format(spark, role)
+        return (spark.readStream.format(fmt).schema(KINESIS_RECORD_SCHEMA)
+                .options(**opts).load())
+    return read
 
 
 def write_kinesis(records: DataFrame, stream: str, client: str = "aws",

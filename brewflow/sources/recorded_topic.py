@@ -16,6 +16,7 @@ so the driver never reads the recording itself.
 
 from __future__ import annotations
 
+import itertools
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,9 +126,18 @@ class RecordedTopicSource(DataSource):
         return RecordedTopicStreamReader(self.options)
 
 
-def register(spark: SparkSession) -> None:
+_REGISTRATIONS = itertools.count()
+
+
+def register(spark: SparkSession, name: str = FORMAT) -> str:
+    """Register the source under ``name``; concurrent queries should each
+    use their own registration (see ``brewflow.sources.kinesis.register``)."""
     ship_package(spark)
-    spark.dataSource.register(RecordedTopicSource)
+    cls = RecordedTopicSource if name == FORMAT else \
+        type(f"RecordedTopicSource_{name}", (RecordedTopicSource,),
+             {"name": classmethod(lambda c, _n=name: _n)})
+    spark.dataSource.register(cls)
+    return name
 
 
 def end_offsets(records: DataFrame, until=None) -> dict:
@@ -187,11 +197,11 @@ def read_recorded_topic(spark: SparkSession, path: str, topic: str | None = None
         if topic:
             records = records.filter(F.col("topic") == topic)
         return _from_positions(records, starting_offsets)
-    register(spark)
+    fmt = register(spark, f"{FORMAT}_{next(_REGISTRATIONS)}")
     records = spark.read.parquet(path)
     if topic:
         records = records.filter(F.col("topic") == topic)
-    reader = (spark.readStream.format(FORMAT).schema(KAFKA_RECORD_SCHEMA).option("path", path)
+    reader = (spark.readStream.format(fmt).schema(KAFKA_RECORD_SCHEMA).option("path", path)
               .option("endOffsets", json.dumps(end_offsets(records, until)))
               .option("startingOffsets", starting_offsets))
     if topic:
