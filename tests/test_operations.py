@@ -111,3 +111,12 @@ def test_command_line_requires_its_arguments(capsys):
     assert "--broker" in capsys.readouterr().err
     assert main(["kinesis"]) == 1
     assert main([]) == 1
+
+
+def test_command_line_backfill_writes_both_datasets(spark, sf0001, tmp_path):
+    from brewflow.__main__ import main
+
+    out = str(tmp_path / "rebuilt")
+    assert main(["backfill", "--tables", sf0001, "--output", out, "--feed", "kafka"]) == 0
+    assert os.path.isdir(os.path.join(out, "archive")) and \
+        os.path.isdir(os.path.join(out, "window-stats"))
