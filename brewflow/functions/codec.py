@@ -35,6 +35,11 @@ def json_kind(variant: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(variant, f"$.{name}", "variant"))
 
 
+def is_json_number(kind: Column) -> Column:
+    """Whether a JSON kind (from ``json_kind``) is a number of any form."""
+    return kind.isin(*_INTEGER_TYPES) | kind.startswith("DECIMAL") | (kind == "DOUBLE")
+
+
 def parse_time(text: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss[.fraction]' as a timestamp cut to milliseconds."""
     return F.date_trunc("millisecond", F.try_to_timestamp(text, F.lit(TIME_FORMAT)))
@@ -50,14 +55,12 @@ def field_value(variant: Column, field: Field) -> Column:
         return parse_time(
             F.when(kind == "STRING", F.try_variant_get(variant, path, "string")))
     if field.kind == NUMBER_TEXT:
-        numeric = kind.isin(*_INTEGER_TYPES) | kind.startswith("DECIMAL") | (kind == "DOUBLE")
-        return F.when(numeric, F.try_variant_get(variant, path, "string"))
+        return F.when(is_json_number(kind), F.try_variant_get(variant, path, "string"))
     if field.kind == INTEGER:
         return F.when(kind.isin(*_INTEGER_TYPES), F.try_variant_get(variant, path, "int"))
     if field.kind == AMOUNT:
-        numeric = kind.isin(*_INTEGER_TYPES) | kind.startswith("DECIMAL") | (kind == "DOUBLE")
         amount = F.try_variant_get(variant, path, "double")
-        return F.when(numeric, _truncate_to_int(amount))
+        return F.when(is_json_number(kind), _truncate_to_int(amount))
     raise ValueError(f"unknown wire kind {field.kind!r}")
 
 

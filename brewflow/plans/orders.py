@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewflow.functions.codec import (encode_json, field_value, is_object, json_kind,
-                                      wire_columns)
+from brewflow.functions.codec import (encode_json, field_value, is_json_number, is_object,
+                                      json_kind, wire_columns)
 from brewflow.functions.dates import date_parts
 from brewflow.functions.pricing import line_total
 from brewflow.operators import decode as dec
@@ -145,9 +145,7 @@ def verify_supplied_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
            .select("partition", "offset", "_t", F.try_parse_json("_t").alias("_m")))
     fields = {f.name: f for f in PRICED_FIELDS}
     kind = json_kind(F.col("_m"), "total_amount")
-    numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL") \
-        | (kind == "DOUBLE")
-    supplied = (F.when(numeric, F.try_variant_get("_m", "$.total_amount", "double"))
+    supplied = (F.when(is_json_number(kind), F.try_variant_get("_m", "$.total_amount", "double"))
                 .when(kind == "STRING",
                       F.expr("try_cast(try_variant_get(_m, '$.total_amount', 'string') "
                              "AS DOUBLE)")))
