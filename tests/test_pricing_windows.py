@@ -4,6 +4,8 @@ import datetime as dt
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from brewflow.functions.pricing import line_total, unit_price
@@ -88,3 +90,26 @@ def test_mismatched_totals(spark):
     df = spark.createDataFrame([(1, 7.5, 7.5), (2, None, 7.5), (3, 7.0, None), (4, None, None),
                                 (5, 7.0, 7.5)], "i int, s double, e double")
     assert sorted(r["i"] for r in mismatched_totals(df, "s", "e").collect()) == [2, 3, 5]
+
+
+PRICES = {"pour": 2.5, "latte": 4.5, "mocha": 5.0}
+
+
+@settings(max_examples=20, deadline=None)
+@given(rows=st.lists(st.tuples(
+    st.one_of(st.none(), st.sampled_from(["pour", "latte", "mocha", "Pour", " pour", "tea", ""]),
+              st.text(max_size=6)),
+    st.one_of(st.none(), st.integers(-5, 1000))), min_size=1, max_size=30))
+def test_line_totals_follow_the_price_list(spark, rows):
+    df = spark.createDataFrame(rows, "coffee string, q int")
+    got = [(r["p"], r["t"]) for r in df.select(
+        unit_price(F.col("coffee")).cast("double").alias("p"),
+        line_total(F.col("coffee"), F.col("q")).cast("double").alias("t")).collect()]
+    want = []
+    for coffee, q in rows:
+        price = PRICES.get(coffee) if coffee is not None else None
+        if price is None:
+            want.append((0.0, 0.0))
+        else:
+            want.append((price, None if q is None else price * q))
+    assert got == want
