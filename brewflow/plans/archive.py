@@ -147,6 +147,12 @@ def read_archive_day(spark: SparkSession, archive_root: str, year: str, month: s
     return ds.read_archive_day(spark, archive_root, year, month, day)
 
 
+def read_enriched_archive_day(spark: SparkSession, archive_root: str, year: str, month: str,
+                              day: str) -> DataFrame:
+    """One event day of an enriched archive, pruned to its directory."""
+    return ds.read_enriched_archive_day(spark, archive_root, year, month, day)
+
+
 # Reference statements in DuckDB SQL over the recorded tables.
 ARCHIVE_PARTITION_SIZES_SQL = (
     "WITH " + sqlparts.priced_topic_ctes() + """,

@@ -100,6 +100,14 @@ def read_archive_day(spark: SparkSession, path: str, year: str, month: str,
                      & (F.col("r_day") == F.lit(day)))
 
 
+def read_enriched_archive_day(spark: SparkSession, path: str, year: str, month: str,
+                              day: str) -> DataFrame:
+    """One event day of the enriched archive, pruned to its directory."""
+    df = read_enriched_archive(spark, path)
+    return df.filter((F.col("r_year") == F.lit(year)) & (F.col("r_month") == F.lit(month))
+                     & (F.col("r_day") == F.lit(day)))
+
+
 def write_quarantine(bad: DataFrame, path: str) -> None:
     """Append quarantined messages (position, reason, raw text) as Parquet."""
     bad.write.mode("append").parquet(path)

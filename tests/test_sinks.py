@@ -47,3 +47,20 @@ def test_stats_keys_round_trip(spark, tmp_path):
         sorted(stats.select("product").collect(), key=str)
     assert back.columns == stats.columns
     assert {r["product"] for r in back.collect()} == set(keys)
+
+
+def test_enriched_day_read_prunes(spark, tmp_path):
+    from brewflow.plans.archive import archive_enriched, read_enriched_archive_day
+
+    # Made-up orders for the test.
+    msgs = [json.dumps({"myuuid": f"o{i}", "event_time": f"2024-03-0{d} 10:00:00",
+                        "coffee": "latte", "num_ordered": 2}) for i, d in enumerate([1, 1, 2])]
+    orders = dec.decode_unpriced(spark.createDataFrame([(m,) for m in msgs], "data string"))
+    root = str(tmp_path / "enriched")
+    archive_enriched(spark, orders, root)
+    other = os.path.join(root, "r_year=2024", "r_month=3", "r_day=2", "part-corrupt.parquet")
+    with open(other, "wb") as f:
+        f.write(b"not parquet")
+    day = read_enriched_archive_day(spark, root, "2024", "3", "1").collect()
+    assert sorted(r["myuuid"] for r in day) == ["o0", "o1"]
+    assert {r["r_hour"] for r in day} == {"10"} and {r["total_amount"] for r in day} == {9.0}
