@@ -19,6 +19,7 @@ are handled as one from the start.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewflow.llm.components import connected_components
-from brewflow.llm.word_hashes import SPACES, WordHasher, list_column, mix, text_words
+from brewflow.llm.word_hashes import BASE, SPACES, WordHasher, list_column, mix, text_blocks
 from brewflow.session import shared_dir
 
 WIDTH = 5
@@ -37,15 +38,27 @@ ROWS = 4
 DEPTHS = (1, 2, 4)
 
 
-def shingles(words: np.ndarray, width: int) -> np.ndarray:
-    """Sorted distinct hashes of runs of ``width`` words; fewer words are one run."""
-    if not len(words):
-        return words
-    width = min(width, len(words))
-    runs = np.full(len(words) - width + 1, width, np.uint64)
+def text_shingles(column: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """Each text's sorted distinct hashes of runs of ``width`` words; fewer words are one run."""
+    hasher = WordHasher(SPACES)
+    for _, data, offsets in text_blocks(column):
+        words, at = hasher.words(data, offsets)
+        runs = run_hashes(words, width)
+        for first, last in pairwise(at.tolist()):
+            if last - first >= width:
+                yield np.unique(runs[first:last - width + 1])
+            else:
+                yield run_hashes(words[first:last], last - first)
+
+
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash for each run of ``width`` consecutive words."""
+    if not 0 < width <= len(words):
+        return np.empty(0, np.uint64)
+    runs = np.zeros(len(words) - width + 1, np.uint64)
     for k in range(width):
-        runs = mix(runs + words[k:len(words) - width + 1 + k])
-    return np.unique(runs)
+        runs = runs * np.uint64(BASE) + words[k:len(words) - width + 1 + k]
+    return mix(runs)
 
 
 class Signer:
@@ -55,35 +68,31 @@ class Signer:
         self.rows, self.bins = rows, bins
         self.edges = np.arange(bins, dtype=np.uint64) * np.uint64(2 ** 64 // bins)
         self.order = np.random.default_rng(7).random((bins, bins))
+        self.weights = mix(np.arange(rows, dtype=np.uint64)) | np.uint64(1)
 
     def bands(self, hashes: np.ndarray) -> np.ndarray:
         # The set is sorted, so each bin's smallest hash is the first at or after its edge.
         at = np.searchsorted(hashes, self.edges)
-        filled = np.diff(at, append=len(hashes)) > 0
+        filled = np.append(at[1:], len(hashes)) > at
         least = hashes[np.minimum(at, len(hashes) - 1)]
         if not filled.all():
             lenders = np.flatnonzero(filled)
             empty = np.flatnonzero(~filled)
-            least[empty] = least[lenders[self.order[empty][:, lenders].argmin(1)]]
-        key = np.zeros(self.bins // self.rows, np.uint64)
-        for row in least.reshape(-1, self.rows).T:
-            key = mix(key + row)
-        return key
+            least[empty] = least[lenders[self.order[np.ix_(empty, lenders)].argmin(1)]]
+        return mix((least.reshape(-1, self.rows) * self.weights).sum(1, dtype=np.uint64))
 
 
 def fingerprints(docs: DataFrame, width: int) -> DataFrame:
     """doc_id, size of the set, 128 bits that name the set, and its band keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, signer = WordHasher(SPACES), Signer()
-        none = np.empty(0, np.uint64)
+        signer = Signer()
         for batch in batches:
             sizes, names, others, bands = [], [], [], []
-            for words in text_words(batch.column(1), hasher):
-                found = shingles(words, width)
+            for found in text_shingles(batch.column(1), width):
                 sizes.append(len(found))
                 names.append(found.sum(dtype=np.uint64))
-                others.append(mix(found + np.uint64(1)).sum(dtype=np.uint64))
-                bands.append(signer.bands(found) if len(found) else none)
+                others.append(np.bitwise_xor.reduce(found))
+                bands.append(signer.bands(found) if len(found) else found)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()),
                  pa.array(np.array(names, np.uint64).view(np.int64)),
@@ -98,9 +107,8 @@ def fingerprints(docs: DataFrame, width: int) -> DataFrame:
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     """doc_id and the hashes of the document's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(SPACES)
         for batch in batches:
-            sets = [shingles(w, width).view(np.int64) for w in text_words(batch.column(1), hasher)]
+            sets = [found.view(np.int64) for found in text_shingles(batch.column(1), width)]
             yield pa.RecordBatch.from_arrays([batch.column(0), list_column(sets, pa.int64())],
                                              ["doc_id", "shingles"])
 

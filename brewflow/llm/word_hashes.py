@@ -15,6 +15,7 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2 ** 64)
 BLOCK_BYTES = 1 << 20
+BLOCK_ROWS = 1 << 10
 
 SPACES = [0x20, *range(0x09, 0x0E)]
 ASCII_MARKS = [*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]
@@ -61,9 +62,8 @@ class WordHasher:
         return mix((sums[ends] - sums[starts]) * self.inverses[starts]), np.searchsorted(starts, offsets)
 
 
-def text_blocks(column: pa.Array, most_bytes: int = BLOCK_BYTES
-                ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """A string column as (first row, bytes, offsets), about ``most_bytes`` at a
+def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """A string column as (first row, bytes, offsets), about ``BLOCK_BYTES`` at a
     time; a longer text is a block of its own.  NULL reads as empty."""
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
@@ -73,20 +73,12 @@ def text_blocks(column: pa.Array, most_bytes: int = BLOCK_BYTES
     data = np.frombuffer(data or b"", np.uint8)
     first = 0
     while first < len(column):
-        last = int(np.searchsorted(offsets, offsets[first] + most_bytes, "right")) - 1
-        last = min(max(last, first + 1), len(column))
+        last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1
+        last = min(max(last, first + 1), first + BLOCK_ROWS, len(column))
         yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
 
 
-def text_words(column: pa.Array, hasher: WordHasher) -> Iterator[np.ndarray]:
-    """The word hashes of each text, in row order."""
-    for _, data, offsets in text_blocks(column):
-        words, at = hasher.words(data, offsets)
-        for k in range(len(at) - 1):
-            yield words[at[k]:at[k + 1]]
-
-
 def list_column(rows: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     """Arrays of numbers as one list column."""
     ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
