@@ -7,10 +7,14 @@ lang, source), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html),
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewflow.llm import decontamination, language_id, mixing, near_duplicates, secret_scans
+from brewflow.llm import (chat_formatting, decontamination, language_id, license_scans, mixing,
+                          near_duplicates, quality_rules, secret_scans, token_counts, url_filters)
+from brewflow.session import scratch_path
 from brewflow.sources.tables import read_table
 
 
@@ -50,3 +54,68 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Benchmark passages in the documents."""
     return decontamination.find_leaks(read_table(spark, tables, "documents"),
                                       read_table(spark, tables, "benchmark"))
+
+
+def chat_perspectives(spark: SparkSession, tables: str) -> DataFrame:
+    """Every conversation from each participant's point of view."""
+    return chat_formatting.perspectives(read_table(spark, tables, "conversations"))
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence notices in every document."""
+    docs = read_table(spark, tables, "documents")
+    found = docs.select("doc_id", license_scans.licenses(F.col("text")).alias("found")).select("doc_id", "found.*")
+    phrases = F.filter("detections", lambda d: d["every_place"])
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(
+        places, lambda d: d["label"]))), ",")
+    starts = F.transform(phrases, lambda d: d["first_word"])
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("detections")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("detections", lambda d: d["confidence"])), F.lit(0.0)).alias("score"),
+        "detections")
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """What the quality rules measure in every document, and whether it is kept."""
+    return quality_rules.judge(read_table(spark, tables, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "quality")
+
+
+URL_POLICIES = [
+    url_filters.Policy("allow", "org", "/"),
+    url_filters.Policy("block", "example.org", "/es/"),
+    url_filters.Policy("block", "example.org", "/en/1"),
+    url_filters.Policy("allow", "com", "/fr/"),
+    url_filters.Policy("block", "com", "/de/"),
+]
+
+
+def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Which pages to crawl, by their URLs."""
+    pages = read_table(spark, tables, "pages")
+    text = pages.select(F.regexp_replace("html", "<[^>]*>", " ").alias("text"))
+    return url_filters.judge(pages, URL_POLICIES, url_filters.word_frequencies(text))
+
+
+def token_totals(spark: SparkSession, tables: str, ranks_file: str | None = None) -> DataFrame:
+    """Token totals of the corpus after its toxic documents were deleted and those
+    of low quality lost their stray symbols: three batches of changes."""
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    version = F.lit(os.path.basename(ranks_file)).alias("version")
+    docs, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
+    counts = docs.select("doc_id", "source", "lang", version,
+                         token_counts.token_count(F.col("text"), ranks_file).alias("tokens")).checkpoint()
+    toxic = labels.filter("toxic = 1").select("doc_id").distinct()
+    poor = labels.filter("quality = 0 AND NOT toxic <=> 1").select("doc_id").distinct()
+    cleaned = docs.join(poor, "doc_id").select("doc_id", token_counts.token_count(
+        F.translate("text", quality_rules.SYMBOLS, ""), ranks_file).alias("new_tokens"))
+    changed = (counts.join(cleaned, "doc_id")
+               .select("source", "lang", "version", F.col("tokens").alias("old_tokens"), F.col("new_tokens").alias("tokens")))
+    totals = token_counts.TokenTotals(spark, scratch_path(spark, "token-totals"))
+    totals.commit("load", token_counts.inserted(counts))
+    totals.commit("delete toxic", token_counts.deleted(counts.join(toxic, "doc_id")))
+    totals.commit("clean symbols", token_counts.revised(changed))
+    return totals.totals()
