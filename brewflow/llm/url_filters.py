@@ -118,11 +118,13 @@ def judge(pages: DataFrame, policies: list[Policy], frequencies: dict[str, float
     kinds = examples.agg(F.count(F.when(F.col("bad"), 1)).alias("bad"), F.count(F.when(~F.col("bad"), 1)).alias("good"),
                          F.sum(F.when(F.col("bad"), F.size("words"))).alias("bad_words"),
                          F.sum(F.when(~F.col("bad"), F.size("words"))).alias("good_words")).first()
-    n = F.count(F.when(F.col("bad"), 1)), F.count(F.when(~F.col("bad"), 1))
+    counts = (examples.select("bad", F.explode("words").alias("word")).groupBy("word")
+              .agg(F.count(F.when(F.col("bad"), 1)).alias("bad"), F.count(F.when(~F.col("bad"), 1)).alias("good"))
+              .checkpoint())
     # One more of every word in both kinds keeps unseen combinations possible.
-    weight = F.log((n[0] + 1) / ((kinds.bad_words or 0) + 1.0)) - F.log((n[1] + 1) / ((kinds.good_words or 0) + 1.0))
-    weights = (examples.select("bad", F.explode("words").alias("word")).groupBy("word")
-               .agg(weight.alias("weight")))
+    different = counts.count() + 1.0
+    weights = counts.select("word", (F.log((F.col("bad") + 1) / ((kinds.bad_words or 0) + different))
+                                     - F.log((F.col("good") + 1) / ((kinds.good_words or 0) + different))).alias("weight"))
     prior = math.log((kinds.bad + 1) / (kinds.good + 1))
     scores = (urls.select("url", F.explode("words").alias("word")).join(weights, "word")
               .groupBy(F.col("url").alias("of_url")).agg(F.sum("weight").alias("odds")))
