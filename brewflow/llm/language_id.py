@@ -21,6 +21,9 @@ from pyspark.sql.types import BinaryType
 from brewflow.llm.word_hashes import BASE, text_blocks
 
 LONGEST = 4
+#: Examples of one language at most.  Spark ranks up to 1,000 rows of a group
+#: before the shuffle, so that only these leave their tasks.
+PER_LANGUAGE = 500
 BUCKETS = 1 << 13
 UNKNOWN = "und"
 
@@ -66,7 +69,8 @@ def packed_presence(text: pa.Array) -> pa.Array:
 
 def learn(labelled: DataFrame, sample: int = 2000, landmarks: int = 300,
           ridge: float = 0.1) -> LanguageModel:
-    """Fit on at most ``sample`` rows of (text, lang), as even over languages as can be.
+    """Fit on at most ``sample`` rows of (text, lang), as even over languages as can
+    be, and at most ``PER_LANGUAGE`` of each.
 
     Rows without text or language teach nothing.  Only the sample's presence
     bits (1 KB a text) reach the driver.
@@ -75,7 +79,7 @@ def learn(labelled: DataFrame, sample: int = 2000, landmarks: int = 300,
     usable = labelled.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
     chosen = (usable.withColumn("order", order).withColumn("nth", nth)
-              .filter(F.col("nth") <= sample).orderBy("nth", "order", "lang").limit(sample))
+              .filter(F.col("nth") <= PER_LANGUAGE).orderBy("nth", "order", "lang").limit(sample))
     rows = chosen.select("lang", packed_presence("text").alias("bits")).collect()
     languages = sorted({r.lang for r in rows})
     if not languages:
