@@ -26,8 +26,14 @@ def message_text(col: Column) -> Column:
 
 
 def parse_message(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; NULL when the text is not JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; NULL when the text is not one JSON value.
+
+    The parser ignores what follows the first value, so the text is read as the
+    first of two list items: with anything after it, the second isn't a lone 0.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    alone = (F.try_variant_get(items, "$[1]", "int") == 0) & F.variant_get(items, "$[2]", "variant").isNull()
+    return F.when(alone, F.variant_get(items, "$[0]", "variant"))
 
 
 def json_kind(variant: Column, name: str) -> Column:
@@ -102,6 +108,6 @@ def wire_columns(fields) -> list[Column]:
     for f in fields:
         c = F.col(f.name)
         if f.kind == NUMBER_TEXT:
-            c = F.expr(f"try_cast(`{f.name}` AS BIGINT)")
+            c = F.try_parse_json(c)
         cols.append(c.alias(f.name))
     return cols

@@ -88,10 +88,10 @@ def strict_decode(records: DataFrame, fields, payload: str = "value", keep=()) -
     keep = list(keep)
     msg = _with_message(records, payload, keep)
     reason = bad_reason(F.col(_TEXT), F.col(_MSG), fields)
-    guarded = msg.withColumn(
-        _MSG, F.when(reason.isNotNull(),
-                     F.raise_error(F.concat(F.lit("bad order message: "), reason)))
-        .otherwise(F.col(_MSG)))
+    # A filter, so that the check stays even if no decoded column is used.
+    guarded = msg.filter(F.when(
+        reason.isNotNull(), F.raise_error(F.concat(F.lit("bad order message: "), reason)).cast("boolean"))
+        .otherwise(True))
     return guarded.select(*keep, *decoded_fields(F.col(_MSG), fields))
 
 

@@ -1,6 +1,7 @@
 """The offset log of stopped streaming queries: progress, lag and resume points.
 
-Each log row is one planned micro-batch of one query instance.  Its offsets
+Positions have one row per instance, topic and partition, whatever the number
+of records, so joins broadcast them.  Each log row is one planned micro-batch of one query instance.  Its offsets
 JSON names, per topic and partition, the next offset the batch would read.
 Repeated rows are copies, so every figure is computed with duplicate-proof
 aggregates (max, distinct counts) instead of row counts.
@@ -13,18 +14,6 @@ from pyspark.sql import functions as F
 
 OFFSETS_TYPE = "map<string, map<string, bigint>>"
 
-# Resume positions and end offsets have one row per (instance,) topic and
-# partition; beyond this many rows they are joined without a broadcast.
-BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``small`` if it has at most ``max_rows`` rows, else leave it
-    to the planner.  The count runs over the small side only."""
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(small)
-    return small
-
 
 def instance_progress(log: DataFrame) -> DataFrame:
     """One row per query instance: last planned and committed batch, whether
@@ -77,7 +66,7 @@ def consumer_lag(log: DataFrame, records: DataFrame) -> DataFrame:
     """
     pos = committed_positions(log)
     ends = topic_end_offsets(records)
-    joined = pos.join(bounded_broadcast(ends), ["topic", "partition"], "left")
+    joined = pos.join(F.broadcast(ends), ["topic", "partition"], "left")
     end = F.coalesce(F.col("end_offset"), F.lit(0).cast("bigint"))
     return joined.select(
         "query_id", "query_name", "partition", "committed_offset",
@@ -93,7 +82,7 @@ def records_to_resume(log: DataFrame, records: DataFrame, query_name: str) -> Da
     check it is broadcast and the big side is filtered in place; a shuffle on
     the few partition ids would put each partition's records in one task.
     """
-    pos = bounded_broadcast(committed_positions(log, query_name))
+    pos = F.broadcast(committed_positions(log, query_name))
     joined = records.join(
         pos,
         (records["topic"] == pos["topic"]) & (records["partition"] == pos["partition"])

@@ -10,27 +10,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brewflow.session import shared_dir
+
 KEY = ["stream_name", "shard_id"]
 
 
-def shard_generations(shard_map: DataFrame, max_depth: int = 64) -> DataFrame:
+def shard_generations(shard_map: DataFrame) -> DataFrame:
     """One row per shard with ``generation``, by repeated parent joins.
 
     The map holds one row per shard ever opened, a small table that does not
-    grow with the data; each round resolves one more generation.
+    grow with the data; each round resolves one more generation.  A parent
+    that the map doesn't list has expired and counts as none.  Shards that are
+    their own ancestors are an error.
     """
+    shared_dir(shard_map.sparkSession)
     shards = shard_map.select(*KEY, "parent_shard_id", "adjacent_parent_shard_id",
-                              "ending_sequence_number").dropDuplicates(KEY)
+                              "ending_sequence_number").dropDuplicates(KEY).checkpoint()
     links = (shards.select(*KEY, F.explode(F.array("parent_shard_id", "adjacent_parent_shard_id"))
                            .alias("parent"))
-             .filter(F.col("parent").isNotNull()))
-    known = (shards.filter(F.col("parent_shard_id").isNull()
-                           & F.col("adjacent_parent_shard_id").isNull())
-             .select(*KEY, F.lit(0).alias("generation")))
-    total = shards.count()
-    for _ in range(max_depth):
-        if known.count() >= total:
-            break
+             .join(shards.select("stream_name", F.col("shard_id").alias("parent")),
+                   ["stream_name", "parent"], "left_semi").checkpoint())
+    known = (shards.join(links, KEY, "left_anti")
+             .select(*KEY, F.lit(0).alias("generation")).checkpoint())
+    total, done = shards.count(), known.count()
+    while done < total:
         parent_gen = known.select("stream_name", F.col("shard_id").alias("parent"),
                                   F.col("generation").alias("parent_generation"))
         resolved = (links.join(parent_gen, ["stream_name", "parent"], "left")
@@ -39,7 +42,10 @@ def shard_generations(shard_map: DataFrame, max_depth: int = 64) -> DataFrame:
                          F.max("parent_generation").alias("g"))
                     .filter(F.col("n") == F.col("k"))
                     .select(*KEY, (F.col("g") + 1).alias("generation")))
-        known = known.unionByName(resolved.join(known.select(*KEY), KEY, "left_anti")).cache()
+        known = known.unionByName(resolved.join(known.select(*KEY), KEY, "left_anti")).checkpoint()
+        before, done = done, known.count()
+        if done == before:
+            raise ValueError("the shard map lists shards that are their own ancestors")
     return shards.join(known, KEY, "left").select(
         *KEY, "parent_shard_id", "adjacent_parent_shard_id",
         F.col("generation").cast("int").alias("generation"),

@@ -73,7 +73,9 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Read and write zoneless times as UTC wall time."""
+    """Read and write zoneless times as UTC wall time, and of a JSON field that
+    is sent twice, take the last value."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != UTC:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 

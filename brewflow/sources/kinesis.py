@@ -167,7 +167,7 @@ class AwsClient:
         """The newest sequence number per shard, read forward to the tip."""
         latest = {}
         for s in shards:
-            rng = ShardRange(s["shard_id"], after.get(s["shard_id"]), str(10 ** 60), 0)
+            rng = ShardRange(s["shard_id"], after.get(s["shard_id"]), "9" * 128, 0)
             last = after.get(s["shard_id"])
             for row in self.read(rng):
                 last = row[2]

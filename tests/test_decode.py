@@ -115,3 +115,24 @@ def test_unpriced_round_trip_keeps_zeros(spark):
     assert list(obj) == [f.name for f in UNPRICED_FIELDS]
     assert obj["zipcode"] == "00001" and obj["num_ordered"] == 2 and obj["ip"] is None
     assert obj["event_time"] == "2024-01-02 09:00:10"
+
+
+def test_only_one_whole_object_is_an_order(spark):
+    good = json.dumps(PRICED)
+    rows = _decode_priced(spark, [good, good + " trailing", good + good, good + "],[5", good[:-1] + ', "product": "latte"}', " " + good + "\n"])
+    assert [rows[i]["product"] for i in range(6)] == ["pour", None, None, None, "latte", "pour"]
+    bad = spark.createDataFrame([(0, good), (1, good + " trailing"), (2, good + good)], "i int, value string")
+    assert {r["i"]: r["reason"] for r in dec.quarantine(bad, PRICED_FIELDS, "value", ["i"]).collect()} == {
+        1: "malformed", 2: "malformed"}
+
+
+def test_strict_decoding_fails_even_if_only_counted(spark):
+    bad = spark.createDataFrame([("{",)], "value string")
+    with pytest.raises(Exception, match="bad order message"):
+        dec.strict_decode(bad, PRICED_FIELDS).count()
+
+
+def test_fractional_date_parts_survive_encoding(spark):
+    message = spark.createDataFrame([(json.dumps({**PRICED, "r_year": 2024.5}),)], "value string")
+    sent = dec.decode_priced(message, "value").select(encode_json(wire_columns(PRICED_FIELDS)).alias("j")).first().j
+    assert json.loads(sent)["r_year"] == 2024.5 and json.loads(sent)["r_month"] == 12

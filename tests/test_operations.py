@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from brewflow.operators import offsets as off
 from brewflow.operators.partitions import due_partitions
 from brewflow.operators.shards import shard_generations
@@ -120,3 +122,13 @@ def test_command_line_backfill_writes_both_datasets(spark, sf0001, tmp_path):
     assert main(["backfill", "--tables", sf0001, "--output", out, "--feed", "kafka"]) == 0
     assert os.path.isdir(os.path.join(out, "archive")) and \
         os.path.isdir(os.path.join(out, "window-stats"))
+
+
+def test_deep_shard_lineage_with_an_expired_parent(spark):
+    rows = [("s", f"shard-{i}", f"shard-{i - 1}", None, None) for i in range(70)]
+    kind = "stream_name string, shard_id string, parent_shard_id string, adjacent_parent_shard_id string, ending_sequence_number string"
+    got = {r.shard_id: r.generation for r in shard_generations(spark.createDataFrame(rows, kind)).collect()}
+    assert got == {f"shard-{i}": i for i in range(70)}
+    loop = spark.createDataFrame([("s", "a", "b", None, None), ("s", "b", "a", None, None)], kind)
+    with pytest.raises(ValueError, match="ancestors"):
+        shard_generations(loop)
