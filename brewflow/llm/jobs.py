@@ -106,14 +106,18 @@ def token_totals(spark: SparkSession, tables: str, ranks_file: str | None = None
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     version = F.lit(os.path.basename(ranks_file)).alias("version")
     docs, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
-    counts = docs.select("doc_id", "source", "lang", version,
-                         token_counts.token_count(F.col("text"), ranks_file).alias("tokens")).checkpoint()
+    # Both counts come from one pass, so that texts never leave their tasks.
+    cleaned = F.translate("text", quality_rules.SYMBOLS, "")
+    changes = cleaned != F.col("text")
+    counts = (docs.select("doc_id", "source", "lang", version, changes.alias("changes"),
+                          token_counts.token_count(F.col("text"), ranks_file).alias("tokens"),
+                          token_counts.token_count(F.when(changes, cleaned), ranks_file).alias("cleaned"))
+              .checkpoint())
     toxic = labels.filter("toxic = 1").select("doc_id").distinct()
     poor = labels.filter("quality = 0 AND NOT toxic <=> 1").select("doc_id").distinct()
-    cleaned = docs.join(poor, "doc_id").select("doc_id", token_counts.token_count(
-        F.translate("text", quality_rules.SYMBOLS, ""), ranks_file).alias("new_tokens"))
-    changed = (counts.join(cleaned, "doc_id")
-               .select("source", "lang", "version", F.col("tokens").alias("old_tokens"), F.col("new_tokens").alias("tokens")))
+    changed = (counts.filter("changes").join(poor, "doc_id")
+               .select("source", "lang", "version", F.col("tokens").alias("old_tokens"),
+                       F.col("cleaned").alias("tokens")))
     totals = token_counts.TokenTotals(spark, scratch_path(spark, "token-totals"))
     totals.commit("load", token_counts.inserted(counts))
     totals.commit("delete toxic", token_counts.deleted(counts.join(toxic, "doc_id")))
