@@ -11,7 +11,6 @@ process exits with status 1 when a required argument is missing.
 from __future__ import annotations
 
 import argparse
-import datetime as dt
 import sys
 
 
@@ -67,17 +66,12 @@ def main(argv=None) -> int:
         messages = read_kafka(spark, args.topic, args.broker)
         feed = Feed(PRICED, "value")
     else:
-        from brewflow.schemas import KINESIS_RECORD_SCHEMA
-        from brewflow.sources.kinesis import private_format
-        # LATEST is resolved once, so both queries start from the same records.
-        start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        from brewflow.sources.kinesis import read_kinesis, settled_now
+        # The start is taken once, so that every query reads the same records.
+        start = settled_now()
 
         def messages(role):
-            return (spark.readStream.format(private_format(spark, role))
-                    .schema(KINESIS_RECORD_SCHEMA)
-                    .option("client", "aws").option("streamName", args.streamName)
-                    .option("region", args.region).option("startTimestamp", start.isoformat())
-                    .load())
+            return read_kinesis(spark, args.streamName, start, args.region)
         feed = Feed(UNPRICED if args.unpriced else PRICED, "data")
     spread = spark.sparkContext.defaultParallelism if args.job == "kinesis" else None
     pipeline = start_pipeline(messages, feed, args.output, args.checkpoint, quarantine=True,

@@ -3,7 +3,8 @@
 A backfill rebuilds both outputs of a streaming job from every recorded
 record in one batch: no watermark, so the newest window is included and no
 row is dropped as late.  It writes the same layout and types as the
-streaming job, so the two can share a dataset root.
+streaming job, into a new folder: readers of a streaming job's folder see only
+the files in that job's log, and a second backfill would repeat every order.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from brewflow.plans.stats import (KINESIS_PRICED_WINDOW_STATS_SQL, WINDOW_STATS_
 from brewflow.schemas import ENRICHED_COLUMNS, PRICED_COLUMNS, PRICED_STREAM, UNPRICED_STREAM
 from brewflow.session import scratch_path, use_utc
 from brewflow.sinks import datasets as ds
+from brewflow.sinks.markers import dataset_exists
 from brewflow.sources.tables import stream_messages, topic_messages
 
 
@@ -92,15 +94,24 @@ def archive_partition_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _backfill(spark, records, payload, feed, output_root, name) -> DataFrame:
     use_utc(spark)
     root = _root(spark, output_root, name)
-    # The records are read twice, once per output, as the two streaming
-    # queries do; each branch decodes only the fields it needs.
+    for dataset in ("archive", "window-stats"):
+        if dataset_exists(spark, f"{root}/{dataset}"):
+            raise ValueError(f"{root} already holds a dataset; rebuild into a new folder")
+    # Messages are parsed once, for the archive; the statistics read three of its columns.
     if feed == "priced":
-        archive_priced(spark, dec.decode_priced(records, payload), f"{root}/archive")
-        stats, key = priced_stats(records, payload), "product"
+        archived = archive_priced(spark, dec.decode_priced(records, payload), f"{root}/archive")
+        key = "product"
     else:
-        archive_enriched(spark, dec.decode_unpriced(records, payload), f"{root}/archive")
-        stats, key = unpriced_stats(records, payload), "coffee"
-    return write_and_read_stats(spark, stats, key, f"{root}/window-stats")
+        archived = archive_enriched(spark, dec.decode_unpriced(records, payload), f"{root}/archive")
+        key = "coffee"
+    return write_and_read_stats(spark, archive_stats(archived, key), key, f"{root}/window-stats")
+
+
+def archive_stats(archived: DataFrame, key: str) -> DataFrame:
+    """Window statistics of an archive's amounts."""
+    orders = archived.select(F.col("event_time").cast("timestamp").alias("event_time"), key,
+                             "total_amount")
+    return window_stats(orders, key, F.col("total_amount"))
 
 
 def kafka_priced_backfill(spark: SparkSession, tables_dir: str,
@@ -133,10 +144,7 @@ def rebuild_stats_from_archive(spark: SparkSession, archive_root: str,
     aggregated again; the result is written by coffee and read back.
     """
     use_utc(spark)
-    archived = ds.read_enriched_archive(spark, archive_root)
-    orders = archived.select(F.col("event_time").cast("timestamp").alias("event_time"),
-                             "coffee", "total_amount")
-    stats = window_stats(orders, "coffee", F.col("total_amount"))
+    stats = archive_stats(ds.read_enriched_archive(spark, archive_root), "coffee")
     root = _root(spark, output_root, "rebuilt-window-stats")
     return write_and_read_stats(spark, stats, "coffee", root)
 

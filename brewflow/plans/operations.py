@@ -5,15 +5,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brewflow.operators import offsets as off
-from brewflow.operators.partitions import due_partitions
-from brewflow.operators.shards import shard_read_order
-from brewflow.schemas import KAFKA_RECORD_SCHEMA, PRICED_STREAM
-from brewflow.session import use_utc
-from brewflow.sources.kinesis import read_recorded_stream
+from brewflow.operators.arrival import sequence_order
+from brewflow.operators.partitions import MARKER, due_partitions
+from brewflow.operators.shards import shard_generations, shard_read_order
+from brewflow.schemas import KAFKA_RECORD_SCHEMA, KINESIS_RECORD_SCHEMA, PRICED_STREAM
+from brewflow.session import scratch_path, use_utc
+from brewflow.sinks.markers import write_markers
 from brewflow.sources.tables import (OFFSET_LOG_TABLE, SHARD_MAP_TABLE, SHARDS_TABLE,
-                                     SINK_FILES_TABLE, read_table, topic_records)
+                                     SINK_FILES_TABLE, read_table, stream_records, topic_records)
 
 # The commit time used when none is given: the end of the recorded span.
 DEFAULT_NOW = dt.datetime(2024, 3, 10, 0, 0, 0)
@@ -28,12 +30,19 @@ def kafka_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kinesis_source(spark: SparkSession, tables_dir: str, stream: str = PRICED_STREAM,
                    start: dt.datetime = DEFAULT_T0) -> DataFrame:
-    """A Kinesis stream read from a LATEST position taken at ``start``.
+    """A Kinesis stream's records since ``start``, shard by shard.
 
-    Reads through the Kinesis data source on executors, one input partition
-    per shard, parents before children.
+    Parents come before their children, and a shard's records in their order.
+    The sort splits by record, so one shard may hold the whole stream.
     """
-    return read_recorded_stream(spark, tables_dir, stream, start)
+    use_utc(spark)
+    generations = shard_generations(read_table(spark, tables_dir, SHARD_MAP_TABLE))
+    records = stream_records(spark, tables_dir, stream).filter(
+        F.col("arrival_time") >= F.lit(start).cast("timestamp_ntz"))
+    return (records.join(F.broadcast(generations.select("stream_name", "shard_id", "generation")),
+                         ["stream_name", "shard_id"], "left")
+            .orderBy("generation", "shard_id", sequence_order(F.col("sequence_number")))
+            .select(*KINESIS_RECORD_SCHEMA.fieldNames()))
 
 
 def checkpoint_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,14 +70,19 @@ def kinesis_shard_order(spark: SparkSession, tables_dir: str) -> DataFrame:
                             read_table(spark, tables_dir, SHARDS_TABLE))
 
 
-def commit_partitions(spark: SparkSession, tables_dir: str,
-                      now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Output partitions due for a ``_SUCCESS`` marker at ``now``.
+def commit_partitions(spark: SparkSession, tables_dir: str, now: dt.datetime = DEFAULT_NOW,
+                      output_root: str | None = None) -> DataFrame:
+    """Mark the output partitions that are due at ``now`` with ``_SUCCESS`` files.
 
-    Pass the result to ``brewflow.sinks.markers.write_markers`` to create
-    them; the listing here is a recorded one, so nothing is written.
+    The listing is a recorded one, whose datasets may be elsewhere by now: the
+    markers are written below ``output_root``, as ``dataset/partition/_SUCCESS``.
+    Returns the partitions that were due, with the marker's place in the listing.
     """
-    return due_partitions(read_table(spark, tables_dir, SINK_FILES_TABLE), now)
+    due = due_partitions(read_table(spark, tables_dir, SINK_FILES_TABLE), now)
+    root = (output_root or scratch_path(spark, "markers")).rstrip("/")
+    write_markers(spark, due.withColumn(
+        "marker_path", F.concat_ws("/", F.lit(root), "dataset", "partition", F.lit(MARKER))))
+    return due
 
 
 # Reference statements in DuckDB SQL over the recorded tables.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewflow.functions.codec import (encode_json, field_value, is_json_number, is_object,
-                                      json_kind, wire_columns)
+                                      json_kind, message_text, parse_message, wire_columns)
 from brewflow.functions.dates import date_parts
 from brewflow.functions.pricing import line_total
 from brewflow.operators import decode as dec
@@ -16,8 +16,10 @@ from brewflow.plans import sqlparts
 from brewflow.schemas import (PRICED_COLUMNS, PRICED_FIELDS, PRICED_STREAM, UNPRICED_COLUMNS,
                               UNPRICED_FIELDS,
                               UNPRICED_STREAM)
-from brewflow.sinks.publish import kafka_records, kinesis_records
-from brewflow.session import use_utc
+from brewflow.session import scratch_path, use_utc
+from brewflow.sinks.datasets import write_quarantine
+from brewflow.sinks.publish import kafka_records, kinesis_records, write_kafka
+from brewflow.sources.kinesis import write_kinesis
 from brewflow.sources.tables import stream_messages, topic_messages
 
 
@@ -43,11 +45,20 @@ def decode_unpriced_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unpriced_orders(spark, tables_dir)
 
 
-def quarantine_priced_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Topic records that cannot become an order, with the reason."""
+def _set_aside(bad: DataFrame, output_root: str | None) -> DataFrame:
+    """Write bad messages to ``quarantine`` beside the archive; returns them as written."""
+    spark = bad.sparkSession
+    path = f"{(output_root or scratch_path(spark, 'bad-orders')).rstrip('/')}/quarantine"
+    write_quarantine(bad, path)
+    return spark.read.schema(bad.schema).parquet(path)
+
+
+def quarantine_priced_messages(spark: SparkSession, tables_dir: str,
+                               output_root: str | None = None) -> DataFrame:
+    """Set topic records that cannot become an order aside, with the reason."""
     use_utc(spark)
-    return dec.quarantine(topic_messages(spark, tables_dir), PRICED_FIELDS, "value",
-                          ["partition", "offset"])
+    return _set_aside(dec.quarantine(topic_messages(spark, tables_dir), PRICED_FIELDS, "value",
+                                     ["partition", "offset"]), output_root)
 
 
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,11 +71,13 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count("*").alias("messages")))
 
 
-def quarantine_unpriced_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unpriced stream records that cannot become an order, with the reason."""
+def quarantine_unpriced_records(spark: SparkSession, tables_dir: str,
+                                output_root: str | None = None) -> DataFrame:
+    """Set unpriced stream records that cannot become an order aside, with the reason."""
     use_utc(spark)
-    return dec.quarantine(stream_messages(spark, tables_dir, UNPRICED_STREAM), UNPRICED_FIELDS,
-                          "data", ["shard_id", "sequence_number"])
+    return _set_aside(dec.quarantine(stream_messages(spark, tables_dir, UNPRICED_STREAM),
+                                     UNPRICED_FIELDS, "data", ["shard_id", "sequence_number"]),
+                      output_root)
 
 
 def strict_decode_priced(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,8 +154,8 @@ def verify_supplied_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     records = topic_messages(spark, tables_dir)
     msg = (records.select("partition", "offset",
-                          F.make_valid_utf8(F.col("value").cast("string")).alias("_t"))
-           .select("partition", "offset", "_t", F.try_parse_json("_t").alias("_m")))
+                          message_text(F.col("value")).alias("_t"))
+           .select("partition", "offset", "_t", parse_message(F.col("_t")).alias("_m")))
     fields = {f.name: f for f in PRICED_FIELDS}
     kind = json_kind(F.col("_m"), "total_amount")
     supplied = (F.when(is_json_number(kind), F.try_variant_get("_m", "$.total_amount", "double"))
@@ -175,29 +188,41 @@ def window_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
         "myuuid", "event_time", "window_start", "window_end")
 
 
-def publish_orders_kafka(spark: SparkSession, tables_dir: str,
-                         topic: str = "coffee-orders") -> DataFrame:
-    """Kafka records (key, value, topic) re-publishing the Kinesis priced
-    stream's orders, keyed by order id."""
+def publish_orders_kafka(spark: SparkSession, tables_dir: str, topic: str = "coffee-orders",
+                         bootstrap_servers: str | None = None) -> DataFrame:
+    """Re-publish the Kinesis priced stream's orders to a Kafka topic, keyed by order id.
+
+    Returns the records (key, value, topic).  Without ``bootstrap_servers``
+    they are not sent.
+    """
     use_utc(spark)
     orders = dec.decode_priced(stream_messages(spark, tables_dir, PRICED_STREAM), "data")
-    return kafka_records(orders, topic)
+    records = kafka_records(orders, topic)
+    if bootstrap_servers:
+        write_kafka(records, bootstrap_servers, topic)
+    return records
 
 
-def publish_orders_kinesis(spark: SparkSession, tables_dir: str,
-                           stream: str = PRICED_STREAM) -> DataFrame:
-    """Kinesis records re-publishing the topic's priced orders, partitioned
-    by order id."""
-    orders = priced_orders(spark, tables_dir)
-    return kinesis_records(orders, stream, "uuid", wire_columns(PRICED_FIELDS))
+def _publish_kinesis(orders, stream, id_col, fields, region) -> DataFrame:
+    records = kinesis_records(orders, stream, id_col, wire_columns(fields))
+    if region:
+        write_kinesis(records, region)
+    return records
 
 
-def publish_unpriced_kinesis(spark: SparkSession, tables_dir: str,
-                             stream: str = UNPRICED_STREAM) -> DataFrame:
-    """Kinesis records re-publishing decoded unpriced orders by order id."""
-    orders = unpriced_orders(spark, tables_dir)
-    return kinesis_records(orders, stream, "myuuid", wire_columns(UNPRICED_FIELDS))
+def publish_orders_kinesis(spark: SparkSession, tables_dir: str, stream: str = PRICED_STREAM,
+                           region: str | None = None) -> DataFrame:
+    """Re-publish the topic's priced orders to a Kinesis stream, partitioned by
+    order id.  Returns the records; without ``region`` they are not sent."""
+    return _publish_kinesis(priced_orders(spark, tables_dir), stream, "uuid", PRICED_FIELDS, region)
+
 
+def publish_unpriced_kinesis(spark: SparkSession, tables_dir: str, stream: str = UNPRICED_STREAM,
+                             region: str | None = None) -> DataFrame:
+    """Re-publish decoded unpriced orders by order id.  Returns the records;
+    without ``region`` they are not sent."""
+    return _publish_kinesis(unpriced_orders(spark, tables_dir), stream, "myuuid", UNPRICED_FIELDS,
+                            region)
 
 
 # Reference statements in DuckDB SQL over the recorded tables.

@@ -57,8 +57,9 @@ def source_options(topic: str, bootstrap_servers: str, starting_offsets: str = "
     if needs_iam(bootstrap_servers, iam):
         opts.update(IAM_OPTIONS)
     for k, v in (extra or {}).items():
-        # Consumer properties are passed through with Spark's 'kafka.' prefix.
-        opts[k if k.startswith("kafka.") else f"kafka.{k}"] = v
+        # Consumer properties have dots in their names and take the prefix 'kafka.';
+        # options of the source itself, such as minPartitions, have none.
+        opts[f"kafka.{k}" if "." in k and not k.startswith("kafka.") else k] = v
     return opts
 
 

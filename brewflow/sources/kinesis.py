@@ -1,340 +1,175 @@
-"""A Kinesis data source (format ``kinesis``) for batch and streaming reads
-and for publishing, built on Spark's Python Data Source API.
+"""A Kinesis data source (format ``kinesis``) for streaming reads and for publishing.
 
 Reading
-    One input partition per shard, read on the executors.  The streaming
-    offset is the last sequence number consumed per shard, so a restarted
-    query resumes every shard exactly where its checkpoint left it.  A shard
-    created by a split or merge is only advanced once its parents have been
-    read to their end within the same or an earlier batch, so records are
-    never read ahead of their parents.  ``LATEST`` is resolved once by the
-    caller as a start time and passed to every query of a job, so both
-    queries of a pipeline see the same records.
-
-Clients
-    ``recorded`` replays a Parquet recording of the streams (the
-    ``coffee_shards`` layout) and the shard lineage (``shard_map``); the
-    latest positions and lineage are computed by Spark beforehand and passed
-    as options, so the planner never scans the recording.  ``aws`` talks to
-    the Kinesis API through ``boto3`` when it is installed.
+    A micro-batch is a span of arrival times, from where the last one ended to
+    a few seconds ago.  Each batch lists the shards anew and reads every shard
+    in a task of its own, so a shard that a split or merge opens is read from
+    its first record, and one that closes is read to its end.  Its children
+    take records only after that, so no batch holds a child's records before
+    those of its parents.  No record passes through the planner, and a task
+    holds one page of records at a time.  The checkpoint stores where the last
+    span ended; a restarted query goes on there, in the shards of that time
+    and in those born since.
+
+    Kinesis does not promise that arrival times grow within a shard.  A task
+    therefore reads ``SETTLE`` more on both sides of its span and keeps the
+    records that belong to it: each record is in one span only.
 
 Writing
-    Rows of ``stream_name``, ``partition_key`` and ``data`` are put in
-    batches of up to 500 records per task (at-least-once: a retried task
-    puts its batch again).
+    Rows of ``stream_name``, ``partition_key`` and ``data`` are put in batches
+    (at least once: a retried task puts its batches again).
+
+The API client is ``boto3``, which has to be installed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import itertools
-import json
+import time
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceStreamReader,
-                                    DataSourceStreamWriter, DataSourceWriter, InputPartition,
-                                    WriterCommitMessage)
+from pyspark.sql.datasource import (DataSource, DataSourceStreamReader, DataSourceStreamWriter,
+                                    DataSourceWriter, InputPartition, WriterCommitMessage)
 
 from brewflow.schemas import KINESIS_RECORD_SCHEMA
 from brewflow.session import ship_package
-from brewflow.sources.tables import SHARD_MAP_TABLE, SHARDS_TABLE, read_table, table_path
 
 FORMAT = "kinesis"
-SEQ_WIDTH = 128
-PUT_BATCH = 500
-_COLUMNS = KINESIS_RECORD_SCHEMA.fieldNames()
-
-
-def seq_key(seq: str | None) -> int:
-    """Sequence numbers compare as numbers."""
-    return -1 if seq is None else int(seq)
-
-
-class ShardRange(InputPartition):
-    """Records of one shard after ``after`` (exclusive) up to ``upto``."""
-
-    def __init__(self, shard_id: str, after: str | None, upto: str, generation: int):
-        self.shard_id, self.after, self.upto, self.generation = shard_id, after, upto, generation
+#: How long after its arrival time a record may become readable, or out of order.
+SETTLE = dt.timedelta(seconds=10)
+#: What one put request may hold; the service takes 500 records and 5 MB.
+PUT_RECORDS = 500
+PUT_BYTES = 4_000_000
+PUT_ATTEMPTS = 10
 
 
-# ----------------------------------------------------------------- clients
+def connect(options):
+    """The Kinesis API; a throttled call waits and tries again."""
+    import boto3
+    from botocore.config import Config
 
-class RecordedClient:
-    """Reads and writes a Parquet recording of Kinesis streams."""
-
-    def __init__(self, options):
-        self.records_path = options.get("recordsPath")
-        self.stream = options["streamName"]
-        self.start = options.get("startTimestamp")
-        self.until = options.get("untilTimestamp")
-
-    def read(self, rng: ShardRange):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-        import pyarrow.dataset as pads
-
-        cond = (pads.field("stream_name") == self.stream) & (pads.field("shard_id") == rng.shard_id)
-        if self.start:
-            cond = cond & (pads.field("arrival_time") >= pa.scalar(
-                dt.datetime.fromisoformat(self.start), pa.timestamp("us")))
-        table = pads.dataset(self.records_path, format="parquet").to_table(
-            columns=_COLUMNS, filter=cond)
-        if table.num_rows == 0:
-            return
-        padded = pc.utf8_lpad(table["sequence_number"], SEQ_WIDTH, "0")
-        keep = pc.less_equal(padded, rng.upto.rjust(SEQ_WIDTH, "0"))
-        if rng.after is not None:
-            keep = pc.and_(keep, pc.greater(padded, rng.after.rjust(SEQ_WIDTH, "0")))
-        table = table.filter(keep)
-        order = pc.sort_indices(pc.utf8_lpad(table["sequence_number"], SEQ_WIDTH, "0"))
-        yield from table.take(order).to_batches()
-
-    def put_records(self, records: list[dict], folder: str, shards: list[dict]) -> None:
-        """Append a batch of records to the recording as one Parquet file."""
-        import os
-        import uuid
-
-        import pyarrow as pa
-        import pyarrow.parquet as pq
-
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = {c: [] for c in _COLUMNS}
-        base = int(now.timestamp() * 1_000_000)
-        for i, r in enumerate(records):
-            shard = shard_for_key(r["partition_key"], shards)
-            rows["stream_name"].append(r["stream_name"])
-            rows["shard_id"].append(shard)
-            rows["sequence_number"].append(f"{base}{i:06d}")
-            rows["partition_key"].append(r["partition_key"])
-            rows["data"].append(r["data"])
-            rows["arrival_time"].append(now)
-        os.makedirs(folder, exist_ok=True)
-        pq.write_table(pa.table(rows), os.path.join(folder, f"put-{uuid.uuid4().hex}.parquet"))
-
-
-class AwsClient:
-    """The Kinesis API through boto3 (not bundled; install it to use)."""
-
-    def __init__(self, options):
-        import boto3
-
-        self.stream = options["streamName"]
-        self.api = boto3.client("kinesis", region_name=options.get("region", "us-east-1"))
-        self.start = options.get("startTimestamp")
-
-    def read(self, rng: ShardRange):
-        if rng.after is not None:
-            it = self.api.get_shard_iterator(StreamName=self.stream, ShardId=rng.shard_id,
-                                             ShardIteratorType="AFTER_SEQUENCE_NUMBER",
-                                             StartingSequenceNumber=rng.after)
-        else:
-            it = self.api.get_shard_iterator(StreamName=self.stream, ShardId=rng.shard_id,
-                                             ShardIteratorType="AT_TIMESTAMP",
-                                             Timestamp=dt.datetime.fromisoformat(self.start))
-        iterator, upto = it["ShardIterator"], int(rng.upto)
-        while iterator:
-            out = self.api.get_records(ShardIterator=iterator, Limit=10000)
-            for r in out["Records"]:
-                if int(r["SequenceNumber"]) > upto:
-                    return
-                yield (self.stream, rng.shard_id, r["SequenceNumber"], r["PartitionKey"],
-                       r["Data"], r["ApproximateArrivalTimestamp"].replace(tzinfo=None))
-            if not out["Records"] and not out.get("MillisBehindLatest"):
-                return
-            iterator = out.get("NextShardIterator")
-
-    def list_shards(self) -> list[dict]:
-        shards, token = [], None
-        while True:
-            out = (self.api.list_shards(NextToken=token) if token
-                   else self.api.list_shards(StreamName=self.stream))
-            for s in out["Shards"]:
-                shards.append({
-                    "shard_id": s["ShardId"],
-                    "parents": [p for p in (s.get("ParentShardId"),
-                                            s.get("AdjacentParentShardId")) if p],
-                    "starting_hash_key": s["HashKeyRange"]["StartingHashKey"],
-                    "ending_hash_key": s["HashKeyRange"]["EndingHashKey"],
-                    "ending_sequence_number": s["SequenceNumberRange"].get(
-                        "EndingSequenceNumber")})
-            token = out.get("NextToken")
-            if not token:
-                return shards
-
-    def latest_positions(self, shards: list[dict], after: dict) -> dict:
-        """The newest sequence number per shard, read forward to the tip."""
-        latest = {}
-        for s in shards:
-            rng = ShardRange(s["shard_id"], after.get(s["shard_id"]), "9" * 128, 0)
-            last = after.get(s["shard_id"])
-            for row in self.read(rng):
-                last = row[2]
-            if last is not None:
-                latest[s["shard_id"]] = last
-        return latest
-
-    def put_records(self, records: list[dict], folder: str, shards: list[dict]) -> None:
-        entries = [{"Data": r["data"], "PartitionKey": r["partition_key"]} for r in records]
-        while entries:
-            out = self.api.put_records(StreamName=records[0]["stream_name"], Records=entries)
-            failed = [e for e, res in zip(entries, out["Records"]) if "ErrorCode" in res]
-            entries = failed
-
-
-def make_client(options):
-    if options.get("client", "recorded") == "aws":
-        return AwsClient(options)
-    return RecordedClient(options)
-
-
-def shard_for_key(partition_key: str, shards: list[dict]) -> str:
-    """The open shard whose hash-key range holds MD5(partition key)."""
-    h = int(hashlib.md5(partition_key.encode("utf-8")).hexdigest(), 16)
-    for s in shards:
-        if s.get("ending_sequence_number") is None and \
-                int(s["starting_hash_key"]) <= h <= int(s["ending_hash_key"]):
-            return s["shard_id"]
-    return shards[0]["shard_id"] if shards else "shardId-000000000000"
+    return boto3.client("kinesis", region_name=options.get("region", "us-east-1"),
+                        config=Config(retries={"mode": "adaptive", "max_attempts": 20}))
 
 
 # ----------------------------------------------------------------- reading
 
-def _lineage(options) -> list[dict]:
-    return json.loads(options.get("shards", "[]"))
-
-
-def _generations(shards: list[dict]) -> dict:
-    by_id = {s["shard_id"]: s for s in shards}
-    gen: dict = {}
+class ShardSpan(InputPartition):
+    """The records of one shard that arrived in [since, until)."""
+
+    def __init__(self, shard_id: str, since: dt.datetime, until: dt.datetime):
+        self.shard_id, self.since, self.until = shard_id, since, until
+
+
+def list_shards(api, stream: str) -> list[str]:
+    """Every shard that still holds records, open or closed."""
+    page = api.list_shards(StreamName=stream)
+    shards = list(page["Shards"])
+    while page.get("NextToken"):
+        page = api.list_shards(NextToken=page["NextToken"])
+        shards += page["Shards"]
+    return [shard["ShardId"] for shard in shards]
+
+
+def read_span(api, stream: str, span: ShardSpan) -> Iterator[tuple]:
+    """The span's records in the shard's order, page by page."""
+    iterator = api.get_shard_iterator(
+        StreamName=stream, ShardId=span.shard_id, ShardIteratorType="AT_TIMESTAMP",
+        Timestamp=span.since - SETTLE)["ShardIterator"]
+    while iterator:
+        page = api.get_records(ShardIterator=iterator, Limit=10_000)
+        for record in page["Records"]:
+            arrived = record["ApproximateArrivalTimestamp"].astimezone(dt.timezone.utc)
+            if arrived >= span.until + SETTLE:
+                return
+            if span.since <= arrived < span.until:
+                yield (stream, span.shard_id, record["SequenceNumber"], record["PartitionKey"],
+                       record["Data"], arrived.replace(tzinfo=None))
+        if page.get("MillisBehindLatest") == 0:
+            return
+        iterator = page.get("NextShardIterator")
 
-    def g(sid, depth=0):
-        if sid in gen:
-            return gen[sid]
-        s = by_id.get(sid)
-        parents = [p for p in (s or {}).get("parents", []) if p in by_id] if s else []
-        gen[sid] = 0 if not parents or depth > len(by_id) else \
-            1 + max(g(p, depth + 1) for p in parents)
-        return gen[sid]
 
-    for sid in by_id:
-        g(sid)
-    return gen
+def settled_now() -> dt.datetime:
+    """The newest time up to which all records can be read."""
+    return dt.datetime.now(dt.timezone.utc) - SETTLE
 
 
 class KinesisStreamReader(DataSourceStreamReader):
     def __init__(self, options):
         self.options = options
-        self.live = options.get("latestPositions") is None
-        self.shards = _lineage(options) if options.get("shards") else \
-            make_client(options).list_shards()
-        self.gen = _generations(self.shards)
-        self.latest = json.loads(options.get("latestPositions", "{}"))
-        self.position: dict = {}
+        self.stream = options["streamName"]
 
     def initialOffset(self) -> dict:
-        return {"shards": {s["shard_id"]: None for s in self.shards}}
+        # A later start than this would let the first batch end before it begins.
+        start, latest = self.options.get("startTimestamp"), settled_now()
+        if start:
+            latest = min(latest, dt.datetime.fromisoformat(start).replace(tzinfo=dt.timezone.utc))
+        return {"arrived_before": latest.isoformat()}
 
     def latestOffset(self) -> dict:
-        if self.live:
-            self.latest = make_client(self.options).latest_positions(self.shards, self.position)
-        return {"shards": advance(self.shards, self.gen, self.latest, self.position)}
-
-    def partitions(self, start: dict, end: dict):
-        self.position = dict(end.get("shards", {}))
-        return plan_ranges(self.gen, start.get("shards", {}), end.get("shards", {}))
-
-    def read(self, partition: ShardRange):
-        return make_client(self.options).read(partition)
-
-    def commit(self, end: dict) -> None:
-        pass
-
-
-def advance(shards: list[dict], gen: dict, latest: dict, start: dict | None) -> dict:
-    """End positions: each shard to its latest record, but a child only when
-    every parent is closed and read to its last record in the same end
-    position (a closed shard takes no more writes)."""
-    end: dict = {}
-    closed = {s["shard_id"] for s in shards if s.get("ending_sequence_number") is not None}
-    for s in sorted(shards, key=lambda s: gen.get(s["shard_id"], 0)):
-        sid = s["shard_id"]
-        current = (start or {}).get(sid)
-        parents_done = all(
-            p in closed and end.get(p) == latest.get(p) for p in s.get("parents", []) if p in gen)
-        end[sid] = latest.get(sid, current) if parents_done else current
-    return end
-
-
-def plan_ranges(gen: dict, start: dict, end: dict) -> list[ShardRange]:
-    ranges = []
-    for sid, upto in end.items():
-        after = start.get(sid)
-        if upto is None or (after is not None and seq_key(upto) <= seq_key(after)):
-            continue
-        ranges.append(ShardRange(sid, after, upto, gen.get(sid, 0)))
-    ranges.sort(key=lambda r: (r.generation, r.shard_id))
-    return ranges
-
-
-class KinesisBatchReader(DataSourceReader):
-    def __init__(self, options):
-        self.options = options
-        self.shards = _lineage(options)
-        self.gen = _generations(self.shards)
-        self.latest = json.loads(options.get("latestPositions", "{}"))
+        return {"arrived_before": settled_now().isoformat()}
 
-    def partitions(self):
-        end = advance(self.shards, self.gen, self.latest, None)
-        return plan_ranges(self.gen, {}, end) or [ShardRange("", None, "-1", 0)]
+    def partitions(self, start: dict, end: dict) -> list[ShardSpan]:
+        since, until = (dt.datetime.fromisoformat(at["arrived_before"]) for at in (start, end))
+        if until <= since:
+            return []
+        return [ShardSpan(shard, since, until)
+                for shard in list_shards(connect(self.options), self.stream)]
 
-    def read(self, partition: ShardRange):
-        if not partition.shard_id:
-            return iter(())
-        return make_client(self.options).read(partition)
+    def read(self, partition: ShardSpan) -> Iterator[tuple]:
+        return read_span(connect(self.options), self.stream, partition)
 
 
 # ----------------------------------------------------------------- writing
 
-class _Done(WriterCommitMessage):
-    def __init__(self, count: int):
-        self.count = count
+def put(api, stream: str, entries: list[dict]) -> None:
+    """Put entries to a stream; those it refuses are tried again after a growing pause."""
+    for attempt in range(PUT_ATTEMPTS):
+        results = api.put_records(StreamName=stream, Records=entries)["Records"]
+        entries = [entry for entry, result in zip(entries, results) if "ErrorCode" in result]
+        if not entries:
+            return
+        time.sleep(min(0.1 * 2 ** attempt, 10))
+    raise RuntimeError(f"{stream} refused {len(entries)} records {PUT_ATTEMPTS} times")
+
+
+def put_rows(api, rows: Iterator) -> None:
+    """Put rows in batches, each to the stream that its rows name."""
+    waiting: dict[str, list[dict]] = {}
+    sizes: dict[str, int] = {}
+    for row in rows:
+        stream = row["stream_name"]
+        entry = {"Data": bytes(row["data"]), "PartitionKey": row["partition_key"]}
+        size = len(entry["Data"]) + len(entry["PartitionKey"].encode())
+        batch = waiting.setdefault(stream, [])
+        if batch and (len(batch) == PUT_RECORDS or sizes[stream] + size > PUT_BYTES):
+            put(api, stream, batch)
+            batch = waiting[stream] = []
+        sizes[stream] = size + (sizes[stream] if batch else 0)
+        batch.append(entry)
+    for stream, batch in waiting.items():
+        put(api, stream, batch)
 
 
 class KinesisWriter(DataSourceWriter):
     def __init__(self, options):
         self.options = options
 
-    def write(self, iterator):
-        client = make_client(self.options)
-        folder = self.options.get("recordsPath", "")
-        shards = _lineage(self.options)
-        batch, n = [], 0
-        for row in iterator:
-            batch.append({"stream_name": row["stream_name"] or self.options["streamName"],
-                          "partition_key": row["partition_key"], "data": bytes(row["data"])})
-            if len(batch) >= PUT_BATCH:
-                client.put_records(batch, folder, shards)
-                n, batch = n + len(batch), []
-        if batch:
-            client.put_records(batch, folder, shards)
-            n += len(batch)
-        return _Done(n)
+    def write(self, iterator) -> WriterCommitMessage:
+        put_rows(connect(self.options), iterator)
+        return WriterCommitMessage()
 
 
 class KinesisStreamWriter(DataSourceStreamWriter):
     def __init__(self, options):
-        self.batch_writer = KinesisWriter(options)
-
-    def write(self, iterator):
-        return self.batch_writer.write(iterator)
-
-    def commit(self, messages, batchId) -> None:
-        pass
+        self.options = options
 
-    def abort(self, messages, batchId) -> None:
-        pass
+    def write(self, iterator) -> WriterCommitMessage:
+        put_rows(connect(self.options), iterator)
+        return WriterCommitMessage()
 
 
 class KinesisDataSource(DataSource):
@@ -345,9 +180,6 @@ class KinesisDataSource(DataSource):
     def schema(self):
         return KINESIS_RECORD_SCHEMA
 
-    def reader(self, schema):
-        return KinesisBatchReader(self.options)
-
     def streamReader(self, schema):
         return KinesisStreamReader(self.options)
 
@@ -376,96 +208,26 @@ def register(spark: SparkSession, name: str = FORMAT) -> str:
     return name
 
 
-def private_format(spark: SparkSession, role: str) -> str:
-    """A fresh registration for one query (``kinesis_<role>_<n>``)."""
-    return register(spark, f"{FORMAT}_{role}_{next(_REGISTRATIONS)}")
-
-
-# ----------------------------------------------------------------- helpers
-
-def shard_lineage(shard_map: DataFrame, stream: str) -> list[dict]:
-    """The lineage of one stream's shards (one small row per shard)."""
-    rows = (shard_map.filter(F.col("stream_name") == stream)
-            .dropDuplicates(["stream_name", "shard_id"]).collect())
-    return [{"shard_id": r["shard_id"],
-             "parents": [p for p in (r["parent_shard_id"], r["adjacent_parent_shard_id"]) if p],
-             "starting_hash_key": r["starting_hash_key"],
-             "ending_hash_key": r["ending_hash_key"],
-             "ending_sequence_number": r["ending_sequence_number"]} for r in rows]
-
-
-def latest_positions(records: DataFrame, stream: str, start=None, until=None) -> dict:
-    """Per shard, the newest recorded sequence number in the read window.
+def read_kinesis(spark: SparkSession, stream: str, start: dt.datetime | None = None,
+                 region: str = "us-east-1") -> DataFrame:
+    """A stream's records from ``start`` (UTC) on, ``settled_now()`` at the latest.
 
-    A distributed aggregate; one row per shard reaches the driver.
+    Queries of one job that should see the same records are given the same
+    ``start``.  Each call registers a data source of its own.
     """
-    rows = records.filter(F.col("stream_name") == stream)
+    reader = (spark.readStream.format(register(spark, f"{FORMAT}_{next(_REGISTRATIONS)}"))
+              .option("streamName", stream).option("region", region))
     if start is not None:
-        rows = rows.filter(F.col("arrival_time") >= F.lit(str(start)).cast("timestamp_ntz"))
-    if until is not None:
-        rows = rows.filter(F.col("arrival_time") < F.lit(str(until)).cast("timestamp_ntz"))
-    padded = F.lpad("sequence_number", SEQ_WIDTH, "0")
-    out = rows.groupBy("shard_id").agg(F.max_by("sequence_number", padded).alias("seq")).collect()
-    return {r["shard_id"]: r["seq"] for r in out}
-
-
-def recorded_options(spark: SparkSession, tables_dir: str, stream: str, start=None,
-                     until=None) -> dict:
-    records = read_table(spark, tables_dir, SHARDS_TABLE)
-    lineage = shard_lineage(read_table(spark, tables_dir, SHARD_MAP_TABLE), stream)
-    latest = latest_positions(records, stream, start, until)
-    # A shard with records but no lineage row is read as a root shard.
-    known = {s["shard_id"] for s in lineage}
-    lineage += [{"shard_id": sid, "parents": [], "starting_hash_key": "0",
-                 "ending_hash_key": "0", "ending_sequence_number": None}
-                for sid in sorted(set(latest) - known)]
-    opts = {"client": "recorded", "streamName": stream,
-            "recordsPath": table_path(tables_dir, SHARDS_TABLE),
-            "shards": json.dumps(lineage), "latestPositions": json.dumps(latest)}
-    if start is not None:
-        opts["startTimestamp"] = dt.datetime.fromisoformat(str(start)).isoformat()
-    return opts
-
-
-def read_recorded_stream(spark: SparkSession, tables_dir: str, stream: str,
-                         start=None) -> DataFrame:
-    """Batch read of a recorded stream from ``start`` (LATEST at that time)."""
-    register(spark)
-    opts = recorded_options(spark, tables_dir, stream, start)
-    return spark.read.format(FORMAT).schema(KINESIS_RECORD_SCHEMA).options(**opts).load()
-
-
-def read_recorded_stream_stream(spark: SparkSession, tables_dir: str, stream: str,
-                                start=None, until=None, format_name: str = FORMAT) -> DataFrame:
-    """Streaming read of a recorded stream from ``start``; ``until`` replays
-    only the records that had arrived before it."""
-    return recorded_stream_readers(spark, tables_dir, stream, start, until)(None, format_name)
-
-
-def recorded_stream_readers(spark: SparkSession, tables_dir: str, stream: str, start=None,
-                            until=None):
-    """A factory of streaming reads of one recorded stream, one per query.
-
-    The positions and lineage are resolved once, so every query of a
-    pipeline reads the same records; each call registers its own format.
-    """
-    opts = recorded_options(spark, tables_dir, stream, start, until)
-
-    def read(role: str | None, format_name: str | None = None) -> DataFrame:
-        fmt = register(spark, format_name) if format_name else private_format(spark, role)
-        return (spark.readStream.format(fmt).schema(KINESIS_RECORD_SCHEMA)
-                .options(**opts).load())
-    return read
+        reader = reader.option("startTimestamp", start.replace(tzinfo=None).isoformat())
+    return reader.load()
 
 
-def write_kinesis(records: DataFrame, stream: str, client: str = "aws",
-                  checkpoint: str | None = None, **options):
-    """Put (stream_name, partition_key, data) rows to a stream."""
-    spark = records.sparkSession
-    register(spark)
-    opts = {"streamName": stream, "client": client, **options}
+def write_kinesis(records: DataFrame, region: str = "us-east-1", checkpoint: str | None = None):
+    """Put (stream_name, partition_key, data) rows to the streams they name; a
+    streaming input needs a checkpoint and returns the running query."""
+    register(records.sparkSession)
     if records.isStreaming:
-        return (records.writeStream.format(FORMAT).options(**opts)
+        return (records.writeStream.format(FORMAT).option("region", region)
                 .option("checkpointLocation", checkpoint).start())
-    records.write.format(FORMAT).options(**opts).mode("append").save()
+    records.write.format(FORMAT).option("region", region).mode("append").save()
     return None

@@ -26,18 +26,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(records: DataFrame) -> DataFrame:
-    """Use every core for CPU-heavy decoding of a scan with few splits.
+def decode_tasks(spark: SparkSession) -> int | None:
+    """The session's ``brewflow.decodeTasks``: deal messages over so many tasks
+    before they are decoded.  Set it for feeds that arrive in few splits, such as
+    a recording in one small file or a stream whose records share a shard."""
+    tasks = spark.conf.get("brewflow.decodeTasks", None)
+    return int(tasks) if tasks else None
+
 
-    Decoding JSON costs far more than reading it, so when a recording has
-    fewer input splits than the cluster has cores (a small file with one row
-    group), the rows are dealt round-robin over the cores first.  A large
-    scan already has more splits than cores and is left as it is.
-    """
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < cores:
-        return records.repartition(cores)
-    return records
+def spread(records: DataFrame) -> DataFrame:
+    tasks = decode_tasks(records.sparkSession)
+    return records.repartition(tasks) if tasks else records
 
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +45,7 @@ def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The topic's records laid out for decoding (see ``spread``)."""
+    """The topic's records laid out for decoding (see ``decode_tasks``)."""
     return spread(topic_records(spark, tables_dir))
 
 
@@ -57,5 +56,5 @@ def stream_records(spark: SparkSession, tables_dir: str, stream_name: str) -> Da
 
 
 def stream_messages(spark: SparkSession, tables_dir: str, stream_name: str) -> DataFrame:
-    """One stream's records laid out for decoding (see ``spread``)."""
+    """One stream's records laid out for decoding (see ``decode_tasks``)."""
     return spread(stream_records(spark, tables_dir, stream_name))

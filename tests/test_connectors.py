@@ -1,99 +1,118 @@
-"""The Kinesis data source and the recorded-topic replay source."""
+"""The Kinesis data source against a made-up service, and replays of recordings."""
 
 import datetime as dt
-import json
 
-from pyspark.sql import functions as F
+import pytest
 
-from brewflow.schemas import KINESIS_RECORD_SCHEMA
+from brewflow.schemas import KAFKA_RECORD_SCHEMA
 from brewflow.sources import kinesis
-from brewflow.sources.recorded_topic import RecordedTopicStreamReader, read_recorded_topic
-
-SHARDS = [
-    {"shard_id": "a", "parents": [], "ending_sequence_number": "9",
-     "starting_hash_key": "0", "ending_hash_key": str(2 ** 127 - 1)},
-    {"shard_id": "b", "parents": [], "ending_sequence_number": None,
-     "starting_hash_key": str(2 ** 127), "ending_hash_key": str(2 ** 128 - 1)},
-    {"shard_id": "c", "parents": ["a"], "ending_sequence_number": None,
-     "starting_hash_key": "0", "ending_hash_key": str(2 ** 127 - 1)},
-]
-
-
-def test_children_wait_for_their_parents():
-    gen = kinesis._generations(SHARDS)
-    assert gen == {"a": 0, "b": 0, "c": 1}
-    latest = {"a": "9", "b": "20", "c": "30"}
-    assert kinesis.advance(SHARDS, gen, latest, None) == latest
-    # While the parent is still open the child stays where it was.
-    still_open = [dict(SHARDS[0], ending_sequence_number=None)] + SHARDS[1:]
-    assert kinesis.advance(still_open, gen, latest, {"c": None})["c"] is None
-    ranges = kinesis.plan_ranges(gen, {"a": "3", "b": None, "c": None}, latest)
-    assert [(r.shard_id, r.after, r.upto) for r in ranges] == \
-        [("a", "3", "9"), ("b", None, "20"), ("c", None, "30")]
-
-
-def _recording(spark, path):
-    t0 = dt.datetime(2024, 3, 4)
-    rows = [("s", "a", str(i), f"k{i}", json.dumps({"i": i}).encode(), t0 + dt.timedelta(seconds=i))
-            for i in range(1, 10)]
-    rows += [("s", "c", str(100 + i), f"k{i}", b"{}", t0 + dt.timedelta(seconds=20 + i))
-             for i in range(5)]
-    rows += [("s", "b", str(1000 + i), f"k{i}", b"{}", t0 + dt.timedelta(seconds=2 + i))
-             for i in range(3)]
-    spark.createDataFrame(rows, KINESIS_RECORD_SCHEMA).write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def test_batch_read_one_partition_per_shard(spark, tmp_path):
-    path = str(tmp_path / "rec")
-    records = _recording(spark, path)
-    kinesis.register(spark)
-    start = dt.datetime(2024, 3, 4, 0, 0, 3)
-    opts = {"client": "recorded", "streamName": "s", "recordsPath": path,
-            "shards": json.dumps(SHARDS), "startTimestamp": start.isoformat(),
-            "latestPositions": json.dumps(kinesis.latest_positions(records, "s", start))}
-    df = spark.read.format("kinesis").options(**opts).load()
-    assert df.rdd.getNumPartitions() == 3
-    got = sorted((r["shard_id"], int(r["sequence_number"])) for r in df.collect())
-    want = sorted((r["shard_id"], int(r["sequence_number"])) for r in
-                  records.filter(F.col("arrival_time") >= F.lit(start)).collect())
-    assert got == want
-
-
-def test_writer_puts_every_record_by_hash_key(spark, tmp_path):
-    folder = str(tmp_path / "out")
-    rows = [("s", f"order-{i}", f"payload-{i}".encode()) for i in range(1200)]
-    df = spark.createDataFrame(rows, "stream_name string, partition_key string, data binary")
-    kinesis.write_kinesis(df.repartition(3), "s", client="recorded", recordsPath=folder,
-                          shards=json.dumps(SHARDS))
-    back = spark.read.parquet(folder)
-    assert back.count() == 1200
-    assert {r["shard_id"] for r in back.select("shard_id").distinct().collect()} <= {"b", "c"}
-    assert sorted(bytes(r["data"]) for r in back.collect()) == sorted(r[2] for r in rows)
-
-
-def test_recorded_topic_rate_limit_spreads_backlog():
-    reader = RecordedTopicStreamReader({"path": "x", "endOffsets": json.dumps({"0": 100, "1": 300}),
-                                        "maxRecordsPerTrigger": "40"})
-    start = reader.initialOffset()
-    end = reader.latestOffset()
-    assert sum(end.values()) - sum(start.values()) <= 40 and end["1"] > end["0"]
-    reader.partitions(start, end)
-    nxt = reader.latestOffset()
-    assert all(nxt[p] >= end[p] for p in end)
-
-
-def test_recorded_topic_resumes_from_positions(spark, tmp_path, sf001):
-    import os
-    path = os.path.join(sf001, "coffee_topic.parquet")
-    stream = read_recorded_topic(spark, path, starting_offsets=json.dumps({"0": 280}))
-    q = stream.writeStream.format("memory").queryName("resume_probe").start()
+from brewflow.sources.replay import replay
+
+T0 = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+
+
+def at(seconds):
+    return T0 + dt.timedelta(seconds=seconds)
+
+
+class Service:
+    """Stands in for the Kinesis API: invented records, readable from their arrival on."""
+
+    def __init__(self, records):
+        self.records, self.now, self.puts, self.refuse = records, T0, [], 0
+
+    def list_shards(self, StreamName=None, NextToken=None):
+        born = sorted({shard for shard, _, arrived in self.records if arrived <= self.now})
+        first = int(NextToken or 0)
+        page = {"Shards": [{"ShardId": shard} for shard in born[first:first + 1]]}
+        return page | ({"NextToken": str(first + 1)} if first + 1 < len(born) else {})
+
+    def get_shard_iterator(self, StreamName, ShardId, ShardIteratorType, Timestamp):
+        rows = [r for r in self.records if r[0] == ShardId and r[2] <= self.now]
+        first = next((i for i, r in enumerate(rows) if r[2] >= Timestamp), len(rows))
+        return {"ShardIterator": (rows, first)}
+
+    def get_records(self, ShardIterator, Limit):
+        rows, first = ShardIterator
+        page = rows[first:first + 2]
+        return {"Records": [{"SequenceNumber": str(n), "PartitionKey": "k", "Data": b"{}",
+                             "ApproximateArrivalTimestamp": arrived} for _, n, arrived in page],
+                "MillisBehindLatest": 0 if first + 2 >= len(rows) else 1,
+                "NextShardIterator": (rows, first + 2)}
+
+    def put_records(self, StreamName, Records):
+        refused = min(self.refuse, len(Records))
+        self.refuse -= refused
+        self.puts.append((StreamName, Records[refused:]))
+        return {"Records": [{"ErrorCode": "busy"}] * refused + [{}] * (len(Records) - refused)}
+
+
+@pytest.fixture
+def service(monkeypatch):
+    # "a" splits into "b" and "c" while the job runs; "d" is born while it is stopped.
+    # Two records of "a" have arrival times out of order.
+    times = {"a": [-20, 1, 3, 2, 30, 59], "b": [61, 90, 130], "c": [62, 63], "d": [150, 151, 400]}
+    fake = Service([(shard, 100 * i + n, at(t)) for i, (shard, all_) in enumerate(times.items())
+                    for n, t in enumerate(all_)])
+    monkeypatch.setattr(kinesis, "connect", lambda options: fake)
+    monkeypatch.setattr(kinesis, "settled_now", lambda: fake.now - kinesis.SETTLE)
+    monkeypatch.setattr(kinesis.time, "sleep", lambda seconds: None)
+    return fake
+
+
+def test_reads_every_record_once_through_a_reshard_and_a_restart(service):
+    options = {"streamName": "s", "startTimestamp": T0.replace(tzinfo=None).isoformat()}
+    reader, seen = kinesis.KinesisStreamReader(options), []
+    service.now = at(10)
+    offset = reader.initialOffset()
+    for step, seconds in enumerate([12, 40, 75, 100, 300, 301, 500]):
+        service.now = at(seconds)
+        if seconds == 300:                          # stopped at 100, started again with a new start
+            reader = kinesis.KinesisStreamReader(options | {"startTimestamp": "2024-03-04T00:05:00"})
+        end = reader.latestOffset()
+        for span in reader.partitions(offset, end):
+            seen += [(row[1], int(row[2]), step) for row in reader.read(span)]
+        offset = end
+    assert sorted(n for _, n, _ in seen) == sorted(n for _, n, t in service.records if t >= T0)
+    steps = {shard: [step for s, _, step in seen if s == shard] for shard in "abcd"}
+    assert max(steps["a"]) <= min(steps["b"] + steps["c"])
+
+
+def test_a_start_in_the_future_begins_at_the_newest_settled_time(service):
+    service.now = at(50)
+    reader = kinesis.KinesisStreamReader({"streamName": "s", "startTimestamp": "2030-01-01T00:00:00"})
+    assert reader.initialOffset() == reader.latestOffset()
+    assert reader.partitions(reader.initialOffset(), reader.latestOffset()) == []
+
+
+def test_puts_go_to_the_stream_a_row_names_until_taken(service):
+    service.refuse = 700
+    rows = [{"stream_name": "xy"[i % 2], "partition_key": f"order-{i}", "data": b"%d" % i}
+            for i in range(2400)]
+    kinesis.put_rows(service, iter(rows))
+    for stream in "xy":
+        got = [e["PartitionKey"] for name, entries in service.puts if name == stream for e in entries]
+        assert sorted(got) == sorted(r["partition_key"] for r in rows if r["stream_name"] == stream)
+    assert max(len(entries) for _, entries in service.puts) <= kinesis.PUT_RECORDS
+    service.puts.clear()
+    kinesis.put_rows(service, iter([{"stream_name": "x", "partition_key": "k", "data": b"x" * 900_000}] * 9))
+    assert [len(entries) for _, entries in service.puts] == [4, 4, 1]
+    service.refuse = 10 ** 6
+    with pytest.raises(RuntimeError, match="refused"):
+        kinesis.put_rows(service, iter(rows[:1]))
+
+
+def test_replay_reads_a_growing_folder_in_steps(spark, tmp_path):
+    folder = str(tmp_path / "topic")
+    for offset in range(3):
+        spark.createDataFrame([(None, b"{}", "t", 0, offset, None, 0)], KAFKA_RECORD_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(folder)
+    query = (replay(spark, folder, KAFKA_RECORD_SCHEMA, 1).writeStream.format("memory")
+             .queryName("replayed").start())
     try:
-        q.processAllAvailable()
+        query.processAllAvailable()
+        sizes = [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]
     finally:
-        q.stop()
-    got = spark.sql("SELECT partition, min(offset) AS lo, count(*) AS n FROM resume_probe "
-                    "GROUP BY partition").collect()
-    by_part = {r["partition"]: (r["lo"], r["n"]) for r in got}
-    total = spark.read.parquet(path).filter("partition = 0").count()
-    assert by_part == {0: (280, total - 280)}        # only the assigned partition
+        query.stop()
+    assert sizes == [1, 1, 1]
+    assert sorted(r.offset for r in spark.table("replayed").collect()) == [0, 1, 2]

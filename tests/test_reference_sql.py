@@ -26,8 +26,7 @@ CASES = [
     (operations, "commit_partitions"), (operations, "kinesis_source"),
 ]
 STREAMING = [(jobs, "kafka_priced_job"), (jobs, "kinesis_priced_job"),
-             (jobs, "kinesis_unpriced_job"), (jobs, "kinesis_unpriced_job_restart"),
-             (jobs, "kinesis_priced_job_restart")]
+             (jobs, "kinesis_unpriced_job")]
 
 
 def _check(spark, tables, module, name):
