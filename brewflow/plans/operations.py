@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from brewflow.operators import offsets as off
 from brewflow.operators.arrival import sequence_order
-from brewflow.operators.partitions import MARKER, due_partitions
+from brewflow.operators.partitions import MARKER, due_partitions, late_files
 from brewflow.operators.shards import shard_generations, shard_read_order
 from brewflow.schemas import KAFKA_RECORD_SCHEMA, KINESIS_RECORD_SCHEMA, PRICED_STREAM
 from brewflow.session import scratch_path, use_utc
@@ -85,6 +85,11 @@ def commit_partitions(spark: SparkSession, tables_dir: str, now: dt.datetime = D
     return due
 
 
+def files_after_marker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partitions that received files after they were marked as ready."""
+    return late_files(read_table(spark, tables_dir, SINK_FILES_TABLE))
+
+
 # Reference statements in DuckDB SQL over the recorded tables.
 KAFKA_SOURCE_SQL = """SELECT key, value, topic, partition, "offset", "timestamp", timestampType
 FROM coffee_topic"""
@@ -165,3 +170,14 @@ KINESIS_SOURCE_SQL = f"""SELECT stream_name, shard_id, sequence_number, partitio
        arrival_time
 FROM coffee_shards
 WHERE stream_name = '{PRICED_STREAM}' AND arrival_time >= TIMESTAMP '{DEFAULT_T0}'"""
+
+FILES_AFTER_MARKER_SQL = """WITH f AS (
+  SELECT *, regexp_extract(path, '[^/]*$') = '_SUCCESS' AS is_marker FROM sink_files
+), m AS (
+  SELECT dataset, partition, max(modification_time) AS marker_time FROM f WHERE is_marker GROUP BY ALL
+)
+SELECT dataset, partition, marker_time, count(*) AS late_files, sum(size_bytes) AS late_bytes,
+       max(modification_time) AS last_file_time
+FROM f JOIN m USING (dataset, partition)
+WHERE NOT is_marker AND modification_time > marker_time
+GROUP BY ALL"""

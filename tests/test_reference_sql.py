@@ -3,7 +3,7 @@
 import pytest
 
 import oracle
-from brewflow.plans import archive, jobs, operations, orders, stats
+from brewflow.plans import archive, jobs, operations, orders, sharing, stats
 
 CASES = [
     (operations, "kafka_source"), (orders, "decode_priced_orders"),
@@ -24,6 +24,8 @@ CASES = [
     (operations, "checkpoint_status"), (operations, "kafka_consumer_lag"),
     (operations, "kafka_priced_job_restart"), (operations, "kinesis_shard_order"),
     (operations, "commit_partitions"), (operations, "kinesis_source"),
+    (operations, "files_after_marker"), (sharing, "unified_orders"),
+    (sharing, "schema_drift_report"),
 ]
 STREAMING = [(jobs, "kafka_priced_job"), (jobs, "kinesis_priced_job"),
              (jobs, "kinesis_unpriced_job")]

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from brewflow.operators import decode as dec
@@ -64,3 +65,32 @@ def test_enriched_day_read_prunes(spark, tmp_path):
     day = read_enriched_archive_day(spark, root, "2024", "3", "1").collect()
     assert sorted(r["myuuid"] for r in day) == ["o0", "o1"]
     assert {r["r_hour"] for r in day} == {"10"} and {r["total_amount"] for r in day} == {9.0}
+
+
+def test_a_backfill_needs_a_new_folder(spark, sf0001, tmp_path):
+    from brewflow.plans.archive import kafka_priced_backfill
+
+    root = str(tmp_path / "rebuilt")
+    first = kafka_priced_backfill(spark, sf0001, root)
+    count = first.count()
+    with pytest.raises(ValueError, match="already holds"):
+        kafka_priced_backfill(spark, sf0001, root)
+    assert first.count() == count > 0
+
+
+def test_recorded_partitions_get_their_markers_once(spark, sf0001, tmp_path):
+    from brewflow.plans.operations import commit_partitions
+
+    root = tmp_path / "out"
+    due = {(r.dataset, r.partition) for r in commit_partitions(spark, sf0001, output_root=str(root)).collect()}
+    made = {p: p.stat().st_mtime_ns for p in root.rglob("_SUCCESS")}
+    assert len(made) == len(due) > 0
+    commit_partitions(spark, sf0001, output_root=str(root))
+    assert {p: p.stat().st_mtime_ns for p in root.rglob("_SUCCESS")} == made
+
+
+def test_bad_messages_are_written_beside_the_archive(spark, sf0001, tmp_path):
+    from brewflow.plans.orders import quarantine_priced_messages
+
+    bad = quarantine_priced_messages(spark, sf0001, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == bad.count() > 0
