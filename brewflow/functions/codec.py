@@ -25,13 +25,17 @@ def message_text(col: Column) -> Column:
     return F.make_valid_utf8(col.cast("string"))
 
 
-def parse_message(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; NULL when the text is not one JSON value.
+def message_items(text: Column) -> Column:
+    """JSON text parsed as the first of two list items, the second being 0.
 
-    The parser ignores what follows the first value, so the text is read as the
-    first of two list items: with anything after it, the second isn't a lone 0.
+    The parser ignores what follows the first value of a text.  Inside a list,
+    whatever follows it shows: the second item isn't a lone 0 then.
     """
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+
+
+def lone_message(items: Column) -> Column:
+    """The message in ``message_items``; NULL when its text was not one JSON value."""
     alone = (F.try_variant_get(items, "$[1]", "int") == 0) & F.variant_get(items, "$[2]", "variant").isNull()
     return F.when(alone, F.variant_get(items, "$[0]", "variant"))
 

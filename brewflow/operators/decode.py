@@ -12,23 +12,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewflow.functions.codec import (decoded_fields, field_value, is_blank, is_object,
-                                      message_text, parse_message)
+                                      lone_message, message_items, message_text)
 from brewflow.schemas import PRICED_FIELDS, UNPRICED_FIELDS
 
-_TEXT = "_message_text"
-_MSG = "_message"
+TEXT = "_message_text"
+MESSAGE = "_message"
 
 EMPTY = "empty"
 MALFORMED = "malformed"
 NO_EVENT_TIME = "no_event_time"
 
 
-def _with_message(records: DataFrame, payload: str, keep) -> DataFrame:
-    # Parsed once in its own projection; the optimizer keeps expensive
-    # expressions from being inlined into every field that reads them.
-    text = message_text(F.col(payload))
-    return records.select(*keep, text.alias(_TEXT)).select(
-        *keep, _TEXT, parse_message(F.col(_TEXT)).alias(_MSG))
+def with_message(records: DataFrame, payload: str, keep=()) -> DataFrame:
+    """The ``keep`` columns, the payload's text and its parsed JSON."""
+    # Parsed in a projection of its own: the optimizer keeps an expensive column
+    # that is read several times from being computed anew for each reader.
+    return (records.select(*keep, message_text(F.col(payload)).alias(TEXT))
+            .select(*keep, TEXT, message_items(F.col(TEXT)).alias("_items"))
+            .select(*keep, TEXT, lone_message(F.col("_items")).alias(MESSAGE)))
 
 
 def decode(records: DataFrame, fields, payload: str = "value", keep=(),
@@ -39,8 +40,8 @@ def decode(records: DataFrame, fields, payload: str = "value", keep=(),
     e.g. the three a statistics branch needs.
     """
     keep = list(keep)
-    msg = _with_message(records, payload, keep)
-    decoded = msg.select(*keep, *decoded_fields(F.col(_MSG), fields, only))
+    msg = with_message(records, payload, keep)
+    decoded = msg.select(*keep, *decoded_fields(F.col(MESSAGE), fields, only))
     return fence(decoded)
 
 
@@ -73,9 +74,9 @@ def bad_reason(text: Column, message: Column, fields) -> Column:
 def quarantine(records: DataFrame, fields, payload: str, keep) -> DataFrame:
     """One row per bad message: the ``keep`` columns, reason and raw text."""
     keep = list(keep)
-    msg = _with_message(records, payload, keep)
-    rows = msg.select(*keep, bad_reason(F.col(_TEXT), F.col(_MSG), fields).alias("reason"),
-                      F.col(_TEXT).alias("raw"))
+    msg = with_message(records, payload, keep)
+    rows = msg.select(*keep, bad_reason(F.col(TEXT), F.col(MESSAGE), fields).alias("reason"),
+                      F.col(TEXT).alias("raw"))
     return fence(rows).filter(F.col("reason").isNotNull())
 
 
@@ -86,13 +87,13 @@ def strict_decode(records: DataFrame, fields, payload: str = "value", keep=()) -
     message fails before its output is committed.
     """
     keep = list(keep)
-    msg = _with_message(records, payload, keep)
-    reason = bad_reason(F.col(_TEXT), F.col(_MSG), fields)
+    msg = with_message(records, payload, keep)
+    reason = bad_reason(F.col(TEXT), F.col(MESSAGE), fields)
     # A filter, so that the check stays even if no decoded column is used.
     guarded = msg.filter(F.when(
         reason.isNotNull(), F.raise_error(F.concat(F.lit("bad order message: "), reason)).cast("boolean"))
         .otherwise(True))
-    return guarded.select(*keep, *decoded_fields(F.col(_MSG), fields))
+    return guarded.select(*keep, *decoded_fields(F.col(MESSAGE), fields))
 
 
 def has_bad_message(records: DataFrame, fields, payload: str) -> bool:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewflow.functions.codec import (encode_json, field_value, is_json_number, is_object,
-                                      json_kind, message_text, parse_message, wire_columns)
+                                      json_kind, wire_columns)
 from brewflow.functions.dates import date_parts
 from brewflow.functions.pricing import line_total
 from brewflow.operators import decode as dec
@@ -153,21 +153,18 @@ def verify_supplied_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     use_utc(spark)
     records = topic_messages(spark, tables_dir)
-    msg = (records.select("partition", "offset",
-                          message_text(F.col("value")).alias("_t"))
-           .select("partition", "offset", "_t", parse_message(F.col("_t")).alias("_m")))
+    msg = dec.with_message(records, "value", ["partition", "offset"])
     fields = {f.name: f for f in PRICED_FIELDS}
-    kind = json_kind(F.col("_m"), "total_amount")
-    supplied = (F.when(is_json_number(kind), F.try_variant_get("_m", "$.total_amount", "double"))
+    kind = json_kind(F.col(dec.MESSAGE), "total_amount")
+    supplied = (F.when(is_json_number(kind), F.try_variant_get(dec.MESSAGE, "$.total_amount", "double"))
                 .when(kind == "STRING",
-                      F.expr("try_cast(try_variant_get(_m, '$.total_amount', 'string') "
-                             "AS DOUBLE)")))
+                      F.try_variant_get(dec.MESSAGE, "$.total_amount", "string").try_cast("double")))
     rows = msg.select(
         "partition", "offset",
-        is_object(F.col("_t"), F.col("_m")).alias("_object"),
-        field_value(F.col("_m"), fields["uuid"]).alias("uuid"),
-        field_value(F.col("_m"), fields["product"]).alias("product"),
-        field_value(F.col("_m"), fields["number"]).alias("number"),
+        is_object(F.col(dec.TEXT), F.col(dec.MESSAGE)).alias("_object"),
+        field_value(F.col(dec.MESSAGE), fields["uuid"]).alias("uuid"),
+        field_value(F.col(dec.MESSAGE), fields["product"]).alias("product"),
+        field_value(F.col(dec.MESSAGE), fields["number"]).alias("number"),
         supplied.alias("supplied"))
     rows = (dec.fence(rows).filter(F.col("_object")).drop("_object")
             .withColumn("expected",

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewflow.functions.codec import is_json_number, is_object, message_text, parse_message
+from brewflow.functions.codec import is_json_number, is_object
 from brewflow.functions.dates import to_wall_time
 from brewflow.functions.pricing import line_total
 from brewflow.operators import decode as dec
@@ -113,10 +113,9 @@ def sent_fields(messages: DataFrame, payload: str, seen: str, fields) -> DataFra
     JSON object are left out.
     """
     declared = F.array(*(F.lit(f.name) for f in fields))
-    text = message_text(F.col(payload))
-    objects = dec.fence(messages.select(F.col(seen).alias("seen"), text.alias("text"),
-                                        is_object(text, parse_message(text)).alias("is_object"))
-                        ).filter("is_object")
+    objects = dec.fence(dec.with_message(messages, payload, [seen]).select(
+        F.col(seen).alias("seen"), F.col(dec.TEXT).alias("text"),
+        is_object(F.col(dec.TEXT), F.col(dec.MESSAGE)).alias("is_object"))).filter("is_object")
     # Unlike a VARIANT object, the map keeps both values of a repeated field.
     sent = F.from_json("text", "map<string, variant>")
 

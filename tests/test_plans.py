@@ -1,6 +1,9 @@
 """The physical plans keep the properties the jobs rely on at scale."""
 
+from brewflow.operators.decode import quarantine
 from brewflow.plans import archive, operations, orders, stats
+from brewflow.schemas import PRICED_FIELDS
+from brewflow.sources.tables import topic_messages
 
 
 def _plan(df, capsys):
@@ -38,5 +41,6 @@ def test_archive_sizes_aggregate_partially(spark, sf001, capsys):
 
 
 def test_quarantine_parses_once(spark, sf001, capsys):
-    plan = _plan(orders.quarantine_priced_messages(spark, sf001), capsys)
+    bad = quarantine(topic_messages(spark, sf001), PRICED_FIELDS, "value", ["partition", "offset"])
+    plan = _plan(bad, capsys)
     assert plan.count("parseJson") == 1
