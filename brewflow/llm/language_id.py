@@ -21,8 +21,7 @@ from pyspark.sql.types import BinaryType
 from brewflow.llm.word_hashes import BASE, text_blocks
 
 LONGEST = 4
-#: Examples of one language at most.  Spark ranks up to 1,000 rows of a group
-#: before the shuffle, so that only these leave their tasks.
+#: Examples of one language at most.
 PER_LANGUAGE = 500
 BUCKETS = 1 << 13
 UNKNOWN = "und"
@@ -67,19 +66,40 @@ def packed_presence(text: pa.Array) -> pa.Array:
     return pa.array(rows, pa.binary())
 
 
+def sample_texts(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> DataFrame:
+    """Distinct texts (text, lang, order, nth) of each language, at random but
+    the same each time; ``nth`` counts from 1 to ``per_language`` at most.
+
+    A text's rarity is the number of zeros its hash begins with, so each step up
+    halves what is left.  Counts by language and rarity, 64 of each language at
+    most, tell from where on there are just enough texts.  Only those are
+    shuffled, about twice as many as are wanted, whatever the size of the corpus.
+    """
+    order = F.xxhash64("text")
+    rarity = F.when(order < 0, 0).otherwise(64 - F.length(F.bin(order)))
+    usable = (labelled.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
+              .withColumns({"order": order, "rarity": rarity}))
+    rarer = Window.partitionBy("lang").orderBy(F.desc("rarity"))
+    least = (usable.groupBy("lang", "rarity").agg(F.approx_count_distinct("order", 0.02).alias("n"))
+             .withColumn("rarer", F.sum("n").over(rarer) - F.col("n"))
+             # The estimate may be a few per cent too high.
+             .filter(F.col("rarer") < 1.1 * per_language)
+             .groupBy("lang").agg(F.min("rarity").alias("least")))
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
+    return (usable.join(F.broadcast(least), "lang").filter("rarity >= least")
+            .groupBy("lang", "order").agg(F.min("text").alias("text"))
+            .withColumn("nth", nth).filter(F.col("nth") <= per_language))
+
+
 def learn(labelled: DataFrame, sample: int = 2000, landmarks: int = 300,
           ridge: float = 0.1) -> LanguageModel:
-    """Fit on at most ``sample`` rows of (text, lang), as even over languages as can
-    be, and at most ``PER_LANGUAGE`` of each.
+    """Fit on at most ``sample`` distinct texts of (text, lang), as even over
+    languages as can be, and at most ``PER_LANGUAGE`` of each.
 
     Rows without text or language teach nothing.  Only the sample's presence
     bits (1 KB a text) reach the driver.
     """
-    order = F.xxhash64("text")
-    usable = labelled.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
-    chosen = (usable.withColumn("order", order).withColumn("nth", nth)
-              .filter(F.col("nth") <= PER_LANGUAGE).orderBy("nth", "order", "lang").limit(sample))
+    chosen = sample_texts(labelled).orderBy("nth", "order", "lang").limit(sample)
     rows = chosen.select("lang", packed_presence("text").alias("bits")).collect()
     languages = sorted({r.lang for r in rows})
     if not languages:

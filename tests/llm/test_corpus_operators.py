@@ -83,6 +83,15 @@ def test_language_is_learned_and_predicted(spark, odd_texts):
     assert docs.limit(1).select(language_id.language(F.col("text"), nothing)).first()[0].lang_pred == "und"
 
 
+def test_language_sample_is_bounded_and_distinct(spark):
+    rows = spark.range(3000).select(
+        F.when(F.col("id") < 1000, "copy").otherwise(F.concat(F.lit("text "), "id")).alias("text"),
+        F.when(F.col("id") % 100 == 0, "rare").otherwise("common").alias("lang"))
+    got = language_id.sample_texts(rows, 50).collect()
+    assert Counter(r.lang for r in got) == {"common": 50, "rare": 21}
+    assert len({(r.lang, r.text) for r in got}) == len(got)
+
+
 def test_benchmark_passages_are_found_despite_changed_words(spark, odd_texts):
     item, other = made_words(11, 30), made_words(12, 40)
     changed = list(item)
