@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewflow.session import shared_dir
@@ -62,8 +62,7 @@ def letter_pairs(words: DataFrame) -> DataFrame:
     """How usual each pair of letters is in the words: at most 676 rows."""
     pairs = F.expr("transform(sequence(1, length(word) - 1), i -> substring(word, i, 2))")
     counts = words.select(F.explode(pairs).alias("pair")).groupBy("pair").agg(F.count("*").alias("n"))
-    return counts.crossJoin(F.broadcast(counts.agg(F.sum("n").alias("all")))).select(
-        "pair", (F.col("n") * 676 / F.col("all")).alias("usual"))
+    return counts.select("pair", (F.col("n") * 676 / F.sum("n").over(Window.partitionBy())).alias("usual"))
 
 
 def describe(candidates: DataFrame, words: DataFrame) -> DataFrame:
@@ -131,7 +130,8 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, path: str = "source
     Returns doc_id, secret, path, before, after, probability and is_secret.
     ``labelled`` holds reviewed findings (secret, path, before, after, label);
     without it, findings of ``docs`` are labelled by their format.  If those
-    are all of one kind, an issued format or nothing decides.  NULL and empty
+    are all of one kind, no forest can be trained and the format decides alone:
+    a finding is a credential if ``label_by_format`` says so.  NULL and empty
     texts have no candidates; a NULL path counts as an ordinary one.
     """
     shared_dir(docs.sparkSession)
@@ -140,7 +140,7 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, path: str = "source
     examples = label_by_format(found) if labelled is None else describe(labelled, words)
     model = train(examples)
     if model is None:
-        scored = found.withColumn("probability", F.col("secret").rlike(ISSUED).cast("double"))
+        scored = label_by_format(found).withColumn("probability", F.coalesce("label", F.lit(0.0)))
     else:
         ready = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found)
         scored = model.transform(ready).withColumn("probability", vector_to_array("probability")[1])
