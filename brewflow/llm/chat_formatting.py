@@ -53,16 +53,20 @@ def perspectives(turns: DataFrame, speaker: str = "role", turns_per_part: int =
     ``text`` that count for the loss.  Turns stand in the order of their
     number, NULL first.  A turn that is repeated exactly counts once; different
     turns with one number all stay, by speaker and text.  A NULL speaker is
-    called ``unknown``, a NULL text is an empty turn, and turns without conv_id
-    make up a dialogue of their own.  A dialogue of system turns alone has no
+    called ``unknown`` and a NULL text is an empty turn.  Nothing tells which
+    turns without conv_id belong together, so each is a dialogue by itself,
+    however many there are.  A dialogue of system turns alone has no
     participant and gives no row.
     """
     named = turns.select("conv_id", "turn", F.coalesce(speaker, F.lit(NOBODY)).alias("speaker"), "text")
+    named = named.withColumn("alone", F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "speaker", "text")))
     part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part")
-    parts = named.groupBy("conv_id", part).agg(
+    parts = named.groupBy("conv_id", "alone", part).agg(
         F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns"))
     speakers = (named.filter(F.col("speaker") != SYSTEM)
-                .select(F.col("conv_id").alias("_conv"), F.col("speaker").alias("assistant")).distinct())
-    return (parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("_conv")))
+                .select(F.col("conv_id").alias("_conv"), F.col("alone").alias("_alone"),
+                        F.col("speaker").alias("assistant")).distinct())
+    return (parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("_conv"))
+                       & F.col("alone").eqNullSafe(F.col("_alone")))
             .withColumn("out", _render(F.col("turns"), F.col("assistant")))
             .select("conv_id", "assistant", "part", "out.*"))

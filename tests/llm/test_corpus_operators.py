@@ -166,9 +166,12 @@ def test_splitting_tree_deals_every_block_once(spark):
 def test_each_participant_is_the_assistant_once(spark):
     # Turns made up for the test.
     rows = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi <|end|>"), (1, 2, "bob", "hello"), (1, 1, "ann", "hi <|end|>"),
-            (1, 3, None, None), (2, 300, "ann", "late"), (2, None, "bob", "early"), (3, 0, "system", "alone")]
+            (1, 3, None, None), (2, 300, "ann", "late"), (2, None, "bob", "early"), (3, 0, "system", "alone"),
+            (None, 0, "ann", "lost"), (None, 1, "bob", "lost too"), (None, 1, "bob", "lost too")]
     got = chat_formatting.perspectives(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
-    assert sorted((r.conv_id, r.assistant, r.part) for r in got) == [
+    assert sorted((r.assistant, r.text) for r in got if r.conv_id is None) == [
+        ("ann", "<|assistant|>\nlost<|end|>\n"), ("bob", "<|assistant|>\nlost too<|end|>\n")]
+    assert sorted((r.conv_id, r.assistant, r.part) for r in got if r.conv_id is not None) == [
         (1, "ann", 0), (1, "bob", 0), (1, "unknown", 0), (2, "ann", 0), (2, "ann", 1), (2, "bob", 0), (2, "bob", 1)]
     ann = next(r for r in got if (r.conv_id, r.assistant) == (1, "ann"))
     assert ann.text == ("<|system|>\nbe kind<|end|>\n<|assistant|>\nhi < |end|><|end|>\n"
