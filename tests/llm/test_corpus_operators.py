@@ -83,6 +83,23 @@ def test_language_is_learned_and_predicted(spark, odd_texts):
     assert docs.limit(1).select(language_id.language(F.col("text"), nothing)).first()[0].lang_pred == "und"
 
 
+def test_documents_in_unknown_languages_are_left_out(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    model = language_id.learn(docs)
+    assert len(model.languages) == 4
+    foreign = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+               "Minden emberi lény szabadon születik és egyenlő méltósága és joga van.",
+               "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+               "すべての人間は、生まれながらにして自由であり、かつ、尊厳と権利とについて平等である。"]
+    foreign += [" ".join([text] * 2000) for text in foreign]
+    kept = language_id.keep_known_languages(docs_of(spark, foreign), model)
+    assert kept.count() == 0
+    clean = [r.text for r in docs.filter("text IS NOT NULL").orderBy("doc_id").limit(300).collect()]
+    long = (" ".join(clean) * 20)[:4_000_000]
+    assert len(long) == 4_000_000
+    assert language_id.keep_known_languages(docs_of(spark, [*clean, long]), model).count() == 301
+
+
 def test_language_sample_is_bounded_and_distinct(spark):
     rows = spark.range(3000).select(
         F.when(F.col("id") < 1000, "copy").otherwise(F.concat(F.lit("text "), "id")).alias("text"),
