@@ -34,7 +34,7 @@ TRIPLES = 1 << 16
 #: text with a wrong label so teaches nothing.
 USUAL = 0.01
 #: Triples that every text is granted, as a few letters prove nothing.
-GRANTED = 5
+GRANTED = 10
 UNKNOWN = "und"
 
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brewflow.llm.row_keys import ROW, with_row_keys
+
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 PERCENT = 150
@@ -127,7 +129,7 @@ def _with_source_facts(rows: DataFrame, facts: DataFrame, *also: str) -> DataFra
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, percent: float = PERCENT,
-        most: int = MOST_TIMES, shards: int = SHARDS, seed: int = 1) -> DataFrame:
+        most: int = MOST_TIMES, shards: int = SHARDS, seed: int = 1, also: tuple[str, ...] = ()) -> DataFrame:
     """Plan the mixture of ``docs`` (doc_id, source, text).
 
     Returns a row per document: doc_id, source, size (words), source_size,
@@ -136,11 +138,14 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, percent: float =
     doesn't.  A document is taken whole, so a source misses its target by half
     a document at most.  NULL is a source like any other.  A text that is NULL
     or empty has size 0 and is never taken.  Rows that repeat a doc_id count as
-    documents of their own.  The same rows and seed give the same plan.
+    documents of their own, and rows without one are told apart by their texts.
+    The same rows and seed give the same plan.  ``also`` names further columns
+    of ``docs`` to return.
     """
-    sized = docs.select(F.col("doc_id").cast("long"), "source", F.coalesce(
+    sized = docs.select(F.col("doc_id").cast("long"), "source", *also, F.xxhash64("text").alias("content"), F.coalesce(
         F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    sized = (sized.withColumn("order", F.xxhash64(F.lit(seed), "doc_id", "size"))
+    name = F.coalesce("doc_id", "content")
+    sized = (sized.withColumn("order", F.xxhash64(F.lit(seed), name, "size"))
              .withColumn("slice", F.pmod("order", F.lit(SLICES)).cast("int")).checkpoint())
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")).checkpoint()
     before = Window.partitionBy("source").orderBy("slice")
@@ -156,7 +161,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, percent: float =
         F.struct("end_block", "shard"))).alias("deal"))
     facts = _with_source_facts(_with_source_facts(offsets, sources), by_source)
     placed = _with_source_facts(sized, facts, "slice")
-    within = Window.partitionBy("source", "slice").orderBy("order", "doc_id").rowsBetween(
+    within = Window.partitionBy("source", "slice").orderBy("order", "doc_id", "content").rowsBetween(
         Window.unboundedPreceding, -1)
     start = F.col("offset") + F.coalesce(F.sum("size").over(within), F.lit(0))
 
@@ -166,12 +171,12 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, percent: float =
         number = F.floor(middle / F.col("block"))
         shard = F.filter("deal", lambda d: d["end_block"] > number)[0]["shard"]
         return F.when((middle < F.col("target")) & (F.col("size") > 0), F.struct(
-            shard.alias("shard"), F.xxhash64(F.lit(seed), "doc_id", nth).alias("order")))
+            shard.alias("shard"), F.xxhash64(F.lit(seed), name, nth).alias("order")))
 
     times = F.sequence(F.lit(0), F.lit(most - 1))
     places = F.filter(F.transform(times, place), lambda x: x.isNotNull())
     return (placed.withColumn("start", start)
-            .select("doc_id", "source", "size", "source_size", "target", places.alias("places")))
+            .select("doc_id", "source", "size", "source_size", "target", places.alias("places"), *also))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
@@ -179,9 +184,10 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     is taken, with ``shard`` and ``shard_order`` (replaced if ``docs`` has them).
     To write it shard by shard, repartition by ``shard`` and sort within
     partitions by ``shard_order``."""
-    plan = (mix(docs, **options).filter(F.size("places") > 0)
-            .groupBy(F.col("doc_id").alias("_of_doc")).agg(F.first("places").alias("_places")))
-    return (docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_of_doc")))
+    rows = with_row_keys(docs)
+    plan = (mix(rows, **options, also=(ROW,)).filter(F.size("places") > 0)
+            .select(ROW, F.col("places").alias("_places")))
+    return (rows.join(plan, ROW)
             .withColumn("_place", F.explode("_places"))
             .withColumns({"shard": F.col("_place.shard"), "shard_order": F.col("_place.order")})
-            .drop("_of_doc", "_places", "_place"))
+            .drop(ROW, "_places", "_place"))

@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brewflow.llm.row_keys import ROW, with_row_keys
 from brewflow.session import shared_dir
 
 #: What may be a credential: 16 characters or more, a digit or capitals among them.
@@ -150,9 +151,10 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, path: str = "source
 
 def remove_secrets(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with each credential in ``text`` replaced by a note; all rows stay."""
-    found = (scan(docs, **options).filter("is_secret").groupBy("doc_id")
-             .agg(F.collect_set("secret").alias("_secrets")).withColumnRenamed("doc_id", "_of_doc"))
+    rows = with_row_keys(docs)
+    found = (scan(rows.withColumn("doc_id", F.col(ROW)), **options).filter("is_secret")
+             .groupBy(F.col("doc_id").alias(ROW)).agg(F.collect_set("secret").alias("_secrets")))
     cleaned = F.aggregate("_secrets", F.col("text"), lambda text, s: F.replace(text, s, F.lit(REMOVED)))
-    return (docs.join(found, F.col("doc_id").eqNullSafe(F.col("_of_doc")), "left")
+    return (rows.join(found, ROW, "left")
             .withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(cleaned))
             .select(*docs.columns))

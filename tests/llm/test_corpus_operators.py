@@ -61,6 +61,19 @@ def test_near_duplicates_match_brute_force(spark, odd_texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({*group})
 
 
+def test_rows_count_by_themselves_without_or_with_repeated_ids(spark):
+    texts = {name: " ".join(made_words(seed, 60)) for seed, name in enumerate("abcdef", 20)}
+    rows = [(1, "a"), (None, "a"), (None, "b"), (None, "c"), (None, "c"), (2, "d"), (2, "a"), (3, "e"), (3, "e"), (2, "f")]
+    docs = spark.createDataFrame([(i, texts[name], "s") for i, name in rows], "doc_id long, text string, source string")
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(
+        (i, texts[name]) for i, name in [(1, "a"), (None, "b"), (None, "c"), (2, "d"), (3, "e"), (2, "f")])
+    plan, mixed = mixing.mix(docs).collect(), mixing.mixed_documents(docs).collect()
+    assert Counter(p.order for r in plan for p in r.places) == Counter(r.shard_order for r in mixed)
+    assert len({r.shard_order for r in mixed if r.doc_id is None and r.text == texts["b"]} & {
+        r.shard_order for r in mixed if r.doc_id is None and r.text == texts["c"]}) == 0
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(None, 3), (200, 200), (300, 299)], "a long, b long")
     got = {r.node: r.component for r in components.connected_components(edges).collect()}
