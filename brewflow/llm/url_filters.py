@@ -20,6 +20,8 @@ from brewflow.session import shared_dir
 
 ALLOW, BLOCK = "allow", "block"
 LONGEST_WORD = 20
+#: The share of a bad word that no page has, and the most that an unknown letter counts for.
+UNSEEN = 1e-5
 #: A URL with one of these words in its host is an example of a bad one.
 BAD_WORDS = ["bets", "casino", "cheap", "hacked", "jackpot", "loans", "malware", "phish", "pills",
              "poker", "porn", "replica", "spam", "torrent", "viagra", "warez", "xxx"]
@@ -48,14 +50,14 @@ def longest_rule(host: Column, path: Column, policies: list[Policy]) -> Column:
     return F.coalesce(*fits) if fits else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def word_frequencies(texts: DataFrame, most: int = 50_000) -> dict[str, float]:
-    """Shares of the ``most`` commonest words of 2 to 20 letters in a column ``text``."""
+def word_frequencies(texts: DataFrame) -> DataFrame:
+    """The share of every word of 2 to 20 letters in a column ``text``: (word, share)."""
+    shared_dir(texts.sparkSession)
     words = (texts.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word"))
              .filter(f"length(word) BETWEEN 2 AND {LONGEST_WORD}")
-             .groupBy("word").agg(F.count("*").alias("n")))
-    rows = words.orderBy(F.desc("n"), "word").limit(most).collect()
-    total = sum(r.n for r in rows)
-    return {r.word: r.n / total for r in rows}
+             .groupBy("word").agg(F.count("*").alias("n")).checkpoint())
+    total = words.agg(F.sum("n")).first()[0] or 1
+    return words.select("word", (F.col("n") / F.lit(total)).alias("share"))
 
 
 def split_words(text: str, cost: dict[str, float], letter: float) -> list[str]:
@@ -72,27 +74,46 @@ def split_words(text: str, cost: dict[str, float], letter: float) -> list[str]:
     return words[::-1]
 
 
-def url_words(host: Column, path: Column, frequencies: dict[str, float]) -> Column:
-    """Words of host and path, marked by where they stand."""
-    known = dict.fromkeys(BAD_WORDS, 1e-5) | frequencies
-    cost = {word: -math.log(share) for word, share in known.items()}
-    letter = max(cost.values(), default=10.0)
+def split_hosts(hosts: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """(of_host, host_words) for each row of distinct hosts (host).
+
+    Each host meets only those words that it contains, so no task needs them all.
+    """
+    least = frequencies.agg(F.min("share")).first()[0] or UNSEEN
+    letter = -math.log(min(least, UNSEEN))
+    inner = F.expr(f"""array_distinct(flatten(transform(regexp_extract_all(host, '[a-z]{{2,}}', 0), run ->
+        flatten(transform(sequence(1, length(run) - 1), i ->
+            transform(sequence(2, least({LONGEST_WORD}, length(run) - i + 1)), n -> substring(run, i, n)))))))""")
+    known = (hosts.select("host", F.explode(inner).alias("word")).join(frequencies, "word")
+             .groupBy(F.col("host").alias("of_host"))
+             .agg(F.collect_list("word").alias("known"), F.collect_list("share").alias("shares")))
 
     @F.arrow_udf(ArrayType(StringType()))
-    def words(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        seen: dict[str, list[str]] = {}
+    def split(names: pa.Array, words: pa.Array, shares: pa.Array) -> pa.Array:
         rows = []
-        for name, rest in zip(hosts.to_pylist(), paths.to_pylist(), strict=True):
-            if name not in seen:
-                seen[name] = ["host " + word for run in re.findall("[a-z]+", name or "")
-                              for word in split_words(run, cost, letter)]
-            rows.append(seen[name] + ["path " + x for x in re.findall("[a-z]+", (rest or "").lower())])
+        for name, held, of in zip(names.to_pylist(), words.to_pylist(), shares.to_pylist(), strict=True):
+            share = dict.fromkeys(BAD_WORDS, UNSEEN) | dict(zip(held or [], of or [], strict=True))
+            cost = {word: -math.log(x) for word, x in share.items()}
+            rows.append([word for run in re.findall("[a-z]+", name) for word in split_words(run, cost, letter)])
         return pa.array(rows, pa.list_(pa.string()))
 
-    return words(host, path)
+    return (hosts.join(known, F.col("host") == F.col("of_host"), "left")
+            .select(F.col("host").alias("of_host"), split("host", "known", "shares").alias("host_words")))
 
 
-def judge(pages: DataFrame, policies: list[Policy], frequencies: dict[str, float],
+def with_words(urls: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Add host, path and their words, marked by where they stand, to rows with a ``url``."""
+    host, path = host_and_path(F.col("url"))
+    urls = urls.withColumns({"host": host, "path": path})
+    split = split_hosts(urls.select("host").distinct(), frequencies)
+    in_path = F.regexp_extract_all(F.lower("path"), F.lit("[a-z]+"), F.lit(0))
+    words = F.concat(F.transform("host_words", lambda word: F.concat(F.lit("host "), word)),
+                     F.transform(in_path, lambda word: F.concat(F.lit("path "), word)))
+    return (urls.join(split, F.col("host") == F.col("of_host")).withColumn("words", words)
+            .drop("of_host", "host_words"))
+
+
+def judge(pages: DataFrame, policies: list[Policy], frequencies: DataFrame | dict[str, float],
           labelled: DataFrame | None = None) -> DataFrame:
     """page_id, host, path, rule, verdict and score for each row of ``pages`` (page_id, url).
 
@@ -100,21 +121,18 @@ def judge(pages: DataFrame, policies: list[Policy], frequencies: dict[str, float
     verdict is ``block`` if the score, the chance that a URL is bad, is over
     one half.  ``labelled`` holds judged examples (url, verdict); without it,
     URLs with a bad word in their host serve as such.  A URL without host has
-    no words and is judged by how common bad examples are.
+    no words and is judged by how common bad examples are.  ``frequencies`` has
+    the shares of words (word, share); a small dictionary serves as well.
     """
     shared_dir(pages.sparkSession)
-
-    def with_words(urls: DataFrame) -> DataFrame:
-        host, path = host_and_path(F.col("url"))
-        return (urls.withColumns({"host": host, "path": path})
-                .withColumn("words", url_words(F.col("host"), F.col("path"), frequencies)))
-
-    urls = with_words(pages.select("url").filter("url IS NOT NULL").distinct()).checkpoint()
+    if isinstance(frequencies, dict):
+        frequencies = pages.sparkSession.createDataFrame([*frequencies.items()], "word string, share double")
+    urls = with_words(pages.select("url").filter("url IS NOT NULL").distinct(), frequencies).checkpoint()
     if labelled is None:
         bad = F.arrays_overlap("words", F.array(*(F.lit(f"host {word}") for word in BAD_WORDS)))
         examples = urls.select("words", bad.alias("bad"))
     else:
-        examples = with_words(labelled).select("words", (F.col("verdict") == BLOCK).alias("bad"))
+        examples = with_words(labelled, frequencies).select("words", (F.col("verdict") == BLOCK).alias("bad"))
     kinds = examples.agg(F.count(F.when(F.col("bad"), 1)).alias("bad"), F.count(F.when(~F.col("bad"), 1)).alias("good"),
                          F.sum(F.when(F.col("bad"), F.size("words"))).alias("bad_words"),
                          F.sum(F.when(~F.col("bad"), F.size("words"))).alias("good_words")).first()

@@ -259,6 +259,16 @@ def test_urls_are_judged_by_policy_then_words(spark):
     assert url_filters.split_words("goodnewsgood", {"good": 1.0, "news": 1.0}, 10.0) == ["good", "news", "good"]
 
 
+def test_hosts_are_split_by_rare_words_too(spark):
+    letters = F.translate(F.lpad(F.col("id").cast("string"), 5, "0"), "0123456789", "qrstuvwxyz")
+    shares = url_filters.word_frequencies(spark.range(60_000).select(F.concat_ws(" ", letters, F.lit("news")).alias("text")))
+    assert shares.count() == 60_001
+    # The words of 59,999 and 59,998.
+    hosts = spark.createDataFrame([("vzzzzvzzzy.news",), ("",), ("1.2",)], "host string")
+    got = {r.of_host: r.host_words for r in url_filters.split_hosts(hosts, shares).collect()}
+    assert got == {"vzzzzvzzzy.news": ["vzzzz", "vzzzy", "news"], "": [], "1.2": []}
+
+
 def test_token_totals_follow_changes_and_count_a_batch_once(spark, odd_texts):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     counts = docs_of(spark, odd_texts).select("doc_id", "source", "lang", F.lit("v1").alias("version"),
