@@ -2,7 +2,7 @@
 
 Rules are patterns over a text's lower-case words, joined by single spaces, so
 punctuation and line breaks don't matter.  A rule is tried only on texts that
-hold its keyword, which turns nearly every text away without running a
+hold one of its keywords, which turns nearly every text away without running a
 pattern.  Where detections overlap, one that lies within another of the same
 or a higher rank is dropped: "gpl" within a full GPL notice says nothing new.
 """
@@ -23,15 +23,15 @@ from brewflow.llm.word_hashes import ASCII_MARKS, WordHasher, text_blocks
 PHRASES = {"cc by": ("cc", "cc-by"), "general public license": ("general", "gpl"),
            "all rights reserved": ("reserved", "reserved")}
 
-#: label: (keyword, the licence's name, as a pattern over words).
+#: label: (keywords, of which each way to write the name has one; the licence's name, as a pattern over words).
 NAMES = {
-    "0bsd": ("0bsd", r"0bsd|zero clause bsd"),
+    "0bsd": ("0bsd zero", r"0bsd|zero clause bsd"),
     "afl-3.0": ("academic", r"academic free license( v(ersion)?)?( 3( 0)?)?"),
     "agpl-3.0": ("affero", r"(gnu )?affero general public license( v(ersion)?)?( 3( 0)?)?"),
     "apache-1.1": ("apache", r"apache( software)? license( v(ersion)?)? 1 1"),
     "apache-2.0": ("apache", r"apache( software)?( license)?( v(ersion)?)? 2 0|apache( software)? license"),
     "artistic-2.0": ("artistic", r"artistic license( 2 0)?"),
-    "bsd-2-clause": ("bsd", r"(simplified bsd|freebsd|bsd 2 clause|2 clause bsd)( license)?"),
+    "bsd-2-clause": ("bsd freebsd", r"(simplified bsd|freebsd|bsd 2 clause|2 clause bsd)( license)?"),
     "bsd-3-clause": ("bsd", r"(new bsd|modified bsd|bsd 3 clause|3 clause bsd)( license)?"),
     "bsd": ("bsd", r"bsd( style)? license"),
     "bsl-1.0": ("boost", r"boost software license( v(ersion)?)?( 1 0)?"),
@@ -52,12 +52,12 @@ NAMES = {
     "isc": ("isc", r"isc license"),
     "lgpl-2.1": ("lesser", r"(gnu )?lesser general public license( v(ersion)?)? 2 1"),
     "lgpl-3.0": ("lesser", r"(gnu )?lesser general public license( v(ersion)?)?( 3( 0)?)?"),
-    "mit": ("mit", r"mit license|expat license"),
+    "mit": ("mit expat", r"mit license|expat license"),
     "mpl-2.0": ("mozilla", r"mozilla public license( v(ersion)?)?( 2 0)?"),
     "ofl-1.1": ("sil", r"sil open font license( v(ersion)?)?( 1 1)?"),
     "postgresql": ("postgresql", r"postgresql license"),
     "public-domain": ("domain", r"(in|into|to) the public domain"),
-    "python-2.0": ("python", r"(python software foundation|psf|python) license( v(ersion)?)?( 2)?"),
+    "python-2.0": ("python psf", r"(python software foundation|psf|python) license( v(ersion)?)?( 2)?"),
     "unlicense": ("unlicense", r"the unlicense"),
     "wtfpl": ("wtfpl", r"wtfpl"),
     "zlib": ("zlib", r"zlib( libpng)? license"),
@@ -82,7 +82,8 @@ KIND = "label:string,first_word:long,n_words:long,confidence:double,every_place:
 
 class Rule(NamedTuple):
     label: str
-    keyword: str
+    #: Separated by spaces; what the pattern matches has one of them at least.
+    keywords: str
     pattern: re.Pattern
     rank: int
     confidence: float
@@ -125,7 +126,7 @@ def licenses(text: Column) -> Column:
     @F.arrow_udf(f"struct<n_words:long,detections:array<struct<{KIND}>>>")
     def scan(texts: pa.Array) -> pa.Array:
         rules, hasher = signature_rules(), WordHasher(ASCII_MARKS)
-        names = sorted({rule.keyword for rule in rules})
+        names = sorted({word for rule in rules for word in rule.keywords.split()})
         joined = np.frombuffer("".join(names).encode(), np.uint8)
         keys, _ = hasher.words(joined, np.cumsum([0, *map(len, names)]))
         rows = []
@@ -140,7 +141,7 @@ def licenses(text: Column) -> Column:
                 if k in has:
                     near = {name for name, key in zip(names, keys.tolist(), strict=True) if key in has[k]}
                     found = detect(data[offsets[k]:offsets[k + 1]].tobytes(),
-                                   [rule for rule in rules if rule.keyword in near])
+                                   [rule for rule in rules if not near.isdisjoint(rule.keywords.split())])
                     row["detections"] = [dict(zip(FIELDS, x, strict=True)) for x in found]
                 rows.append(row)
         return pa.array(rows, pa.struct([("n_words", pa.int64()), ("detections", pa.list_(pa.struct(

@@ -221,6 +221,37 @@ def test_licence_notices(spark, odd_texts):
     assert not any(labels[4:]) and got[5].n_words == 60 and got[8].n_words == 0
 
 
+def ways_to_write(parsed):
+    """What a pattern matches, with and without each optional part."""
+    ways = [""]
+    for kind, value in parsed:
+        kind = str(kind)
+        if kind == "LITERAL":
+            more = [chr(value)]
+        elif kind == "IN":
+            more = ["2" if str(value[0][1]) == "CATEGORY_DIGIT" else "x" if str(value[0][0]) == "CATEGORY" else chr(value[0][1])]
+        elif kind == "BRANCH":
+            more = [way for branch in value[1] for way in ways_to_write(branch)]
+        elif kind == "SUBPATTERN":
+            more = ways_to_write(value[3])
+        elif kind in ("MAX_REPEAT", "MIN_REPEAT"):
+            more = [way * n for n in {value[0], max(value[0], 1)} for way in ways_to_write(value[2])]
+        else:
+            raise ValueError(kind)
+        ways = [a + b for a in ways for b in more]
+    return ways
+
+
+def test_licence_keywords_turn_no_match_away(spark):
+    rules = license_scans.signature_rules()
+    patterns = [pattern for _, pattern in license_scans.NAMES.values()]
+    texts = sorted({way for pattern in patterns for way in ways_to_write(re._parser.parse(pattern))})
+    docs = docs_of(spark, texts).orderBy("doc_id").select(license_scans.licenses(F.col("text")).alias("x"))
+    for text, row in zip(texts, docs.collect(), strict=True):
+        want = license_scans.detect(text.encode(), rules)
+        assert want and [tuple(d) for d in row.x.detections] == want, text
+
+
 def test_quality_measures_match_plain_counts(spark, odd_texts):
     texts = ["a b c d e f a b c d e g\na b\na b\n \n", "one two # *x*\n" * 5, "x " * 30, *odd_texts]
     for r in quality_rules.judge(docs_of(spark, texts)).collect():
