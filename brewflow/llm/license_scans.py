@@ -63,6 +63,48 @@ NAMES = {
     "zlib": ("zlib", r"zlib( libpng)? license"),
 }
 
+#: Usual abbreviations, SPDX identifiers among them, in the same form.
+ABBREVIATIONS = {
+    "agpl-3.0": ("agpl agplv3", r"(agplv3|agpl (v ?|version )?3)( 0)?( only| or later)?"),
+    "epl-1.0": ("epl", r"epl (v ?)?1 0"),
+    "epl-2.0": ("epl", r"epl (v ?)?2 0"),
+    "eupl-1.2": ("eupl", r"eupl (v ?)?1 2"),
+    "gpl-2.0": ("gpl gplv2", r"(gplv2|gpl (v ?|version )?2)( 0)?( only| or later)?"),
+    "gpl-3.0": ("gpl gplv3", r"(gplv3|gpl (v ?|version )?3)( 0)?( only| or later)?"),
+    "lgpl-2.1": ("lgpl lgplv2", r"(lgplv2|lgpl (v ?|version )?2) 1( only| or later)?"),
+    "lgpl-3.0": ("lgpl lgplv3", r"(lgplv3|lgpl (v ?|version )?3)( 0)?( only| or later)?"),
+    "mpl-1.1": ("mpl", r"mpl (v ?)?1 1"),
+    "mpl-2.0": ("mpl", r"mpl (v ?)?2 0"),
+    "ofl-1.1": ("ofl", r"ofl (v ?)?1 1"),
+}
+
+#: Identifiers that are common words or names: they count only where a licence is declared.
+IDENTIFIERS = {"artistic-2.0": "artistic 2 0", "bsl-1.0": "bsl 1 0", "afl-3.0": "afl 3 0", "isc": "isc", "mit": "mit",
+               "postgresql": "postgresql", "python-2.0": "python 2 0", "unlicense": "unlicense", "zlib": "zlib"}
+DECLARED = (r"(?:spdx license identifier|licen[cs]e|(?:licensed|released|distributed) under(?: the)?"
+            r"|(?:0|only|later|clause|mit|isc|zlib) or) {name}")
+
+#: Typical sentences of licences that don't name themselves: (label, keyword, pattern, rank).
+REDISTRIBUTION = "redistribution and use in source and binary forms"
+ENDORSE = r"(?: \S+){1,200}? used to endorse or promote products derived from this software"
+BODIES = [
+    ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy of this "
+     "software and associated documentation files", 5),
+    ("bsl-1.0", "permission", "permission is hereby granted free of charge to any person or organization obtaining a "
+     "copy of the software and accompanying documentation covered by this license", 5),
+    ("isc", "permission", "permission to use copy modify and( or)? distribute this software for any purpose with or "
+     "without fee is hereby granted provided that the above copyright notice", 5),
+    ("0bsd", "permission", "permission to use copy modify and( or)? distribute this software for any purpose with or "
+     "without fee is hereby granted the software is provided", 5),
+    ("bsd-2-clause", "redistribution", REDISTRIBUTION, 5),
+    ("bsd-3-clause", "redistribution", REDISTRIBUTION + ENDORSE, 6),
+    ("bsd-4-clause", "redistribution", REDISTRIBUTION + r"(?: \S+){1,150}? all advertising materials mentioning "
+     "features or use of this software" + ENDORSE, 7),
+    ("zlib", "warranty", "this software is provided as is without any express or implied warranty in no event will "
+     "the authors be held liable", 5),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain", 5),
+]
+
 #: How a notice names its licence: pattern around the name, rank, confidence.
 NOTICES = {
     "identifier": (r"spdx license identifier ({name})", 4, 1.0),
@@ -96,7 +138,10 @@ def signature_rules() -> list[Rule]:
     whole = lambda pattern: re.compile(rf"(?<!\S)(?:{pattern})(?!\S)".encode())
     rules = [Rule(label, keyword, whole(phrase), 0, 0.5, True)
              for phrase, (keyword, label) in PHRASES.items()]
-    for label, (keyword, name) in NAMES.items():
+    rules += [Rule(label, keyword, whole(body), rank, 0.95, False) for label, keyword, body, rank in BODIES]
+    rules += [Rule(label, name.split()[0], whole(DECLARED.replace("{name}", name)), 4, 0.95, False)
+              for label, name in IDENTIFIERS.items()]
+    for label, (keyword, name) in [*NAMES.items(), *ABBREVIATIONS.items()]:
         for pattern, rank, confidence in NOTICES.values():
             rules.append(Rule(label, keyword, whole(pattern.replace("{name}", name)), rank, confidence, False))
     return rules

@@ -221,6 +221,21 @@ def test_licence_notices(spark, odd_texts):
     assert not any(labels[4:]) and got[5].n_words == 60 and got[8].n_words == 0
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("SPDX-License-Identifier: MIT", ["mit"]), ("SPDX-License-Identifier: MIT OR Apache-2.0", ["mit", "apache-2.0"]),
+    ("SPDX-License-Identifier: Apache-2.0 OR MIT", ["apache-2.0", "mit"]), ("the man from MIT", []),
+    *((text, [label]) for text, label in {
+        "GPL-2.0-only": "gpl-2.0", "GPLv3": "gpl-3.0", "LGPL-2.1-or-later": "lgpl-2.1", "LGPLv3": "lgpl-3.0",
+        "AGPLv3": "agpl-3.0", "MPL-2.0": "mpl-2.0", "MPL 1.1": "mpl-1.1", "EPL-1.0": "epl-1.0", "EPL-2.0": "epl-2.0",
+        "EUPL-1.2": "eupl-1.2", "OFL-1.1": "ofl-1.1"}.items()),
+    *((f"SPDX-License-Identifier: {name.replace(' ', '-')}", [label]) for label, name in license_scans.IDENTIFIERS.items()),
+    *((ways[0].replace(" x", " x" * 20), [label]) for label, _, body, _ in license_scans.BODIES
+      for ways in [[re.sub(r"\(\?: \\S\+\)\{[0-9,]+\}\?", " x", body).replace("( or)?", " or")]])])
+def test_licences_without_their_full_name(text, labels):
+    found = license_scans.detect(text.encode(), license_scans.signature_rules())
+    assert [d[0] for d in found] == labels
+
+
 def ways_to_write(parsed):
     """What a pattern matches, with and without each optional part."""
     ways = [""]
@@ -244,7 +259,9 @@ def ways_to_write(parsed):
 
 def test_licence_keywords_turn_no_match_away(spark):
     rules = license_scans.signature_rules()
-    patterns = [pattern for _, pattern in license_scans.NAMES.values()]
+    patterns = [pattern for _, pattern in [*license_scans.NAMES.values(), *license_scans.ABBREVIATIONS.values()]]
+    patterns += [body for _, _, body, _ in license_scans.BODIES]
+    patterns += [f"license {name}" for name in license_scans.IDENTIFIERS.values()]
     texts = sorted({way for pattern in patterns for way in ways_to_write(re._parser.parse(pattern))})
     docs = docs_of(spark, texts).orderBy("doc_id").select(license_scans.licenses(F.col("text")).alias("x"))
     for text, row in zip(texts, docs.collect(), strict=True):
