@@ -12,8 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewflow.llm import (chat_formatting, decontamination, language_id, license_scans, mixing,
-                          near_duplicates, quality_rules, secret_scans, token_counts, url_filters)
+from brewflow.llm import (byte_tokens, chat_formatting, decontamination, language_id, license_scans,
+                          merkle_manifest, mixing, near_duplicates, quality_rules, secret_scans,
+                          token_alignment, token_counts, url_filters)
 from brewflow.session import scratch_path
 from brewflow.sources.tables import read_table
 
@@ -123,3 +124,34 @@ def token_totals(spark: SparkSession, tables: str, ranks_file: str | None = None
     totals.commit("delete toxic", token_counts.deleted(counts.join(toxic, "doc_id")))
     totals.commit("clean symbols", token_counts.revised(changed))
     return totals.totals()
+
+
+def token_links(spark: SparkSession, tables: str, tokenizer_file: str | None = None,
+                model_file: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer cover each document."""
+    folder = os.environ.get("TOKENIZER_DIR", "")
+    return token_alignment.link_statistics(read_table(spark, tables, "documents"),
+                                           tokenizer_file or os.path.join(folder, "byte_bpe_50k.json"),
+                                           model_file or os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def document_proofs(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's proof under one digest of the corpus, tried on a copy in which
+    a seventh of the documents claim a character more than they have."""
+    changed = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 0
+    digest = lambda n_chars: merkle_manifest.row_digest(
+        F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    leaf, n_chars = digest(F.col("n_chars")), F.col("n_chars")
+    leaves = read_table(spark, tables, "documents").select(
+        "doc_id", "lang", leaf.alias("leaf"), F.when(changed, digest(n_chars + 1)).otherwise(leaf).alias("claimed"))
+    return merkle_manifest.build(leaves, "lang").verify()
+
+
+def document_tokens(spark: SparkSession, tables: str, ranks_file: str | None = None) -> DataFrame:
+    """Each document's token ids, and what they decode to, as digests."""
+    tokenizer = byte_tokens.ByteTokenizer(
+        ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    ids = read_table(spark, tables, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                      F.sha2(byte_tokens.packed("ids"), 256).alias("ids_sha256"),
+                      F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"))
