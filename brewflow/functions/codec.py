@@ -26,23 +26,27 @@ def message_text(col: Column) -> Column:
 
 
 def message_items(text: Column) -> Column:
-    """JSON text parsed as the first of two list items, the second being 0.
+    """JSON text parsed as the first of two list items, the second being a hash of the text.
 
     The parser ignores what follows the first value of a text.  Inside a list,
-    whatever follows it shows: the second item isn't a lone 0 then.
+    whatever follows it takes the hash's place, and no text holds its own hash.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
-def lone_message(items: Column) -> Column:
-    """The message in ``message_items``; NULL when its text was not one JSON value."""
-    alone = (F.try_variant_get(items, "$[1]", "int") == 0) & F.variant_get(items, "$[2]", "variant").isNull()
-    return F.when(alone, F.variant_get(items, "$[0]", "variant"))
+def lone_message(items: Column, text: Column) -> Column:
+    """``message_items(text)``; NULL when the text was not one JSON value."""
+    return F.when(F.try_variant_get(items, "$[1]", "long") == F.xxhash64(text), items)
+
+
+def field_path(name: str) -> str:
+    """Where a top-level field of the message lies in ``message_items``."""
+    return f"$[0].{name}"
 
 
 def json_kind(variant: Column, name: str) -> Column:
     """The JSON type of one top-level field ('STRING', 'BIGINT', 'VOID', ...)."""
-    return F.schema_of_variant(F.variant_get(variant, f"$.{name}", "variant"))
+    return F.schema_of_variant(F.variant_get(variant, field_path(name), "variant"))
 
 
 def is_json_number(kind: Column) -> Column:
@@ -57,7 +61,7 @@ def parse_time(text: Column) -> Column:
 
 def field_value(variant: Column, field: Field) -> Column:
     """Read one declared field, NULL unless its JSON kind matches."""
-    path = f"$.{field.name}"
+    path = field_path(field.name)
     kind = json_kind(variant, field.name)
     if field.kind == TEXT:
         return F.when(kind == "STRING", F.try_variant_get(variant, path, "string"))

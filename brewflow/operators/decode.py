@@ -24,12 +24,12 @@ NO_EVENT_TIME = "no_event_time"
 
 
 def with_message(records: DataFrame, payload: str, keep=()) -> DataFrame:
-    """The ``keep`` columns, the payload's text and its parsed JSON."""
+    """The ``keep`` columns, the payload's text and its parsed JSON (see ``message_items``)."""
     # Parsed in a projection of its own: the optimizer keeps an expensive column
     # that is read several times from being computed anew for each reader.
     return (records.select(*keep, message_text(F.col(payload)).alias(TEXT))
             .select(*keep, TEXT, message_items(F.col(TEXT)).alias("_items"))
-            .select(*keep, TEXT, lone_message(F.col("_items")).alias(MESSAGE)))
+            .select(*keep, TEXT, lone_message(F.col("_items"), F.col(TEXT)).alias(MESSAGE)))
 
 
 def decode(records: DataFrame, fields, payload: str = "value", keep=(),
@@ -96,10 +96,5 @@ def strict_decode(records: DataFrame, fields, payload: str = "value", keep=()) -
     return guarded.select(*keep, *decoded_fields(F.col(MESSAGE), fields))
 
 
-def has_bad_message(records: DataFrame, fields, payload: str) -> bool:
-    """Whether any message is bad; stops at the first one found."""
-    return not quarantine(records, fields, payload, keep=()).limit(1).isEmpty()
-
-
 __all__ = ["decode", "decode_priced", "decode_unpriced", "quarantine", "strict_decode",
-           "has_bad_message", "bad_reason", "fence", "PRICED_FIELDS", "UNPRICED_FIELDS"]
+           "bad_reason", "fence", "PRICED_FIELDS", "UNPRICED_FIELDS"]

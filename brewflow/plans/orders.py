@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewflow.functions.codec import (encode_json, field_value, is_json_number, is_object,
+from brewflow.functions.codec import (encode_json, field_path, field_value, is_json_number, is_object,
                                       json_kind, wire_columns)
 from brewflow.functions.dates import date_parts
 from brewflow.functions.pricing import line_total
@@ -83,14 +83,11 @@ def quarantine_unpriced_records(spark: SparkSession, tables_dir: str,
 def strict_decode_priced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode the topic, stopping with an error if any message is bad.
 
-    The bad-message check runs first and stops at the first bad record, so
-    nothing downstream starts; the returned plan also carries the check, so
-    a bad message appearing later fails it rather than passing as NULLs.
+    The check is part of the plan, so each message is parsed once, and nothing
+    that the query writes is committed after a bad one.
     """
     use_utc(spark)
     records = topic_messages(spark, tables_dir)
-    if dec.has_bad_message(records, PRICED_FIELDS, "value"):
-        raise ValueError("the topic holds bad order messages; strict decoding stops here")
     return dec.strict_decode(records, PRICED_FIELDS, "value")
 
 
@@ -156,9 +153,9 @@ def verify_supplied_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     msg = dec.with_message(records, "value", ["partition", "offset"])
     fields = {f.name: f for f in PRICED_FIELDS}
     kind = json_kind(F.col(dec.MESSAGE), "total_amount")
-    supplied = (F.when(is_json_number(kind), F.try_variant_get(dec.MESSAGE, "$.total_amount", "double"))
+    supplied = (F.when(is_json_number(kind), F.try_variant_get(dec.MESSAGE, field_path("total_amount"), "double"))
                 .when(kind == "STRING",
-                      F.try_variant_get(dec.MESSAGE, "$.total_amount", "string").try_cast("double")))
+                      F.try_variant_get(dec.MESSAGE, field_path("total_amount"), "string").try_cast("double")))
     rows = msg.select(
         "partition", "offset",
         is_object(F.col(dec.TEXT), F.col(dec.MESSAGE)).alias("_object"),

@@ -76,12 +76,18 @@ def test_quarantine_reasons(spark):
                    5: "no_event_time", 6: "no_event_time", 7: "no_event_time"}
 
 
+@pytest.mark.parametrize("after", ["x", ",0", ",0] junk", ",0]", "]", " {}", ",1,0"])
+def test_nothing_may_follow_the_object(spark, after):
+    df = spark.createDataFrame([(json.dumps(PRICED) + after,), (json.dumps(PRICED) + " \n",)], "value string")
+    assert [r["uuid"] for r in dec.decode_priced(df).collect()] == [None, PRICED["uuid"]]
+    assert [r["reason"] for r in dec.quarantine(df, PRICED_FIELDS, "value", []).collect()] == ["malformed"]
+
+
 def test_strict_decode(spark):
     good = spark.createDataFrame([(json.dumps(PRICED),)], "value string")
     assert dec.strict_decode(good, PRICED_FIELDS).collect() == \
         dec.decode_priced(good).collect()
     bad = spark.createDataFrame([(json.dumps(PRICED),), ("",)], "value string")
-    assert dec.has_bad_message(bad, PRICED_FIELDS, "value")
     with pytest.raises(Exception):
         dec.strict_decode(bad, PRICED_FIELDS).collect()
 
