@@ -20,7 +20,8 @@ from brewflow.llm.word_hashes import ASCII_MARKS, BASE, WordHasher, list_column,
 
 #: 1 looks at a word, 0 ignores it.
 MASKS = ("111111", "1101011001", "11001010011", "1010110111")
-#: An equal word counts 1, a changed one takes 2 away; a passage reaches this sum.
+#: An equal word counts 1, a changed one takes 2 away; a passage reaches this sum,
+#: or that of its whole item where the item is shorter.
 LEAST = 8
 CHANGED = -2
 #: Words of benchmark items that one pass over the documents looks for.
@@ -114,7 +115,7 @@ def leaks(text: Column, items: Items) -> Column:
                 end = min(len(own), at[text + 1] - shift)
                 equal = own[skip:end] == words[shift + skip:shift + end]
                 first, last, total = best_stretch(equal)
-                if total >= LEAST:
+                if total >= min(LEAST, len(own)):
                     found[row + text].append((shared.ids[item], shift + skip + first - at[text],
                                               last - first, equal[first:last].sum()))
         rows = [np.array(x, np.int64).reshape(-1, 4) for x in found]
@@ -147,7 +148,8 @@ def all_leaks(text: Column, benchmark: DataFrame) -> Column:
     """The passages of every benchmark item in a whole text.
 
     An array of item_id, first_word, n_words and n_equal.  Items and documents
-    without text, and items shorter than six words, match nothing; an item
+    without text match nothing, nor do items shorter than six words, which ordinary
+    texts hold by chance; items of six or seven words have to stand there whole.  An item
     that stands twice in a text is listed twice.  Rows that repeat an item
     repeat its matches.  A pass over the documents looks for all blocks of
     items.
