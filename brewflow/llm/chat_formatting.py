@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 SYSTEM = "system"
 NOBODY = "unknown"
 OPEN, CLOSE, END = "<|", "|>", "<|end|>"
-#: Turns of a dialogue in one part, so that a dialogue of any length fits.
-TURNS_PER_PART = 256
 
 
 def _plain(text: Column) -> Column:
@@ -45,12 +43,13 @@ def _render(turns: Column, assistant: Column) -> Column:
         F.array_join(state["pieces"], "").alias("text"), state["learned"].alias("learned")))
 
 
-def perspectives(turns: DataFrame, speaker: str = "role", turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def perspectives(turns: DataFrame, speaker: str = "role", turns_per_part: int | None = None) -> DataFrame:
     """Render dialogues of (conv_id, turn, text, and the speaker's column).
 
-    Returns conv_id, assistant (the speaker who is learned), part (0, 1, ...
-    for each ``turns_per_part`` turn numbers), text and learned: the ranges of
-    ``text`` that count for the loss.  Turns stand in the order of their
+    Returns conv_id, assistant (the speaker who is learned), part, text and
+    learned: the ranges of ``text`` that count for the loss.  A dialogue is one
+    text (part 0), written once for each participant; with ``turns_per_part`` it
+    is cut into parts 0, 1, ... of so many turn numbers.  Turns stand in the order of their
     number, NULL first.  A turn that is repeated exactly counts once; different
     turns with one number all stay, by speaker and text.  A NULL speaker is
     called ``unknown`` and a NULL text is an empty turn.  Nothing tells which
@@ -60,7 +59,8 @@ def perspectives(turns: DataFrame, speaker: str = "role", turns_per_part: int =
     """
     named = turns.select("conv_id", "turn", F.coalesce(speaker, F.lit(NOBODY)).alias("speaker"), "text")
     named = named.withColumn("alone", F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "speaker", "text")))
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part")
+    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0)
+    part = F.coalesce(part.cast("long"), F.lit(0)).alias("part")
     parts = named.groupBy("conv_id", "alone", part).agg(
         F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns"))
     speakers = (named.filter(F.col("speaker") != SYSTEM)
