@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brewflow.llm.row_keys import ROW, with_row_keys
+from brewflow.llm.row_keys import free_name, with_row_keys
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -184,10 +184,11 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     is taken, with ``shard`` and ``shard_order`` (replaced if ``docs`` has them).
     To write it shard by shard, repartition by ``shard`` and sort within
     partitions by ``shard_order``."""
-    rows = with_row_keys(docs)
-    plan = (mix(rows, **options, also=(ROW,)).filter(F.size("places") > 0)
-            .select(ROW, F.col("places").alias("_places")))
-    return (rows.join(plan, ROW)
-            .withColumn("_place", F.explode("_places"))
-            .withColumns({"shard": F.col("_place.shard"), "shard_order": F.col("_place.order")})
-            .drop(ROW, "_places", "_place"))
+    rows, row = with_row_keys(docs)
+    places, place = free_name(docs, "_places"), free_name(docs, "_place")
+    plan = (mix(rows, **options, also=(row,)).filter(F.size("places") > 0)
+            .select(row, F.col("places").alias(places)))
+    return (rows.join(plan, row)
+            .withColumn(place, F.explode(places))
+            .withColumns({"shard": F.col(f"{place}.shard"), "shard_order": F.col(f"{place}.order")})
+            .drop(row, places, place))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewflow.llm.components import connected_components
-from brewflow.llm.row_keys import ROW, with_row_keys
+from brewflow.llm.row_keys import with_row_keys
 from brewflow.llm.word_hashes import BASE, SPACES, WordHasher, list_column, mix, text_blocks
 from brewflow.session import shared_dir
 
@@ -190,11 +190,11 @@ def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PER
 
     Each row counts by itself, whether its doc_id is missing, repeated or neither.
     """
-    rows = with_row_keys(docs)
-    groups = (near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), width, percent)
-              .select(F.col("doc_id").alias(ROW), "component_id").checkpoint())
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))
-    stay = (groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id")
-            .agg(first.alias("first")).select(f"first.{ROW}"))
-    gone = groups.select(ROW).join(stay, ROW, "left_anti")
-    return rows.join(gone, ROW, "left_anti").drop(ROW)
+    rows, row = with_row_keys(docs)
+    groups = (near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), width, percent)
+              .select(F.col("doc_id").alias(row), "component_id").checkpoint())
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))
+    stay = (groups.join(rows.select(row, "doc_id"), row).groupBy("component_id")
+            .agg(first.alias("first")).select(f"first.{row}"))
+    gone = groups.select(row).join(stay, row, "left_anti")
+    return rows.join(gone, row, "left_anti").drop(row)

@@ -15,11 +15,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brewflow.llm.row_keys import ROW, with_row_keys
+from brewflow.llm.row_keys import free_name, with_row_keys
 from brewflow.session import shared_dir
 
 #: What may be a credential: 16 characters or more, a digit or capitals among them.
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[a-z_+/-]*[A-Z0-9])[A-Za-z0-9_+/-]{16,}={0,2}"
+START = r"(?<![A-Za-z0-9_+/-])(?=[a-z_+/-]*[A-Z0-9])"
+RUN = r"[A-Za-z0-9_+/-]{16,}={0,2}"
 BEFORE = 40
 AFTER = 20
 CREDENTIAL_WORD = r"(?i)(api.?key|secret|token|passw|pwd|credential|private|bearer|auth)"
@@ -33,18 +34,17 @@ REMOVED = "[credential removed]"
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """(doc_id, secret, path, before, after), each distinct run once per document.
-
-    The neighbouring text is that of the first place where the run stands.
+    """(doc_id, content, secret, path, before, after): every run with its neighbouring
+    text, once for each different neighbourhood in a document.  ``content`` is a hash
+    of the text, which tells documents without doc_id apart.
     """
-    text, secret = F.col("text"), F.col("secret")
-    at = F.instr(text, secret)
-    first = F.greatest(at - BEFORE, F.lit(1))
-    return (docs.select(F.col("doc_id"), "text", F.col(path).cast("string").alias("path"))
-            .withColumn("secret", F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))))
-            .select("doc_id", "secret", "path",
-                    F.substring(text, first, at - first).alias("before"),
-                    F.substring(text, at + F.length(secret), F.lit(AFTER)).alias("after")))
+    # Each match looks back and ahead without taking that text from its neighbours.
+    around = rf"{START}(?=[A-Za-z0-9_+/-]{{16}})(?<=(^.{{0,{BEFORE - 1}}}|.{{{BEFORE}}}))({RUN})(?=(.{{0,{AFTER}}}))"
+    before, secret, after = (F.regexp_extract_all("text", F.lit(f"(?s){around}"), F.lit(group)) for group in (1, 2, 3))
+    return (docs.select("doc_id", F.xxhash64("text").alias("content"), F.col(path).cast("string").alias("path"),
+                        F.explode(F.array_distinct(F.arrays_zip(
+                            before.alias("before"), secret.alias("secret"), after.alias("after")))).alias("found"))
+            .select("doc_id", "content", "found.secret", "path", "found.before", "found.after"))
 
 
 def word_pieces(text: Column) -> Column:
@@ -132,8 +132,10 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, path: str = "source
     ``labelled`` holds reviewed findings (secret, path, before, after, label);
     without it, findings of ``docs`` are labelled by their format.  If those
     are all of one kind, no forest can be trained and the format decides alone:
-    a finding is a credential if ``label_by_format`` says so.  NULL and empty
-    texts have no candidates; a NULL path counts as an ordinary one.
+    a finding is a credential if ``label_by_format`` says so.  A run that stands at
+    several places of a document is judged at each; the most suspicious place counts
+    and is returned.  NULL and empty texts have no candidates; a NULL path counts as
+    an ordinary one.  Rows that repeat a doc_id and its text count once.
     """
     shared_dir(docs.sparkSession)
     words = corpus_words(docs).checkpoint()
@@ -145,16 +147,21 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, path: str = "source
     else:
         ready = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found)
         scored = model.transform(ready).withColumn("probability", vector_to_array("probability")[1])
-    return scored.select("doc_id", "secret", "path", "before", "after", "probability",
-                         (F.col("probability") >= least).alias("is_secret"))
+    worst = F.max(F.struct("probability", "before", "after"))
+    return (scored.groupBy("doc_id", "content", "secret", "path").agg(worst.alias("worst"))
+            .select("doc_id", "secret", "path", "worst.before", "worst.after", "worst.probability",
+                    (F.col("worst.probability") >= least).alias("is_secret")))
 
 
 def remove_secrets(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with each credential in ``text`` replaced by a note; all rows stay."""
-    rows = with_row_keys(docs)
-    found = (scan(rows.withColumn("doc_id", F.col(ROW)), **options).filter("is_secret")
-             .groupBy(F.col("doc_id").alias(ROW)).agg(F.collect_set("secret").alias("_secrets")))
-    cleaned = F.aggregate("_secrets", F.col("text"), lambda text, s: F.replace(text, s, F.lit(REMOVED)))
-    return (rows.join(found, ROW, "left")
-            .withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(cleaned))
+    rows, row = with_row_keys(docs)
+    secrets = free_name(docs, "_secrets")
+    # The longest first, as one credential may be part of another.
+    longest = F.sort_array(F.collect_set(F.struct(F.length("secret"), "secret")), asc=False)
+    found = (scan(rows.withColumn("doc_id", F.col(row)), **options).filter("is_secret")
+             .groupBy(F.col("doc_id").alias(row)).agg(longest["secret"].alias(secrets)))
+    cleaned = F.aggregate(secrets, F.col("text"), lambda text, s: F.replace(text, s, F.lit(REMOVED)))
+    return (rows.join(found, row, "left")
+            .withColumn("text", F.when(F.col(secrets).isNull(), F.col("text")).otherwise(cleaned))
             .select(*docs.columns))

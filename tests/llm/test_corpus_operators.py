@@ -12,12 +12,13 @@ from brewflow.llm import (chat_formatting, components, decontamination, language
                           mixing, near_duplicates, quality_rules, secret_scans, token_counts, url_filters)
 from brewflow.session import scratch_path
 
-DOCS = "doc_id long, text string, lang string, source string, size string, shard string, word string"
+DOCS = ("doc_id long, text string, lang string, source string, size string, shard string, word string, "
+        "_row string, _secrets string, _places string, _place string, content string")
 
 
 def docs_of(spark, texts, sources=None, langs=None):
     """Documents with extra columns whose names operators use themselves."""
-    rows = [(i, t, langs[i] if langs else "en", sources[i] if sources else "a", "x", "y", "z")
+    rows = [(i, t, langs[i] if langs else "en", sources[i] if sources else "a", "x", "y", "z", *"stuvw")
             for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, DOCS)
 
@@ -137,6 +138,9 @@ def test_benchmark_passages_are_found_despite_changed_words(spark, odd_texts):
     assert (got[1, 1].n_words, got[1, 1].n_equal) == (30, 28)
     assert decontamination.drop_leaks(docs_of(spark, texts), bench).count() == len(texts) - 3
     assert decontamination.find_leaks(docs_of(spark, texts), bench.limit(0)).count() == 0
+    short = spark.createDataFrame([(n, " ".join(around[:n])) for n in (5, 6, 7)], "item_id long, text string")
+    found = decontamination.find_leaks(docs_of(spark, [" ".join(around), " ".join(around[1:])]), short).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 6), (0, 7)}
 
 
 def test_secrets_are_told_from_numbers_and_words(spark, odd_texts):
@@ -149,12 +153,28 @@ def test_secrets_are_told_from_numbers_and_words(spark, odd_texts):
     found = secret_scans.scan(docs).collect()
     assert {r.secret for r in found if r.is_secret} == {*keys}
     clean = {r.doc_id: r for r in secret_scans.remove_secrets(docs).collect()}
-    assert len(clean) == len(texts + odd_texts) and clean[0].word == "z"
+    assert len(clean) == len(texts + odd_texts) and clean[0][6:] == ("z", *"stuvw")
     assert clean[0].text == f"some plain text with password={secret_scans.REMOVED} in it"
     assert all(clean[i].text == t for i, t in enumerate(texts + odd_texts) if i >= 30)
     assert secret_scans.scan(docs.limit(0)).count() == 0
 
 
+def test_secrets_inside_others_and_at_several_places(spark):
+    rng = random.Random(6)
+    # These credentials are random characters made up for the test.
+    keys = ["".join(rng.choices("0123456789abcdef", k=32)) for _ in range(40)]
+    texts = [f"some plain text with password={k} in it" for k in keys]
+    texts += ["call %d or Thisisaverylongordinaryword now" % rng.randrange(10 ** 16, 10 ** 17) for _ in range(40)]
+    texts += [f"secret={keys[0]} and secret={keys[0]}zz99 here", f"{keys[1]} {'x ' * 40}\napi_key={keys[1]}\n{'y ' * 40} {keys[1]}"]
+    docs = docs_of(spark, texts)
+    clean = {r.doc_id: r.text for r in secret_scans.remove_secrets(docs).collect()}
+    note = secret_scans.REMOVED
+    assert clean[80] == f"secret={note} and secret={note} here"
+    assert clean[81] == f"{note} {'x ' * 40}\napi_key={note}\n{'y ' * 40} {note}"
+    places = {(r.before, r.after) for r in secret_scans.find_candidates(docs.filter("doc_id = 81")).collect()}
+    assert places == {("", " " + "x " * 9 + "x"), (("x " * 40)[-31:] + "\napi_key=", "\n" + "y " * 9 + "y"), (" " + ("y " * 40 + " ")[-39:], "")}
+
+
 def test_mixture_meets_targets_and_is_repeatable(spark, odd_texts):
     rng = random.Random(3)
     texts = [" ".join(["w"] * rng.randrange(1, 60)) for _ in range(900)] + odd_texts
@@ -202,7 +222,9 @@ def test_each_participant_is_the_assistant_once(spark):
     assert sorted((r.assistant, r.text) for r in got if r.conv_id is None) == [
         ("ann", "<|assistant|>\nlost<|end|>\n"), ("bob", "<|assistant|>\nlost too<|end|>\n")]
     assert sorted((r.conv_id, r.assistant, r.part) for r in got if r.conv_id is not None) == [
-        (1, "ann", 0), (1, "bob", 0), (1, "unknown", 0), (2, "ann", 0), (2, "ann", 1), (2, "bob", 0), (2, "bob", 1)]
+        (1, "ann", 0), (1, "bob", 0), (1, "unknown", 0), (2, "ann", 0), (2, "bob", 0)]
+    assert [r.text for r in got if r.conv_id == 2 and r.assistant == "ann"] == [
+        "<|user bob|>\nearly<|end|>\n<|assistant|>\nlate<|end|>\n"]
     ann = next(r for r in got if (r.conv_id, r.assistant) == (1, "ann"))
     assert ann.text == ("<|system|>\nbe kind<|end|>\n<|assistant|>\nhi < |end|><|end|>\n"
                         "<|user bob|>\nhello<|end|>\n<|user unknown|>\n<|end|>\n")
