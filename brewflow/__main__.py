@@ -66,9 +66,9 @@ def main(argv=None) -> int:
         messages = read_kafka(spark, args.topic, args.broker)
         feed = Feed(PRICED, "value")
     else:
-        from brewflow.sources.kinesis import read_kinesis, settled_now
+        from brewflow.sources.kinesis import read_kinesis, utc_now
         # The start is taken once, so that every query reads the same records.
-        start = settled_now()
+        start = utc_now()
 
         def messages(role):
             return read_kinesis(spark, args.streamName, start, args.region)

@@ -1,19 +1,14 @@
 """A Kinesis data source (format ``kinesis``) for streaming reads and for publishing.
 
 Reading
-    A micro-batch is a span of arrival times, from where the last one ended to
-    a few seconds ago.  Each batch lists the shards anew and reads every shard
-    in a task of its own, so a shard that a split or merge opens is read from
-    its first record, and one that closes is read to its end.  Its children
-    take records only after that, so no batch holds a child's records before
-    those of its parents.  No record passes through the planner, and a task
-    holds one page of records at a time.  The checkpoint stores where the last
-    span ended; a restarted query goes on there, in the shards of that time
-    and in those born since.
-
-    Kinesis does not promise that arrival times grow within a shard.  A task
-    therefore reads ``SETTLE`` more on both sides of its span and keeps the
-    records that belong to it: each record is in one span only.
+    The offset of a query holds the last sequence number read of each shard.  A
+    micro-batch reads every shard from there to a record that arrived just now,
+    so each record is in one batch only, however late it became readable, and a
+    batch that is run again holds the same records.  Shards are listed anew for
+    each batch.  One that a split or merge opened is read from its first record,
+    by the task that reads what is left of its parents, after them.  A restarted
+    query goes on at the saved numbers.  The planner sees a few records of a
+    shard at most, to learn where a batch ends; a task holds one page at a time.
 
 Writing
     Rows of ``stream_name``, ``partition_key`` and ``data`` are put in batches
@@ -37,8 +32,10 @@ from brewflow.schemas import KINESIS_RECORD_SCHEMA
 from brewflow.session import ship_package
 
 FORMAT = "kinesis"
-#: How long after its arrival time a record may become readable, or out of order.
-SETTLE = dt.timedelta(seconds=10)
+#: A batch ends at a record that arrived no longer ago than this, if there is one.
+RECENT = dt.timedelta(seconds=1)
+#: The service keeps records for a year at most.
+KEPT = dt.timedelta(days=365)
 #: What one put request may hold; the service takes 500 records and 5 MB.
 PUT_RECORDS = 500
 PUT_BYTES = 4_000_000
@@ -56,71 +53,130 @@ def connect(options):
 
 # ----------------------------------------------------------------- reading
 
-class ShardSpan(InputPartition):
-    """The records of one shard that arrived in [since, until)."""
+class ShardSpans(InputPartition):
+    """What a batch reads of related shards: (shard, after, until), parents first.
 
-    def __init__(self, shard_id: str, since: dt.datetime, until: dt.datetime):
-        self.shard_id, self.since, self.until = shard_id, since, until
+    ``after`` and ``until`` are sequence numbers; ``after`` is empty for a shard's
+    first record, or ``@`` and a time for the first one that arrived from then on.
+    """
+
+    def __init__(self, spans: list[tuple[str, str, str]]):
+        self.spans = spans
 
 
-def list_shards(api, stream: str) -> list[str]:
-    """Every shard that still holds records, open or closed."""
+def list_shards(api, stream: str) -> dict[str, dict]:
+    """Every shard that still holds records, open or closed, by its id."""
     page = api.list_shards(StreamName=stream)
     shards = list(page["Shards"])
     while page.get("NextToken"):
         page = api.list_shards(NextToken=page["NextToken"])
         shards += page["Shards"]
-    return [shard["ShardId"] for shard in shards]
+    return {shard["ShardId"]: shard for shard in shards}
+
+
+def parents(shard: dict) -> list[str]:
+    return [shard[name] for name in ("ParentShardId", "AdjacentParentShardId") if shard.get(name)]
 
 
-def read_span(api, stream: str, span: ShardSpan) -> Iterator[tuple]:
-    """The span's records in the shard's order, page by page."""
-    iterator = api.get_shard_iterator(
-        StreamName=stream, ShardId=span.shard_id, ShardIteratorType="AT_TIMESTAMP",
-        Timestamp=span.since - SETTLE)["ShardIterator"]
+def records_from(api, stream: str, shard: str, after: str, limit: int = 10_000) -> Iterator[dict]:
+    """A shard's records after a position (see ``ShardSpans``), up to the newest."""
+    if after.startswith("@"):
+        place = {"ShardIteratorType": "AT_TIMESTAMP", "Timestamp": dt.datetime.fromisoformat(after[1:])}
+    elif after:
+        place = {"ShardIteratorType": "AFTER_SEQUENCE_NUMBER", "StartingSequenceNumber": after}
+    else:
+        place = {"ShardIteratorType": "TRIM_HORIZON"}
+    iterator = api.get_shard_iterator(StreamName=stream, ShardId=shard, **place)["ShardIterator"]
     while iterator:
-        page = api.get_records(ShardIterator=iterator, Limit=10_000)
-        for record in page["Records"]:
-            arrived = record["ApproximateArrivalTimestamp"].astimezone(dt.timezone.utc)
-            if arrived >= span.until + SETTLE:
-                return
-            if span.since <= arrived < span.until:
-                yield (stream, span.shard_id, record["SequenceNumber"], record["PartitionKey"],
-                       record["Data"], arrived.replace(tzinfo=None))
+        page = api.get_records(ShardIterator=iterator, Limit=limit)
+        yield from page["Records"]
         if page.get("MillisBehindLatest") == 0:
             return
         iterator = page.get("NextShardIterator")
 
 
-def settled_now() -> dt.datetime:
-    """The newest time up to which all records can be read."""
-    return dt.datetime.now(dt.timezone.utc) - SETTLE
+def read_spans(api, stream: str, spans: list[tuple[str, str, str]]) -> Iterator[tuple]:
+    """The records of these spans, one shard after the other."""
+    for shard, after, until in spans:
+        for record in records_from(api, stream, shard, after):
+            if int(record["SequenceNumber"]) > int(until):
+                break
+            arrived = record["ApproximateArrivalTimestamp"].astimezone(dt.timezone.utc)
+            yield (stream, shard, record["SequenceNumber"], record["PartitionKey"], record["Data"],
+                   arrived.replace(tzinfo=None))
+
+
+def newest(api, stream: str, shard: dict, now: dt.datetime, since: dt.datetime) -> str | None:
+    """A sequence number up to which a shard can be read now; None if no record
+    arrived from ``since`` on.
+
+    A busy shard gives the first record of the last second.  For a quiet one, ever
+    longer times back are looked at until they hold a record; the last one counts.
+    """
+    if ending := shard["SequenceNumberRange"].get("EndingSequenceNumber"):
+        return ending
+    at, last = max(now - RECENT, since), None
+    for last in records_from(api, stream, shard["ShardId"], f"@{at.isoformat()}", limit=1):
+        break
+    while last is None and at > since:
+        at = max(now - (now - at) * 4, since)
+        for last in records_from(api, stream, shard["ShardId"], f"@{at.isoformat()}"):
+            pass
+    return last and last["SequenceNumber"]
+
+
+def families(shards: dict[str, dict], wanted: set[str]) -> list[list[str]]:
+    """``wanted`` shards by relationship, each family with parents before children."""
+    family = {shard: [shard] for shard in wanted}
+    # A child's id is greater than its parents'.
+    for child in sorted(wanted):
+        for parent in parents(shards[child]):
+            if parent in family and family[parent] is not family[child]:
+                joined = sorted(family[parent] + family[child])
+                family |= dict.fromkeys(joined, joined)
+    return [members for shard, members in sorted(family.items()) if members[0] == shard]
+
+
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
 
 
 class KinesisStreamReader(DataSourceStreamReader):
-    def __init__(self, options):
-        self.options = options
+    def __init__(self, options, api=connect, now=utc_now):
+        self.options, self.api, self.now = options, api, now
         self.stream = options["streamName"]
+        self.known: dict[str, str] = {}
 
     def initialOffset(self) -> dict:
-        # A later start than this would let the first batch end before it begins.
-        start, latest = self.options.get("startTimestamp"), settled_now()
+        start, now = self.options.get("startTimestamp"), self.now()
         if start:
-            latest = min(latest, dt.datetime.fromisoformat(start).replace(tzinfo=dt.timezone.utc))
-        return {"arrived_before": latest.isoformat()}
+            now = min(now, dt.datetime.fromisoformat(start).replace(tzinfo=dt.timezone.utc))
+        self.known = dict.fromkeys(list_shards(self.api(self.options), self.stream), f"@{now.isoformat()}")
+        return self.known
 
     def latestOffset(self) -> dict:
-        return {"arrived_before": settled_now().isoformat()}
-
-    def partitions(self, start: dict, end: dict) -> list[ShardSpan]:
-        since, until = (dt.datetime.fromisoformat(at["arrived_before"]) for at in (start, end))
-        if until <= since:
-            return []
-        return [ShardSpan(shard, since, until)
-                for shard in list_shards(connect(self.options), self.stream)]
-
-    def read(self, partition: ShardSpan) -> Iterator[tuple]:
-        return read_span(connect(self.options), self.stream, partition)
+        api, now, latest = self.api(self.options), self.now(), {}
+        for name, shard in list_shards(api, self.stream).items():
+            known = self.known.get(name, "")
+            since = dt.datetime.fromisoformat(known[1:]) if known.startswith("@") else now - KEPT
+            last = newest(api, self.stream, shard, now, since)
+            # Arrival times may be out of order, but a position never moves back.
+            if last is None or known.isdigit() and int(known) > int(last):
+                last = known
+            if last:
+                latest[name] = last
+        self.known = latest
+        return latest
+
+    def partitions(self, start: dict, end: dict) -> list[ShardSpans]:
+        self.known = self.known or end
+        wanted = {shard for shard, last in end.items() if start.get(shard) != last}
+        shards = list_shards(self.api(self.options), self.stream) if wanted else {}
+        return [ShardSpans([(shard, start.get(shard, ""), end[shard]) for shard in family])
+                for family in families(shards, wanted & {*shards})]
+
+    def read(self, partition: ShardSpans) -> Iterator[tuple]:
+        return read_spans(self.api(self.options), self.stream, partition.spans)
 
 
 # ----------------------------------------------------------------- writing
@@ -210,7 +266,7 @@ def register(spark: SparkSession, name: str = FORMAT) -> str:
 
 def read_kinesis(spark: SparkSession, stream: str, start: dt.datetime | None = None,
                  region: str = "us-east-1") -> DataFrame:
-    """A stream's records from ``start`` (UTC) on, ``settled_now()`` at the latest.
+    """A stream's records from ``start`` (UTC) on, by default from now.
 
     Queries of one job that should see the same records are given the same
     ``start``.  Each call registers a data source of its own.

@@ -1,13 +1,18 @@
 """The Kinesis data source against a made-up service, and replays of recordings."""
 
 import datetime as dt
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from brewflow.schemas import KAFKA_RECORD_SCHEMA
 from brewflow.sources import kinesis
 from brewflow.sources.replay import replay
 
+# The stand-in's code travels with the job, as workers can't import the tests.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 T0 = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
 
 
@@ -16,29 +21,48 @@ def at(seconds):
 
 
 class Service:
-    """Stands in for the Kinesis API: invented records, readable from their arrival on."""
+    """Stands in for the Kinesis API: invented records, readable from their arrival on
+    or, if they have a fourth value, from then on."""
+
+    def __init__(self, records, parents, clock=None):
+        self.records, self.parents, self.clock = records, parents, clock
+        self.time, self.puts, self.refuse = T0, [], 0
+
+    @property
+    def now(self):
+        return at(float(self.clock.read_text())) if self.clock else self.time
+
+    @now.setter
+    def now(self, time):
+        self.time = time
 
-    def __init__(self, records):
-        self.records, self.now, self.puts, self.refuse = records, T0, [], 0
+    def readable(self, shard):
+        return [r for r in self.records if r[0] == shard and r[-1] <= self.now]
 
     def list_shards(self, StreamName=None, NextToken=None):
-        born = sorted({shard for shard, _, arrived in self.records if arrived <= self.now})
+        born = sorted({r[0] for r in self.records if r[-1] <= self.now})
+        closed = {parent for shard in born for parent in self.parents.get(shard, ())}
         first = int(NextToken or 0)
-        page = {"Shards": [{"ShardId": shard} for shard in born[first:first + 1]]}
+        page = {"Shards": [{"ShardId": shard, "SequenceNumberRange": {"StartingSequenceNumber": "0"} | (
+            {"EndingSequenceNumber": str(self.readable(shard)[-1][1] + 5)} if shard in closed else {})} | dict(
+            zip(("ParentShardId", "AdjacentParentShardId"), self.parents.get(shard, ())))
+            for shard in born[first:first + 1]]}
         return page | ({"NextToken": str(first + 1)} if first + 1 < len(born) else {})
 
-    def get_shard_iterator(self, StreamName, ShardId, ShardIteratorType, Timestamp):
-        rows = [r for r in self.records if r[0] == ShardId and r[2] <= self.now]
-        first = next((i for i, r in enumerate(rows) if r[2] >= Timestamp), len(rows))
-        return {"ShardIterator": (rows, first)}
+    def get_shard_iterator(self, StreamName, ShardId, ShardIteratorType, Timestamp=None, StartingSequenceNumber=None):
+        rows = self.readable(ShardId)
+        starts = {"TRIM_HORIZON": lambda r: True, "AT_TIMESTAMP": lambda r: r[2] >= Timestamp,
+                  "AFTER_SEQUENCE_NUMBER": lambda r: r[1] > int(StartingSequenceNumber)}[ShardIteratorType]
+        return {"ShardIterator": (rows, next((i for i, r in enumerate(rows) if starts(r)), len(rows)))}
 
     def get_records(self, ShardIterator, Limit):
         rows, first = ShardIterator
-        page = rows[first:first + 2]
-        return {"Records": [{"SequenceNumber": str(n), "PartitionKey": "k", "Data": b"{}",
-                             "ApproximateArrivalTimestamp": arrived} for _, n, arrived in page],
-                "MillisBehindLatest": 0 if first + 2 >= len(rows) else 1,
-                "NextShardIterator": (rows, first + 2)}
+        size = min(Limit, 2)
+        page = rows[first:first + size]
+        return {"Records": [{"SequenceNumber": str(r[1]), "PartitionKey": "k", "Data": b"{}",
+                             "ApproximateArrivalTimestamp": r[2]} for r in page],
+                "MillisBehindLatest": 0 if first + size >= len(rows) else 1,
+                "NextShardIterator": (rows, first + size)}
 
     def put_records(self, StreamName, Records):
         refused = min(self.refuse, len(Records))
@@ -47,42 +71,89 @@ class Service:
         return {"Records": [{"ErrorCode": "busy"}] * refused + [{}] * (len(Records) - refused)}
 
 
+PARENTS = {"b": ["a"], "c": ["a"], "d": ["b", "c"]}
+
+
+def made_up_records():
+    # "a" splits into "b" and "c" while the job runs; they merge into "d" while it is stopped.
+    # Two records of "a" have arrival times out of order, and the last becomes readable a minute late.
+    times = {"a": [-20, 1, 3, 2, 30, 59], "b": [161, 190, 230], "c": [162, 163], "d": [250, 251, 400]}
+    records = [(shard, 100 * i + n, at(t), at(t)) for i, (shard, all_) in enumerate(times.items())
+               for n, t in enumerate(all_)]
+    records[5] = (*records[5][:3], at(119))
+    return records
+
+
 @pytest.fixture
 def service(monkeypatch):
-    # "a" splits into "b" and "c" while the job runs; "d" is born while it is stopped.
-    # Two records of "a" have arrival times out of order.
-    times = {"a": [-20, 1, 3, 2, 30, 59], "b": [61, 90, 130], "c": [62, 63], "d": [150, 151, 400]}
-    fake = Service([(shard, 100 * i + n, at(t)) for i, (shard, all_) in enumerate(times.items())
-                    for n, t in enumerate(all_)])
-    monkeypatch.setattr(kinesis, "connect", lambda options: fake)
-    monkeypatch.setattr(kinesis, "settled_now", lambda: fake.now - kinesis.SETTLE)
+    fake = Service(made_up_records(), PARENTS)
     monkeypatch.setattr(kinesis.time, "sleep", lambda seconds: None)
     return fake
 
 
+def reader_of(service, start):
+    return kinesis.KinesisStreamReader({"streamName": "s", "startTimestamp": start.replace(tzinfo=None).isoformat()},
+                                       lambda options: service, lambda: service.now)
+
+
+def check_order(service, seen):
+    """Each record from T0 on once; within a shard in order, and never before its parents'."""
+    assert sorted(n for _, n, _ in seen) == sorted(r[1] for r in service.records if r[2] >= T0)
+    steps = {shard: [step for s, _, step in sorted(seen) if s == shard] for shard in "abcd"}
+    assert all(x == sorted(x) for x in steps.values())
+    assert all(max(steps[parent]) <= min(steps[child]) for child, all_ in PARENTS.items() for parent in all_)
+
+
 def test_reads_every_record_once_through_a_reshard_and_a_restart(service):
-    options = {"streamName": "s", "startTimestamp": T0.replace(tzinfo=None).isoformat()}
-    reader, seen = kinesis.KinesisStreamReader(options), []
-    service.now = at(10)
+    service.now = at(0)
+    reader, seen = reader_of(service, T0), []
     offset = reader.initialOffset()
-    for step, seconds in enumerate([12, 40, 75, 100, 300, 301, 500]):
+    for step, seconds in enumerate([0.5, 1.5, 12, 40, 75, 120, 175, 200, 300, 301, 500]):
         service.now = at(seconds)
-        if seconds == 300:                          # stopped at 100, started again with a new start
-            reader = kinesis.KinesisStreamReader(options | {"startTimestamp": "2024-03-04T00:05:00"})
+        if seconds == 300:                          # stopped at 200, started again with a new start
+            reader = reader_of(service, at(300))
         end = reader.latestOffset()
-        for span in reader.partitions(offset, end):
-            seen += [(row[1], int(row[2]), step) for row in reader.read(span)]
+        for part in reader.partitions(offset, end):
+            rows = [(row[1], int(row[2]), step) for row in reader.read(part)]
+            assert rows == sorted(rows) and rows == [(row[1], int(row[2]), step) for row in reader.read(part)]
+            seen += rows
         offset = end
-    assert sorted(n for _, n, _ in seen) == sorted(n for _, n, t in service.records if t >= T0)
-    steps = {shard: [step for s, _, step in seen if s == shard] for shard in "abcd"}
-    assert max(steps["a"]) <= min(steps["b"] + steps["c"])
-
-
-def test_a_start_in_the_future_begins_at_the_newest_settled_time(service):
+    check_order(service, seen)
+
+
+def test_spark_reads_through_a_reshard_and_a_restart(spark, tmp_path):
+    clock, out = tmp_path / "clock", str(tmp_path / "out")
+    clock.write_text("0")
+    service = Service(made_up_records(), PARENTS, clock)
+
+    class StandIn(kinesis.KinesisDataSource):
+        @classmethod
+        def name(cls):
+            return "kinesis_stand_in"
+
+        def streamReader(self, schema):
+            return reader_of(service, T0)
+
+    kinesis.ship_package(spark)
+    spark.dataSource.register(StandIn)
+    for times in ([0, 12, 75, 120, 175], [300, 500]):
+        query = (spark.readStream.format("kinesis_stand_in").option("streamName", "s").load().writeStream
+                 .format("parquet").option("checkpointLocation", str(tmp_path / "checkpoint")).start(out))
+        try:
+            for seconds in times:
+                clock.write_text(str(seconds))
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    rows = spark.read.parquet(out).select("shard_id", "sequence_number", "_metadata.file_modification_time").collect()
+    check_order(service, [(r[0], int(r[1]), r[2]) for r in rows])
+
+
+def test_a_start_in_the_future_begins_now(service):
     service.now = at(50)
-    reader = kinesis.KinesisStreamReader({"streamName": "s", "startTimestamp": "2030-01-01T00:00:00"})
-    assert reader.initialOffset() == reader.latestOffset()
-    assert reader.partitions(reader.initialOffset(), reader.latestOffset()) == []
+    reader = reader_of(service, at(10 ** 6))
+    start = reader.initialOffset()
+    assert reader.partitions(start, reader.latestOffset()) == []
 
 
 def test_puts_go_to_the_stream_a_row_names_until_taken(service):
