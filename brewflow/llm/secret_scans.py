@@ -139,7 +139,7 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, path: str = "source
     """
     shared_dir(docs.sparkSession)
     words = corpus_words(docs).checkpoint()
-    found = describe(find_candidates(docs, path), words).checkpoint()
+    found = describe(find_candidates(docs, path).checkpoint(), words).checkpoint()
     examples = label_by_format(found) if labelled is None else describe(labelled, words)
     model = train(examples)
     if model is None:
