@@ -14,13 +14,13 @@ import base64
 import json
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from brewflow.llm.token_counts import PATTERN
 
@@ -30,6 +30,8 @@ SPAN = 1 << 19
 SPAN_END = re.compile(r"[^\s](?= )")
 #: Words whose ids a task remembers; with more, it starts anew.
 REMEMBERED = 1 << 18
+#: Tokens whose bytes are gathered at a time.
+GATHERED = 1 << 16
 
 
 def byte_characters() -> list[str]:
@@ -107,11 +109,14 @@ class TokenBytes:
         return np.where((ids < 0) | (ids > last), last, ids)
 
     def join(self, ids: np.ndarray) -> np.ndarray:
-        """The bytes of these tokens in order."""
-        ids = self.known(ids)
-        lengths = self.lengths[ids]
-        shift = self.starts[ids] - (np.cumsum(lengths) - lengths)
-        return self.data[np.arange(lengths.sum()) + np.repeat(shift, lengths)]
+        """The bytes of these tokens in order, gathered some tokens at a time."""
+        parts = [self.data[:0]]
+        for first in range(0, len(ids), GATHERED):
+            part = self.known(ids[first:first + GATHERED])
+            lengths = self.lengths[part]
+            shift = self.starts[part] - (np.cumsum(lengths) - lengths)
+            parts.append(self.data[np.arange(lengths.sum()) + np.repeat(shift, lengths)])
+        return np.concatenate(parts)
 
 
 def bytes_of_characters(definition: str) -> TokenBytes:
@@ -177,6 +182,25 @@ class ByteTokenizer:
         whole; one whose other part isn't in the list becomes U+FFFD."""
         return F.make_valid_utf8(self.decode(ids).cast("string"))
 
+    def fingerprints(self, text: Column) -> Column:
+        """Encode a whole text and decode it again: how many tokens it has, and the
+        SHA-256 of their ids (little-endian 32-bit numbers) and of the decoded bytes."""
+        definition, table, ready = self.definition, self.token_bytes, []
+
+        @F.arrow_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
+        def fingerprints(texts: pa.Array) -> pa.Array:
+            if not ready:
+                ready.append(WordEncoder(definition))
+            rows = []
+            for text in texts:
+                ids = ready[0].encode(text.as_py() or "")
+                rows.append((len(ids), sha256(ids.astype("<u4")).hexdigest(), sha256(table.join(ids)).hexdigest()))
+            columns = [*zip(*rows)] or [[], [], []]
+            return pa.StructArray.from_arrays([pa.array(columns[0], pa.int64()), *(
+                pa.array(column, pa.string()) for column in columns[1:])], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+        return fingerprints.asNondeterministic()(F.make_valid_utf8(text))
+
     def places(self, text: Column, ids: Column) -> Column:
         """Where each token of ``encode(text)`` stands, in characters from 0.
 
@@ -200,12 +224,3 @@ class ByteTokenizer:
             return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), struct)
 
         return places(F.make_valid_utf8(text), ids)
-
-
-@F.arrow_udf(BinaryType())
-def packed(lists: pa.Array) -> pa.Array:
-    """Ids as little-endian 32-bit numbers in one binary value per row."""
-    values, ends = rows_of(lists)
-    offsets = np.concatenate(([0], ends)) * 4
-    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [
-        None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(values.astype("<u4"))]).cast(pa.binary())

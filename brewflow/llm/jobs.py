@@ -151,7 +151,5 @@ def document_tokens(spark: SparkSession, tables: str, ranks_file: str | None = N
     """Each document's token ids, and what they decode to, as digests."""
     tokenizer = byte_tokens.ByteTokenizer(
         ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    ids = read_table(spark, tables, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(byte_tokens.packed("ids"), 256).alias("ids_sha256"),
-                      F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    return (read_table(spark, tables, "documents")
+            .select("doc_id", tokenizer.fingerprints(F.col("text")).alias("found")).select("doc_id", "found.*"))

@@ -21,6 +21,8 @@ from brewflow.session import scratch_path
 
 #: Levels between a stored node and its parent.
 STEP = 10
+#: Rows in a range that one task numbers.
+RANGE_ROWS = 1 << 18
 #: The tree above all groups' roots.  A group's key begins with ``=`` or is empty.
 TOP = "top"
 NODES = "node string, parent string, place int, siblings array<binary>"
@@ -62,7 +64,7 @@ def numbered(rows: DataFrame, by: str, order: list[str]) -> DataFrame:
     A group of any size is spread over tasks: rows are dealt by ranges, numbered in
     each range, and moved on by what the ranges before it hold.
     """
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() // RANGE_ROWS)
     path = scratch_path(rows.sparkSession, "ranges")
     rows.repartitionByRange(ranges, by, *order).withColumn("range", F.spark_partition_id()).write.parquet(path)
     dealt = rows.sparkSession.read.parquet(path)

@@ -79,6 +79,8 @@ class Aligner:
         self.b_bytes = TokenBytes({
             i: bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in pieces.items()})
+        self.written = [[np.array([f"{i}{mark}" for i in range(len(table.lengths))], object) for mark in marks]
+                        for table, marks in ((self.a_bytes, ",|"), (self.b_bytes, ",;"))]
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of A and B; none if the text is empty or either doesn't give its bytes back."""
@@ -88,7 +90,7 @@ class Aligner:
         spaced = f" {text}"
         a = self.a.encode(spaced)
         # Every span begins with a space, which B adds by itself.
-        b = np.array([i for span in spans(spaced) for i in self.b.encode(span[1:])], np.int32)
+        b = np.concatenate([np.array(self.b.encode(span[1:]), np.int32) for span in spans(spaced)])
         data = spaced.encode()
         same = self.a_bytes.join(a).tobytes() == data and self.b_bytes.join(b).tobytes() == data
         return (a, b) if same else (nothing, nothing)
@@ -102,17 +104,18 @@ class Aligner:
         return tokens[0], tokens[1]
 
 
-def written_groups(a: Tokens, b: Tokens, cuts_a: np.ndarray, cuts_b: np.ndarray) -> list[str]:
-    """Each document's groups as ``a1,a2|b1;a3|b2,b3`` in decimal ids."""
+def written_groups(a: Tokens, b: Tokens, cuts_a: np.ndarray, cuts_b: np.ndarray,
+                   written: list[list[np.ndarray]]) -> list[str]:
+    """Each document's groups as ``a1,a2|b1;a3|b2,b3`` in decimal ids.  ``written``
+    has every id of A and of B as text, with a comma and with the mark that ends a group."""
     ends_a, ends_b = cuts_a + 1, cuts_b + 1
     sizes_a, sizes_b = np.diff(ends_a, prepend=0), np.diff(ends_b, prepend=0)
     parts = np.empty(len(a.ids) + len(b.ids), object)
-    for tokens, before, sizes, ends, mark in ((a, ends_b - sizes_b, sizes_a, ends_a, "|"),
-                                              (b, ends_a, sizes_b, ends_b, ";")):
-        texts = np.array([f"{i}," for i in range(tokens.ids.max(initial=0) + 1)], object)
-        written = texts[tokens.ids]
-        written[ends - 1] = [text[:-1] + mark for text in written[ends - 1]]
-        parts[np.arange(len(tokens.ids)) + np.repeat(before, sizes)] = written
+    for tokens, before, sizes, ends, (inside, last) in ((a, ends_b - sizes_b, sizes_a, ends_a, written[0]),
+                                                        (b, ends_a, sizes_b, ends_b, written[1])):
+        at = np.arange(len(tokens.ids)) + np.repeat(before, sizes)
+        parts[at] = inside[tokens.ids]
+        parts[at[ends - 1]] = last[tokens.ids[ends - 1]]
     ends = a.rows + b.rows
     return ["".join(parts[first:last])[:-1] for first, last in zip(np.concatenate(([0], ends)), ends)]
 
@@ -129,7 +132,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _on_blocks(docs: DataFrame, tokenizer_file: str, model_file: str, returned: str,
-               columns: Callable[[pa.Array, Tokens, Tokens, int], list]) -> DataFrame:
+               columns: Callable[[pa.Array, Tokens, Tokens, int, Aligner], list]) -> DataFrame:
     """Columns ``returned``, made from each block's doc_ids, tokens and number."""
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
@@ -144,7 +147,7 @@ def _on_blocks(docs: DataFrame, tokenizer_file: str, model_file: str, returned:
         first = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(text_blocks(batches), first):
             a, b = aligner.block(batch["text"].to_pylist())
-            yield pa.RecordBatch.from_arrays(columns(batch["doc_id"], a, b, number), names)
+            yield pa.RecordBatch.from_arrays(columns(batch["doc_id"], a, b, number, aligner), names)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return rows.mapInArrow(blocks, returned)
@@ -158,7 +161,7 @@ def align(docs: DataFrame, tokenizer_file: str, model_file: str) -> DataFrame:
     text is NULL or empty, or where a tokenizer changes it.  Both files need to be
     readable on the driver only.
     """
-    def columns(doc_ids, a, b, number):
+    def columns(doc_ids, a, b, number, aligner):
         _, _, cuts_a, cuts_b = walk(a, b)
         groups = np.searchsorted(cuts_a, a.rows)
         sizes = np.diff(groups, prepend=0)
@@ -171,7 +174,7 @@ def align(docs: DataFrame, tokenizer_file: str, model_file: str) -> DataFrame:
                       "doc_id long, a array<int>, b array<int>, a_ends array<int>, b_ends array<int>", columns)
 
 
-def _linked_block(doc_ids, a, b, number) -> list:
+def _linked_block(doc_ids: pa.Array, a: Tokens, b: Tokens, number: int, aligner: Aligner) -> list:
     """A block's documents with their links; its first row also holds the block's id
     pairs and how many documents have each."""
     links_a, links_b, cuts_a, cuts_b = walk(a, b)
@@ -185,7 +188,7 @@ def _linked_block(doc_ids, a, b, number) -> list:
     counts = [np.diff(x, prepend=0) for x in (a.rows, b.rows, np.searchsorted(cuts_a, a.rows),
                                               np.searchsorted(links_a, a.rows))]
     digests = [hashlib.sha256(text.encode()).hexdigest() if text else ""
-               for text in written_groups(a, b, cuts_a, cuts_b)]
+               for text in written_groups(a, b, cuts_a, cuts_b, aligner.written)]
     return [doc_ids, pa.array(np.full(len(doc_ids), number)), *map(pa.array, counts), pa.array(digests, pa.string()),
             list_array(pair, np.cumsum(per_row), pa.int32()), list_array(times, np.cumsum(per_row), pa.int32()),
             list_array(pairs, once, pa.int64()), list_array(holders, once, pa.int32())]
