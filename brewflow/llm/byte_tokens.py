@@ -13,9 +13,9 @@ from __future__ import annotations
 import base64
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -77,11 +77,12 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.words = regex.compile(PATTERN).findall
         self.to_text = str.maketrans(dict(enumerate(byte_characters())))
-        self.ids: dict[str, list[int]] = {}
+        # Packed, since a text's ids are then joined without handling each.
+        self.ids: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text; special tokens' strings are plain text."""
-        parts = [np.empty(0, np.int32)]
+        parts = []
         for span in spans(text):
             words = self.words(span)
             if len(self.ids) > REMEMBERED:
@@ -89,9 +90,9 @@ class WordEncoder:
             for word in {*words}:
                 if word not in self.ids:
                     written = word.encode().decode("latin-1").translate(self.to_text)
-                    self.ids[word] = [token.id for token in self.tokenizer.model.tokenize(written)]
-            parts.append(np.fromiter(chain.from_iterable(map(self.ids.__getitem__, words)), np.int32))
-        return np.concatenate(parts)
+                    self.ids[word] = array("i", [token.id for token in self.tokenizer.model.tokenize(written)]).tobytes()
+            parts += map(self.ids.__getitem__, words)
+        return np.frombuffer(b"".join(parts), np.intc)
 
 
 class TokenBytes:
