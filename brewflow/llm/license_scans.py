@@ -152,14 +152,22 @@ def detect(text: bytes, rules: list[Rule]) -> list[tuple[str, int, int, float, b
     words = b" ".join(WORDS.findall(text.lower()))
     found = [(rule, m.start(), m.end()) for rule in rules for m in rule.pattern.finditer(words)]
     found.sort(key=lambda x: (x[1], -x[2], -x[0].rank, x[0].label))
-    kept: list[tuple[Rule, int, int]] = []
-    for rule, start, end in sorted(found, key=lambda x: (-x[0].rank, x[1] - x[2])):
-        if rule.every_place or not any(r.rank >= rule.rank and s <= start and end <= e
-                                       for r, s, e in kept if not r.every_place):
+    # What starts no later and reaches as far covers a detection.  Going through
+    # them by their start, the farthest end of each rank is all there is to keep.
+    reach = [-1] * (1 + max((rule.rank for rule, _, _ in found), default=0))
+    kept = []
+    for rule, start, end in found:
+        if rule.every_place:
             kept.append((rule, start, end))
+        elif max(reach[rule.rank:]) < end:
+            kept.append((rule, start, end))
+            reach[rule.rank] = end
     kept.sort(key=lambda x: (x[1], x[2], x[0].label))
-    return [(rule.label, words.count(b" ", 0, start), words.count(b" ", start, end) + 1,
-             rule.confidence, rule.every_place) for rule, start, end in kept]
+    spaces = np.flatnonzero(np.frombuffer(words, np.uint8) == ord(" "))
+    first = np.searchsorted(spaces, [start for _, start, _ in kept]).tolist()
+    last = np.searchsorted(spaces, [end for _, _, end in kept]).tolist()
+    return [(rule.label, at, to - at + 1, rule.confidence, rule.every_place)
+            for (rule, _, _), at, to in zip(kept, first, last, strict=True)]
 
 
 def licenses(text: Column) -> Column:

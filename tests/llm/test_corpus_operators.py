@@ -123,6 +123,23 @@ def test_language_sample_is_bounded_and_distinct(spark):
     assert len({(r.lang, r.text) for r in got}) == len(got)
 
 
+def test_covered_licence_detections_are_left_out_however_many_there_are():
+    rules, rng = license_scans.signature_rules(), random.Random(6)
+    some = ("licensed under the mit license or apache license version 2 0 gpl general public license of copy text "
+            "cc by spdx identifier bsd 3 clause all rights reserved terms lgpl v3 gnu lesser").split()
+    for _ in range(100):
+        text = " ".join(rng.choices(some, k=rng.randrange(40)))
+        found = [(r, len(text[:m.start()].split()), len(text[:m.end()].split()))
+                 for r in rules for m in r.pattern.finditer(text.encode())]
+        want = {(r.label, at, to - at) for r, at, to in found if r.every_place or not any(
+            s <= at and to <= e and (q.rank, e - s, r.label) > (r.rank, to - at, q.label) and q.rank >= r.rank
+            for q, s, e in found if not q.every_place)}
+        assert {x[:3] for x in license_scans.detect(text.encode(), rules)} == want
+    mit = [rule for rule in rules if "mit" in rule.keywords.split()]
+    found = license_scans.detect(b"mit license. " * 50_000, mit)
+    assert [x[1] for x in found if x[0] == "mit"][-1] == 99_998
+
+
 def test_benchmark_passages_are_found_despite_changed_words(spark, odd_texts):
     item, other = made_words(11, 30), made_words(12, 40)
     changed = list(item)
