@@ -74,20 +74,23 @@ def consumer_lag(log: DataFrame, records: DataFrame) -> DataFrame:
         F.greatest(end - F.col("committed_offset"), F.lit(0).cast("bigint")).alias("lag"))
 
 
-def records_to_resume(log: DataFrame, records: DataFrame, query_name: str) -> DataFrame:
-    """The topic records a restarted instance must process: those of its
-    partitions from its committed position on, each once.
+def records_by_progress(log: DataFrame, records: DataFrame, query_name: str) -> DataFrame:
+    """The topic records of each stopped instance's partitions, with its query_id
+    and whether it had committed them.
 
-    The resume table has one row per (instance, partition), so after a size
-    check it is broadcast and the big side is filtered in place; a shuffle on
-    the few partition ids would put each partition's records in one task.
+    The positions are broadcast and the records joined in place; a shuffle on the
+    few partition ids would put each partition's records in one task.
     """
-    pos = F.broadcast(committed_positions(log, query_name))
-    joined = records.join(
-        pos,
-        (records["topic"] == pos["topic"]) & (records["partition"] == pos["partition"])
-        & (records["offset"] >= pos["committed_offset"]))
-    return joined.select(pos["query_id"], records["partition"], records["offset"])
+    pos = committed_positions(log, query_name).select("query_id", "topic", "partition", "committed_offset")
+    return (records.join(F.broadcast(pos), ["topic", "partition"])
+            .select("query_id", *records.columns, (F.col("offset") < F.col("committed_offset")).alias("committed")))
+
+
+def records_to_resume(log: DataFrame, records: DataFrame, query_name: str) -> DataFrame:
+    """The topic records a restarted instance must process: those of its
+    partitions from its committed position on, each once."""
+    return (records_by_progress(log, records, query_name).filter(~F.col("committed"))
+            .select("query_id", "partition", "offset"))
 
 
 def starting_offsets_json(log: DataFrame, query_name: str) -> dict:

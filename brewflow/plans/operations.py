@@ -57,9 +57,9 @@ def kafka_consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
                             topic_records(spark, tables_dir))
 
 
-def kafka_priced_job_restart(spark: SparkSession, tables_dir: str,
-                             query_name: str = "orders_archive") -> DataFrame:
-    """The records each restarted archive instance processes, once each."""
+def kafka_resume_backlog(spark: SparkSession, tables_dir: str,
+                         query_name: str = "orders_archive") -> DataFrame:
+    """The records that each stopped archive instance has yet to process."""
     return off.records_to_resume(read_table(spark, tables_dir, OFFSET_LOG_TABLE),
                                  topic_records(spark, tables_dir), query_name)
 
@@ -128,7 +128,7 @@ SELECT p.query_id, p.query_name, CAST(p.partition_text AS INTEGER) AS partition,
        greatest(coalesce(e.end_offset, 0) - p.committed_offset, 0) AS lag
 FROM positions p LEFT JOIN ends e ON e.partition = CAST(p.partition_text AS INTEGER)"""
 
-KAFKA_PRICED_JOB_RESTART_SQL = "WITH " + _POSITIONS + """
+KAFKA_RESUME_BACKLOG_SQL = "WITH " + _POSITIONS + """
 SELECT p.query_id, t.partition, t."offset"
 FROM positions p
 JOIN coffee_topic t ON t.partition = CAST(p.partition_text AS INTEGER)

@@ -21,10 +21,10 @@ from brewflow.schemas import (ARCHIVE_PARTITIONS, ENRICHED_ARCHIVE_SCHEMA,
 KEY_TEXT_SUFFIX = "_text"
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType, beside=()) -> DataFrame:
     """Cast and order columns to a sink schema; session times become
-    zoneless wall times."""
-    cols = []
+    zoneless wall times.  The columns ``beside`` lead, unchanged."""
+    cols = [F.col(name) for name in beside]
     for f in schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.TimestampNTZType):
@@ -33,12 +33,12 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def priced_archive_rows(orders: DataFrame) -> DataFrame:
-    return conform(orders, PRICED_ARCHIVE_SCHEMA)
+def priced_archive_rows(orders: DataFrame, beside=()) -> DataFrame:
+    return conform(orders, PRICED_ARCHIVE_SCHEMA, beside)
 
 
-def enriched_archive_rows(enriched: DataFrame) -> DataFrame:
-    return conform(enriched, ENRICHED_ARCHIVE_SCHEMA)
+def enriched_archive_rows(enriched: DataFrame, beside=()) -> DataFrame:
+    return conform(enriched, ENRICHED_ARCHIVE_SCHEMA, beside)
 
 
 def stats_rows(stats: DataFrame, key: str) -> DataFrame:

@@ -31,7 +31,7 @@ def test_supplied_total_check_parses_once(spark, sf001, capsys):
 
 
 def test_resume_join_is_broadcast(spark, sf001, capsys):
-    plan = _plan(operations.kafka_priced_job_restart(spark, sf001), capsys)
+    plan = _plan(operations.kafka_resume_backlog(spark, sf001), capsys)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 

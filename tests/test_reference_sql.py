@@ -22,7 +22,7 @@ CASES = [
     (archive, "archive_partition_sizes"), (archive, "kafka_priced_backfill"),
     (archive, "kinesis_priced_backfill"), (archive, "kinesis_unpriced_backfill"),
     (operations, "checkpoint_status"), (operations, "kafka_consumer_lag"),
-    (operations, "kafka_priced_job_restart"), (operations, "kinesis_shard_order"),
+    (operations, "kafka_resume_backlog"), (operations, "kinesis_shard_order"),
     (operations, "commit_partitions"), (operations, "kinesis_source"),
     (operations, "files_after_marker"), (sharing, "unified_orders"),
     (sharing, "schema_drift_report"),
