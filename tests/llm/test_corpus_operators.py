@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -160,6 +161,50 @@ def test_benchmark_passages_are_found_despite_changed_words(spark, odd_texts):
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 6), (0, 7)}
 
 
+def brute_force_passages(words, item):
+    """The item laid beside the words in every way, every stretch of each summed up."""
+    found = []
+    for shift in range(1 - len(item), len(words)):
+        beside = range(max(0, -shift), min(len(item), len(words) - shift))
+        best = max(((sum(1 if item[i] == words[shift + i] else -2 for i in range(a, b)), -a, -b)
+                    for a in beside for b in range(a + 1, beside.stop + 1)), default=(0, 0, 0))
+        if best[0] >= min(8, len(item)):
+            found.append((-best[0], shift - best[1], shift - best[2]))
+    taken = []
+    for total, first, end in sorted(found):
+        if all(end <= a or first >= b for _, a, b in taken):
+            taken.append((total, first, end))
+    return sorted((first, end - first) for _, first, end in taken)
+
+
+def test_benchmark_passages_match_brute_force(spark):
+    rng, items, texts = random.Random(8), [], []
+    for n in range(12):
+        # Few different words make texts that repeat themselves, as tables do.
+        items.append(rng.choices("abcdefgh"[:1 + n], k=rng.randrange(6, 24)))
+    for n in range(30):
+        text = made_words(n, 12) + rng.choice(items) + rng.choices("abc", k=9) + rng.choice(items) + made_words(n, 9)
+        text[rng.randrange(len(text))] = "changed"
+        texts.append(text)
+    bench = spark.createDataFrame([(n, " ".join(x)) for n, x in enumerate(items)], "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.first_word, r.n_words) for r in decontamination.find_leaks(
+        docs_of(spark, [" ".join(x) for x in texts]), bench).collect())
+    seeds = lambda words: {(m, tuple(words[i + k] for k, looks in enumerate(m) if looks == "1"))
+                           for m in decontamination.MASKS for i in range(len(words) - len(m) + 1)}
+    want = sorted((n, k, *found) for n, text in enumerate(texts) for k, item in enumerate(items)
+                  if seeds(text) & seeds(item) for found in brute_force_passages(text, item))
+    assert got == want and want
+
+
+def test_long_repetitive_texts_are_compared_in_seconds(spark):
+    bench = spark.createDataFrame([(1, "0 " * 1_000)], "item_id long, text string")
+    docs = docs_of(spark, ["0 " * 1_000_000, "0 1 " * 100_000])
+    started = time.monotonic()
+    got = decontamination.find_leaks(docs, bench).collect()
+    assert sorted(r.first_word for r in got) == list(range(0, 1_000_000, 1_000))
+    assert time.monotonic() - started < 60
+
+
 def test_secrets_are_told_from_numbers_and_words(spark, odd_texts):
     rng = random.Random(4)
     # These credentials are random characters made up for the test.
