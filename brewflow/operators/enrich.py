@@ -10,14 +10,15 @@ from brewflow.functions.pricing import line_total, unit_price
 from brewflow.schemas import UNPRICED_COLUMNS
 
 
-def enrich_orders(orders: DataFrame) -> DataFrame:
+def enrich_orders(orders: DataFrame, beside=()) -> DataFrame:
     """The 24-column enriched order: unit price and line total after
     ``coffee``, event year/month/day/hour appended as unpadded text.
-    Payment fields pass through unchanged, as received."""
+    Payment fields pass through unchanged, as received.  The columns
+    ``beside`` lead, unchanged."""
     cut = UNPRICED_COLUMNS.index("coffee") + 1
     coffee, qty = F.col("coffee"), F.col("num_ordered")
     return orders.select(
-        *UNPRICED_COLUMNS[:cut],
+        *beside, *UNPRICED_COLUMNS[:cut],
         unit_price(coffee).cast("double").alias("unit_price"),
         line_total(coffee, qty).cast("double").alias("total_amount"),
         *UNPRICED_COLUMNS[cut:],

@@ -3,7 +3,7 @@
 import pytest
 
 import oracle
-from brewflow.plans import archive, jobs, operations, orders, sharing, stats
+from brewflow.plans import archive, jobs, operations, orders, sharing, stats, watermark_delays
 
 CASES = [
     (operations, "kafka_source"), (orders, "decode_priced_orders"),
@@ -25,7 +25,7 @@ CASES = [
     (operations, "kafka_resume_backlog"), (operations, "kinesis_shard_order"),
     (operations, "commit_partitions"), (operations, "kinesis_source"),
     (operations, "files_after_marker"), (sharing, "unified_orders"),
-    (sharing, "schema_drift_report"),
+    (sharing, "schema_drift_report"), (watermark_delays, "watermark_delay_choice"),
 ]
 STREAMING = [(jobs, "kafka_priced_job"), (jobs, "kinesis_priced_job"),
              (jobs, "kinesis_unpriced_job")]
