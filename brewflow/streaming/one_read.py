@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from brewflow.operators.price_list import with_dated_prices
 from brewflow.operators.windows import WATERMARK_DELAY, WINDOW_SIZE, window_stats
 from brewflow.schemas import (ARCHIVE_PARTITIONS, ENRICHED_ARCHIVE_SCHEMA, KAFKA_RECORD_SCHEMA,
-                              PRICED_ARCHIVE_SCHEMA)
+                              PRICED_ARCHIVE_SCHEMA, STAT_COLUMNS, stats_schema)
 from brewflow.session import use_utc
 from brewflow.sinks import datasets as ds
 from brewflow.sinks.markers import dataset_exists
@@ -102,6 +102,19 @@ class OneReadJob:
     def read_stats(self) -> DataFrame:
         return ds.read_stats(self.spark, self.stats_path, self.feed.key)
 
+    def read_open_windows(self) -> DataFrame:
+        """Windows that the stopped job has yet to close, with their statistics so far,
+        read from its saved state.  Together with ``read_stats`` they hold every order
+        that wasn't late."""
+        state = self.spark.read.format("statestore").load(self._checkpoint(self.stats_path))
+        value = F.col("value")
+        deviation = F.when(value["n"] > 0, F.sqrt(value["m2"] / value["n"]))
+        so_far = (value["min"], value["max"], value["sum"], deviation)
+        return ds.conform(state.select(
+            F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
+            F.col("key")[self.feed.key].alias(self.feed.key),
+            *(c.alias(name) for c, name in zip(so_far, STAT_COLUMNS))), stats_schema(self.feed.key))
+
     def _archived(self) -> DataFrame:
         return self.spark.readStream.schema(self.archive_schema).parquet(self.archive_path)
 

@@ -28,7 +28,7 @@ CASES = [
     (sharing, "schema_drift_report"), (watermark_delays, "watermark_delay_choice"),
 ]
 STREAMING = [(jobs, "kafka_priced_job"), (jobs, "kinesis_priced_job"),
-             (jobs, "kinesis_unpriced_job")]
+             (jobs, "kinesis_unpriced_job"), (jobs, "windows_left_open")]
 
 
 def _check(spark, tables, module, name):

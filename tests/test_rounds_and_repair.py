@@ -43,6 +43,8 @@ def test_one_read_feeds_archive_statistics_and_late_orders(spark, tmp_path):
     assert [(r.uuid, r.offset, r.window_end) for r in job.read_late().collect()] == [("o3", 3, _minute(1))]
     stats = {r.window_start: (r.min_total_amount, r.sum_total_amount) for r in job.read_stats().collect()}
     assert stats == {_minute(0): (2, 2), _minute(10): (2, 7)}
+    assert [(r.window_start, r.product, r.sum_total_amount, r.stddev_total_amount)
+            for r in job.read_open_windows().collect()] == [(_minute(30), "latte", 2, 0)]
     rows = account_for_records(spark.read.parquet(folder), job).orderBy("round_day").collect()
     assert [tuple(r)[2:] for r in rows] == [(3, 3, 2, 0, 1), (3, 3, 2, 1, 0)]
 
