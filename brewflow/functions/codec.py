@@ -40,12 +40,12 @@ def lone_message(items: Column, text: Column) -> Column:
 
 
 def field_path(name: str) -> str:
-    """Where a top-level field of the message lies in ``message_items``."""
+    """Where a field of the message lies in ``message_items``."""
     return f"$[0].{name}"
 
 
 def json_kind(variant: Column, name: str) -> Column:
-    """The JSON type of one top-level field ('STRING', 'BIGINT', 'VOID', ...)."""
+    """The JSON type of one field ('STRING', 'BIGINT', 'VOID', ...)."""
     return F.schema_of_variant(F.variant_get(variant, field_path(name), "variant"))
 
 
@@ -61,8 +61,8 @@ def parse_time(text: Column) -> Column:
 
 def field_value(variant: Column, field: Field) -> Column:
     """Read one declared field, NULL unless its JSON kind matches."""
-    path = field_path(field.name)
-    kind = json_kind(variant, field.name)
+    place = field.path or field.name
+    path, kind = field_path(place), json_kind(variant, place)
     if field.kind == TEXT:
         return F.when(kind == "STRING", F.try_variant_get(variant, path, "string"))
     if field.kind == TIME:

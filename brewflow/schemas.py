@@ -24,6 +24,8 @@ AMOUNT = "amount"      # JSON number, truncated toward zero to an int
 class Field:
     name: str
     kind: str
+    #: Where the message holds the field, such as ``device.os``, if not under its name.
+    path: str | None = None
 
     @property
     def spark_type(self) -> T.DataType:
