@@ -215,6 +215,10 @@ def likeness(text: Column, model: LanguageModel) -> Column:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, least: float = 0.6) -> DataFrame:
-    """The documents whose text has letters and a ``likeness`` of ``least`` to some language."""
+    """The documents whose text has letters and a ``likeness`` of ``least`` to some language.
+
+    Their ``lang`` becomes what the text is in, as labels may be missing or wrong.
+    """
     text = F.col("text")
-    return docs.filter(text.rlike(r"\p{L}") & (likeness(text, model) >= least))
+    known = docs.filter(text.rlike(r"\p{L}") & (likeness(text, model) >= least))
+    return known.withColumn("lang", language(text, model)["lang_pred"])

@@ -50,11 +50,15 @@ def fill_targets(sources: DataFrame, percent: float = PERCENT, most: float = MOS
             .drop("level", "full"))
 
 
-def source_weights(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
-    """Give the sources, by code point with NULL last, these weights in turn."""
-    nth = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+def source_weights(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, name: str = "source") -> DataFrame:
+    """Give the sources, by code point with NULL last, these weights in turn.
+
+    Rows with the same ``name`` are parts of one source and share its weight alike.
+    """
+    nth = F.dense_rank().over(Window.orderBy(F.col(name).asc_nulls_last())) - 1
+    parts = F.count("*").over(Window.partitionBy(name))
     cycle = F.array(*map(F.lit, weights))
-    return sizes.withColumn("weight", F.get(cycle, (nth % len(weights)).cast("int")))
+    return sizes.withColumn("weight", F.get(cycle, (nth % len(weights)).cast("int")) / parts)
 
 
 def _draw(node: Column) -> Column:
@@ -129,7 +133,8 @@ def _with_source_facts(rows: DataFrame, facts: DataFrame, *also: str) -> DataFra
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, percent: float = PERCENT,
-        most: int = MOST_TIMES, shards: int = SHARDS, seed: int = 1, also: tuple[str, ...] = ()) -> DataFrame:
+        most: int = MOST_TIMES, shards: int = SHARDS, seed: int = 1, also: tuple[str, ...] = (),
+        part: str | None = None) -> DataFrame:
     """Plan the mixture of ``docs`` (doc_id, source, text).
 
     Returns a row per document: doc_id, source, size (words), source_size,
@@ -141,8 +146,13 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, percent: float =
     documents of their own, and rows without one are told apart by their texts.
     The same rows and seed give the same plan.  ``also`` names further columns
     of ``docs`` to return.
+
+    ``part`` names a column, such as the language, that divides each source: its
+    parts have targets of their own, equal ones as far as they have the words.  The
+    source returned is then a struct of both, and size and target are the part's.
     """
-    sized = docs.select(F.col("doc_id").cast("long"), "source", *also, F.xxhash64("text").alias("content"), F.coalesce(
+    source = F.struct("source", part).alias("source") if part else F.col("source")
+    sized = docs.select(F.col("doc_id").cast("long"), source, *also, F.xxhash64("text").alias("content"), F.coalesce(
         F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     name = F.coalesce("doc_id", "content")
     sized = (sized.withColumn("order", F.xxhash64(F.lit(seed), name, "size"))
@@ -152,7 +162,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, percent: float =
     offsets = slices.select("source", "slice",
                             (F.sum("slice_size").over(before) - F.col("slice_size")).alias("offset"))
     sources = fill_targets(source_weights(
-        slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights), percent, most)
+        slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights,
+        "source.source" if part else "source"), percent, most)
     block = F.greatest(F.sum("target").over(Window.partitionBy()) / (shards * BLOCKS_PER_SHARD), F.lit(1.0))
     sources = sources.withColumn("block", block).checkpoint()
     ranges = deal_blocks(sources.select("source", F.ceil(F.col("target") / F.col("block")).alias("blocks")),

@@ -16,7 +16,7 @@ from brewflow.sources.tables import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Leave out documents in no language that the labelled ones are in."""
+    """Tell each document's language; leave out those in none that the labelled ones are in."""
     return language_id.keep_known_languages(docs, language_id.learn(docs))
 
 
@@ -36,8 +36,9 @@ def no_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def mixture(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Take each source's documents up to its target, dealt to output shards."""
-    return mixing.mixed_documents(docs)
+    """Take each source's documents up to its target, its languages as even as
+    they can be, dealt to output shards."""
+    return mixing.mixed_documents(docs, part="lang")
 
 
 STAGES = [

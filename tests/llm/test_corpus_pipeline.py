@@ -53,3 +53,16 @@ def test_run_gives_a_mixture_of_both_and_of_nothing(spark, corpus):
     mixture = corpus_pipeline.run(spark, write_tables(spark, docs, [(1, item)])).collect()
     assert {r.doc_id for r in mixture} <= {*range(40), 43, 47, None} and len(mixture) > 10
     assert corpus_pipeline.run(spark, write_tables(spark, [], [])).count() == 0
+
+
+def test_languages_share_a_source_alike_whatever_the_labels_say(spark, corpus):
+    rng = random.Random(6)
+    # Made-up texts in two alphabets: four in five are "de", most without a label.
+    texts = [sentence(rng, "mnopqrst" if i % 5 == 0 else "abcdefgh") for i in range(200)]
+    rows = [(i, t, (None if i % 3 else ("de", "en")[i % 5 == 0]), "a", None, None) for i, t in enumerate(texts)]
+    path = write_tables(spark, rows, [(1, None)])
+    known = corpus_pipeline.known_languages(spark, spark.read.parquet(f"{path}/documents.parquet"), path).checkpoint()
+    assert {r.doc_id: r.lang for r in known.collect()} == {i: ("de", "en")[i % 5 == 0] for i in range(200)}
+    taken = [r.lang for r in corpus_pipeline.mixture(spark, known, path).collect()]
+    # Half of 300 each would be 150; "en" has 40 documents and gives them twice at most.
+    assert abs(taken.count("en") - 80) <= 1 and abs(taken.count("de") - 220) <= 1
