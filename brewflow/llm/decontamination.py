@@ -23,11 +23,13 @@ MASKS = ("111111", "1101011001", "11001010011", "1010110111")
 #: or that of its whole item where the item is shorter.
 LEAST = 8
 CHANGED = -2
-#: Every seed of the benchmark sets this many bits of a table of fixed size (16 MB),
-#: which turns most words of the documents away before the join.  A benchmark of
-#: many million words makes it let more through, but never lose any.
+#: Every seed of the benchmark sets this many bits of a table, which turns most words
+#: of the documents away before the join.  It has ``ROOM`` bits a seed or more, up to
+#: 16 MB.  A benchmark of many million words makes it let more through, but never lose any.
 PROBES = 4
+ROOM = 64
 TABLE_BITS = 1 << 27
+LEAST_BITS = 1 << 20
 #: A passage that many documents share is joined in so many parts.
 SALTS = 16
 #: Texts with passages are told from others by this many hash values first.
@@ -68,12 +70,14 @@ def prepared_items(text: Column) -> Column:
     return prepare(text)
 
 
-def seed_table(items: DataFrame) -> np.ndarray:
-    """The bits that the items' seeds set, gathered by Spark into ``TABLE_BITS`` at most."""
+def seed_table(items: DataFrame, seeds: int) -> np.ndarray:
+    """The bits that the items' so many seeds set, gathered by Spark into ``TABLE_BITS`` at most."""
+    size = min(max(1 << (ROOM * seeds).bit_length(), LEAST_BITS), TABLE_BITS)
     # Counted from 1, as Spark's bitmap functions do.
-    parts = (items.select(F.explode("bits").alias("bit")).select((F.col("bit") + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
+    parts = (items.select(F.explode("bits").alias("bit")).select((F.col("bit") % size + 1).alias("bit"))
+             .groupBy(F.bitmap_bucket_number("bit").alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")))
-    table = np.zeros(TABLE_BITS // 8, np.uint8)
+    table = np.zeros(size // 8, np.uint8)
     for row in parts.toLocalIterator():
         table[(row.part - 1) * len(row.bits):row.part * len(row.bits)] = np.frombuffer(row.bits, np.uint8)
     return table
@@ -82,7 +86,7 @@ def seed_table(items: DataFrame) -> np.ndarray:
 def segments(text: Column, table: np.ndarray, reach: int) -> Column:
     """Where seeds in a text may be the benchmark's: its words from ``reach`` before
     to ``reach`` after them, as an array of at, words and the seeds among them."""
-    shared = table
+    shared, size = table, np.uint64(8 * len(table))
 
     @F.arrow_udf("array<struct<at:long,words:array<long>,seeds:array<long>>>")
     def find(texts: pa.Array) -> pa.Array:
@@ -94,7 +98,7 @@ def segments(text: Column, table: np.ndarray, reach: int) -> Column:
                 found = spaced_hashes(words, mask)
                 here = np.arange(len(found))
                 for probe in range(PROBES):
-                    bit = table_bit(found[here], probe)
+                    bit = table_bit(found[here], probe) % size
                     here = here[shared[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1]
                 here = here[here + len(mask) <= at[np.searchsorted(at, here, "right")]]
                 places.append(here)
@@ -176,11 +180,11 @@ def text_passages(docs: DataFrame, benchmark: DataFrame, key: Column) -> DataFra
      .select("item_id", prepared_items(F.col("text")).alias("x")).select("item_id", "x.*")
      .filter(F.size("seeds") > 0).withColumn("item", F.monotonically_increasing_id()).write.parquet(path))
     items = spark.read.parquet(path)
-    longest = items.agg(F.max(F.size("words"))).first()[0] or 0
+    longest, seeds = (n or 0 for n in items.agg(F.max(F.size("words")), F.sum(F.size("seeds"))).first())
 
     # Written, so that the numbers of the parts stay whatever is computed again.
     path = scratch_path(spark, "benchmark-hits")
-    (docs.select("doc_id", "text", segments(F.col("text"), seed_table(items), longest).alias("found"))
+    (docs.select("doc_id", "text", segments(F.col("text"), seed_table(items, seeds), longest).alias("found"))
      .filter(F.size("found") > 0).select(key.alias("key"), F.explode("found").alias("x")).select("key", "x.*")
      .withColumn("part", F.monotonically_increasing_id()).write.parquet(path))
     parts = spark.read.parquet(path).withColumn("salt", F.pmod(F.xxhash64("part"), F.lit(SALTS)))

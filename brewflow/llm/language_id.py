@@ -148,18 +148,20 @@ def learn(labelled: DataFrame, sample: int = 2000, landmarks: int = 300,
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32),
                              np.zeros((0, TRIPLES), bool))
-    x = scaled(np.array([np.unpackbits(np.frombuffer(r.bits, np.uint8)) for r in rows]))
+    x = np.array([np.frombuffer(r.bits, np.uint8) for r in rows])
+    # A few texts at a time, as numbers take up to 64 times the room of bits.
+    blocks = (scaled(np.unpackbits(x[at:at + 200], axis=1)) for at in range(0, len(x), 200))
     texts_with = np.zeros((len(languages), TRIPLES), np.int64)
     for row in rows:
         texts_with[languages.index(row.lang)] += np.unpackbits(np.frombuffer(row.triples, np.uint8))
     texts_of = np.array([[sum(row.lang == name for row in rows)] for name in languages])
     usual = texts_with >= np.maximum(texts_of * USUAL, 1)
     y = np.array([[1.0 if r.lang == name else -1.0 for name in languages] for r in rows])
-    marks = x[:landmarks]
+    marks = scaled(np.unpackbits(x[:landmarks], axis=1))
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     firm = values > 1e-6 * values.max()
     to_features = marks.T @ (vectors[:, firm] / np.sqrt(values[firm]))
-    seen = x @ to_features
+    seen = np.concatenate([block @ to_features for block in blocks])
     middle, mean = seen.mean(0), y.mean(0)
     centred = seen - middle
     weights = np.linalg.solve(centred.T @ centred + ridge * np.eye(centred.shape[1]),
